@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starcast.boosting.settings import TreeSettings
 from starcast.boosting.trees import Level, Tree, to_bins
 from starcast.errors import IncompleteOutput
+from starcast.schema import FeatureOptions
 from starcast.sources import storage
 
 _FORMAT_VERSION = 1
@@ -24,7 +25,7 @@ class BoostedModel:
     """Predicts `base`, the mean training label, plus one leaf value from each tree.
 
     Its size is bounded by its settings, whatever the data: trees x 2**max_depth leaves.
-    `as_of` is the time that account ages were measured from, which scoring has to use again.
+    `options` tells how its features were built, such as the time that account ages run up to.
     """
 
     features: tuple[str, ...]
@@ -32,7 +33,7 @@ class BoostedModel:
     base: float
     trees: tuple[Tree, ...]
     settings: TreeSettings
-    as_of: datetime | None = None
+    options: FeatureOptions | None = None
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the prediction, neither rounded nor clamped, to rows that have the features by name."""
@@ -62,7 +63,7 @@ class BoostedModel:
         document = {
             "format_version": _FORMAT_VERSION,
             "features": self.features,
-            "as_of": self.as_of and self.as_of.isoformat(),
+            "options": self.options and self.options._asdict() | {"as_of": self.options.as_of.isoformat()},
             "settings": asdict(self.settings),
             "base": self.base,
             "edges": self.edges,
@@ -80,13 +81,14 @@ class BoostedModel:
             raise IncompleteOutput(f"the model at {path} is cut off") from error
         if document.get("format_version") != _FORMAT_VERSION:
             raise ValueError(f"{path} is no model of format {_FORMAT_VERSION}")
+        options = document["options"]
         return cls(
             features=tuple(document["features"]),
             edges=tuple(map(np.array, document["edges"])),
             base=document["base"],
             trees=tuple(_load_tree(*tree) for tree in document["trees"]),
             settings=TreeSettings(**document["settings"]),
-            as_of=document["as_of"] and datetime.fromisoformat(document["as_of"]),
+            options=options and FeatureOptions(**options | {"as_of": datetime.fromisoformat(options["as_of"])}),
         )
 
 

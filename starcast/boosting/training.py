@@ -46,6 +46,12 @@ class Fit:
     model: BoostedModel
     fold_mse: np.ndarray
     validation_mse: np.ndarray
+    validation_rows: int
+
+    @property
+    def validation_rmse(self) -> float | None:
+        """The error of the whole model on the validation rows, if there are any."""
+        return float(self.validation_mse[-1]) ** 0.5 if self.validation_rows else None
 
     def best_round(self, limit: int | None = None) -> int:
         """The tree count, up to `limit`, with the lowest validation error; the smallest on ties."""
@@ -97,7 +103,7 @@ def fit_trials(
     for trial, base, booster in zip(trials, bases, boosters):
         errors = np.array(booster.fold_mse)
         model = BoostedModel(tuple(features), edges, float(base), tuple(booster.trees[: len(errors)]), trial.settings)
-        fits.append(Fit(model, errors[:, :folds], errors[:, folds]))
+        fits.append(Fit(model, errors[:, :folds], errors[:, folds], int(sizes[folds])))
     return fits
 
 

@@ -1,0 +1,81 @@
+"""Stored feature tables that later deliveries are merged into.
+
+Every delivery has an id. Merging it again, whether after a stop or by mistake, changes nothing
+more, and a merge writes only the rows of the users and businesses that the delivery touches.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starcast.operators.deliveries import ProfileParts, add_photo_counts, delivered_users
+from starcast.operators.features import user_features
+from starcast.operators.skew import spread_join
+from starcast.session import materialize, side_by_side
+from starcast.sources.keyed_table import KeyedTable
+
+INITIAL_LOAD = "initial-load"
+
+
+class UserStore:
+    """User features, with account ages measured from `as_of`."""
+
+    def __init__(self, spark: SparkSession, path: str, as_of: datetime) -> None:
+        self._table = KeyedTable(spark, path, ("user_id",))
+        self._as_of = as_of
+
+    def load(self, users: DataFrame) -> None:
+        """Write the starting table, unless that has been done."""
+        self._table.upsert(user_features(users, self._as_of), INITIAL_LOAD)
+
+    def merge(self, delivery: DataFrame, delivery_id: str) -> None:
+        """Give each delivered user exactly one row."""
+        self._table.upsert(delivered_users(delivery, self._as_of), delivery_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def read_with_origin(self, delivery_id: str) -> DataFrame:
+        """All rows, with what that delivery did to them as `origin`: "replaced", "inserted" or "kept"."""
+        delivered = self._table.written_by(delivery_id).select("user_id")
+        earlier = self._table.read(before=delivery_id, matching=delivered).selectExpr("user_id", "'replaced' AS origin")
+        origins = delivered.join(earlier.distinct(), "user_id", "left").fillna("inserted", "origin")
+        return spread_join(self.read(), origins, ["user_id"], "left").fillna("kept", "origin")
+
+
+class BusinessStore:
+    """Business profiles, stored beside the parts that they are made of.
+
+    The profiles change last, so a stop during a merge leaves readers with the old ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._profile = KeyedTable(spark, f"{path}/profile", ("business_id",))
+        self._parts = [KeyedTable(spark, f"{path}/{name}", ("business_id",)) for name in ProfileParts._fields]
+
+    def load(self, businesses: DataFrame, checkins: DataFrame, photos: DataFrame) -> None:
+        """Write the starting tables, unless that has been done."""
+        self._upsert_parts(ProfileParts.of(businesses, checkins, photos), INITIAL_LOAD)
+        self._profile.upsert(self._read_parts().profile(), INITIAL_LOAD)
+
+    def merge(self, delivery: DataFrame, delivery_id: str) -> None:
+        """Replace delivered businesses and check-in records, add delivered photos, and redo their profiles."""
+        delivered = ProfileParts.delivered(delivery)
+        new_photos = materialize(delivered.photos)
+        old_photos = self._read_parts(before=delivery_id, matching=new_photos).photos
+        self._upsert_parts(delivered._replace(photos=add_photo_counts(old_photos, new_photos)), delivery_id)
+        touched = reduce(DataFrame.union, (part.written_by(delivery_id).select("business_id") for part in self._parts))
+        self._profile.upsert(self._read_parts(matching=touched).profile(), delivery_id)
+
+    def read(self) -> DataFrame:
+        return self._profile.read()
+
+    def _upsert_parts(self, parts: ProfileParts, change_id: str) -> None:
+        rows = dict(zip(self._parts, parts))
+        side_by_side(lambda table: table.upsert(rows[table], change_id), self._parts)
+
+    def _read_parts(self, before: str | None = None, matching: DataFrame | None = None) -> ProfileParts:
+        return ProfileParts(*(table.read(before, matching) for table in self._parts))

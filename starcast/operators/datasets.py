@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from starcast.functions.attributes import DEFAULT_PRICE
 from starcast.operators import features
 from starcast.operators.skew import hot_keys, spread_join
-from starcast.schema import FEATURES, LABEL, PAIR
-from starcast.session import materialize
+from starcast.schema import FEATURES, LABEL, PAIR, FeatureOptions
+from starcast.session import materialize, side_by_side
 from starcast.sources.tables import Inputs
 
 
@@ -25,31 +24,32 @@ class FeatureTables:
     profile: DataFrame
 
     @classmethod
-    def build(cls, inputs: Inputs, as_of: datetime, strict: bool = False) -> FeatureTables:
-        businesses = features.business_features(inputs.businesses, strict)
+    def build(cls, inputs: Inputs, options: FeatureOptions, strict: bool = False) -> FeatureTables:
+        businesses = features.business_features(inputs.businesses, strict, options.count_category_names)
         activity = features.checkin_totals(inputs.checkins, strict), features.photo_counts(inputs.photos)
         return cls(
-            users=features.user_features(inputs.users, as_of, strict),
+            users=features.user_features(inputs.users, options.as_of, strict),
             businesses=businesses,
             profile=features.business_profile(businesses, *activity),
         )
 
     def materialized(self) -> FeatureTables:
         """Compute the two lookup tables once, for a job that joins with them again and again."""
-        return replace(self, users=materialize(self.users), profile=materialize(self.profile))
+        users, profile = side_by_side(materialize, [self.users, self.profile])
+        return replace(self, users=users, profile=profile)
 
     def attach(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """`rows` followed by the 23 features. Rows with an unknown user or business drop out.
 
         A stream cannot be searched for hot keys; `skewed_like` names a table that has the same ones.
         """
-        return _look_up(rows, self.users, self.profile, "inner", skewed_like).selectExpr(*rows.columns, *FEATURES)
+        return look_up(rows, self.users, self.profile, "inner", skewed_like).selectExpr(*rows.columns, *FEATURES)
 
     def attach_imputed(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """As `attach`, but an unknown user or business is flagged and gets `stand_ins`."""
         users = self.users.withColumn("user_known", F.lit(True))
         profile = self.profile.withColumn("business_known", F.lit(True))
-        joined = _look_up(rows, users, profile, "left", skewed_like).selectExpr(
+        joined = look_up(rows, users, profile, "left", skewed_like).selectExpr(
             *rows.columns, "user_known", "business_known", *(f"double({name}) AS {name}" for name in FEATURES)
         )
         return joined.fillna({"user_known": False, "business_known": False, **self.stand_ins()})
@@ -71,9 +71,12 @@ class FeatureTables:
         return self.attach_imputed(pairs) if impute else self.attach(pairs)
 
 
-def _look_up(rows: DataFrame, users: DataFrame, profile: DataFrame, how: str, skewed_like: DataFrame | None) -> DataFrame:
+def look_up(
+    rows: DataFrame, users: DataFrame, businesses: DataFrame, how: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Join rows with a table by user and a table by business, spreading the hot ids of `skewed_like` or `rows`."""
     sample = rows if skewed_like is None else skewed_like
     # Users come first because they are narrower: their columns have to cross the second shuffle.
-    for key, lookup in zip(PAIR, (users, profile)):
+    for key, lookup in zip(PAIR, (users, businesses)):
         rows = spread_join(rows, lookup, [key], how, hot_keys(sample, [key]))
     return rows

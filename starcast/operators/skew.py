@@ -7,9 +7,10 @@ hot keys works in all of these cases and leaves AQE as a second line of defence.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.session import task_slots
@@ -21,6 +22,9 @@ DEFAULT_HOT_KEY_ROWS = 2_000_000
 # Any key beyond the hottest thousand holds under 0.1% of the rows, and is joined in the plain way.
 MAX_SALTED_KEYS = 1000
 
+# Salts are hashed to tasks, so it takes a few per task to fill them evenly.
+SALTS_PER_TASK = 4
+
 _SAMPLED_ROWS_PER_HOT_KEY = 1000
 _STORED_BYTES_PER_ROW = 16
 
@@ -51,12 +55,36 @@ def spread_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, keys, how)
-    salts = F.when(F.xxhash64(*keys).isin(list(hot)), task_slots(rows.sparkSession)).otherwise(1)
+    return _salted(rows, keys, hot).join(_copied(lookup, keys, hot), [*keys, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def pinned_for_joins(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep `rows` salted, partitioned and sorted by `key`, and yield a function that joins a lookup to them.
+
+    In an iterative job, only the lookups are then shuffled at each step.
+    """
+    hot, place = hot_keys(rows, [key]), [key, "_salt"]
+    pinned = _salted(rows, [key], hot).repartition(task_slots(rows.sparkSession), *place).sortWithinPartitions(place)
+    pinned.persist()
+    try:
+        yield lambda lookup: pinned.join(_copied(lookup, [key], hot).hint("merge"), place).drop("_salt")
+    finally:
+        pinned.unpersist()
+
+
+def _salt_count(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
+    return F.when(F.xxhash64(*keys).isin(list(hot)), SALTS_PER_TASK * task_slots(rows.sparkSession)).otherwise(1)
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
     # The partition number separates exact copies and, unlike a random salt, survives a task retry.
-    plain_columns = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *plain_columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), _salt_count(rows, keys, hot)))
+
+
+def _copied(lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salt_count(lookup, keys, hot) - 1)))
 
 
 def stored_bytes(rows: DataFrame) -> int:

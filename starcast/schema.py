@@ -1,5 +1,8 @@
 """Names and order of the model's columns, shared by training and scoring."""
 
+from datetime import datetime
+from typing import NamedTuple
+
 PAIR = ("user_id", "business_id")
 LABEL = "stars"
 
@@ -30,3 +33,10 @@ PROFILE_FEATURES = (*BUSINESS_FEATURES, "num_checkin", "num_photos")
 
 # Four user features lead the model's input and the other three close it.
 FEATURES = (*USER_FEATURES[:4], *PROFILE_FEATURES, *USER_FEATURES[4:])
+
+
+class FeatureOptions(NamedTuple):
+    """The choices that feature values depend on. A model is only valid with those it was trained with."""
+
+    as_of: datetime
+    count_category_names: bool = False

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from starcast.errors import IncompleteOutput
 from starcast.operators.skew import spread_join
+from starcast.session import materialize
 from starcast.sources import storage
 
 _COMMIT_FILE = "_COMMITTED"
@@ -45,7 +46,7 @@ class KeyedTable:
         return bool(self._current_versions())
 
     def has(self, change_id: str) -> bool:
-        return any(version.change_id == change_id and self._is_committed(version) for version in self._versions())
+        return self._committed(change_id) is not None
 
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood `before` a change. `matching` selects keys."""
@@ -61,6 +62,13 @@ class KeyedTable:
             rows = spread_join(rows, newest, keys, "left").where("_newest IS NULL OR _version = _newest")
         return rows.drop("_version", "_newest")
 
+    def written_by(self, change_id: str) -> DataFrame:
+        """The rows that one change wrote."""
+        version = self._committed(change_id)
+        if version is None:
+            raise IncompleteOutput(f"{self.path} has no change {change_id}")
+        return self._scan([version]).where(F.col("_version") == version.number).drop("_version")
+
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Make `rows` the only rows of their keys. The first change creates the table."""
         if not re.fullmatch(r"[\w.-]+", change_id):
@@ -68,13 +76,15 @@ class KeyedTable:
         if self.has(change_id):
             return
         versions = self._current_versions()
+        number = versions[-1].number + 1 if versions else 0
+        rows = rows.withColumn("_version", F.lit(number))
         compact = len(versions) > self.max_deltas
         if compact:
-            rows = spread_join(self.read(), rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        number = versions[-1].number + 1 if versions else 0
+            rows = materialize(rows)
+            untouched = spread_join(self.read(), rows.select(*self.keys).distinct(), self.keys, "left_anti")
+            rows = rows.unionByName(untouched.withColumn("_version", F.lit(number - 1)))
         kind = "delta" if versions and not compact else "full"
         path = f"{self.path}/{number:010d}.{kind}.{uuid.uuid4().hex[:8]}.{change_id}"
-        rows = rows.withColumn("_version", F.lit(number))
         rows.write.parquet(path)
         storage.write_text(self.spark, f"{path}/{_COMMIT_FILE}", rows.schema.toNullable().toDDL())
 
@@ -85,13 +95,16 @@ class KeyedTable:
     def _is_committed(self, version: _Version) -> bool:
         return storage.exists(self.spark, f"{version.path}/{_COMMIT_FILE}")
 
+    def _committed(self, change_id: str | None) -> _Version | None:
+        attempts = (version for version in self._versions() if version.change_id == change_id)
+        return next(filter(self._is_committed, attempts), None)
+
     def _current_versions(self, before: str | None = None) -> list[_Version]:
         """The last committed full table and the committed changes after it, oldest first."""
-        versions = self._versions()
-        limits = [v.number for v in versions if v.change_id == before and self._is_committed(v)]
+        limit = before and self._committed(before)
         current: list[_Version] = []
-        for version in reversed(versions):
-            if all(version.number < limit for limit in limits) and self._is_committed(version):
+        for version in reversed(self._versions()):
+            if not (limit and version.number >= limit.number) and self._is_committed(version):
                 current.insert(0, version)
                 if version.is_full:
                     break

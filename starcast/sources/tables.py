@@ -32,6 +32,7 @@ TABLE_SCHEMAS = {
 class Inputs(Protocol):
     """The six inputs of the prediction job, from stored tables or from delivered files."""
 
+    spark: SparkSession
     ratings: DataFrame
     pairs: DataFrame
     users: DataFrame
