@@ -8,7 +8,7 @@ import numpy as np
 
 from starcast.boosting.settings import TreeSettings
 from starcast.boosting.tally import Request, Sapling
-from starcast.boosting.trees import LAST_BIN, Level, Tree
+from starcast.boosting.trees import SPLIT, Tree
 
 # Leaf values are multiples of this, so their sum is exact in whatever order it is taken.
 VALUE_GRID = 2.0**-36
@@ -74,7 +74,7 @@ class Booster:
         saplings, self._saplings = self._saplings, []
         corrections = np.empty(0)
         for sapling, tally in zip(saplings, tallies[finished:]):
-            if len(sapling.tree.levels) < self._settings.max_depth:
+            if sapling.tree.depth < self._settings.max_depth:
                 self._saplings.append(sapling._replace(tree=self._deepen(sapling, tally)))
                 continue
             # The tasks subtracted provisional values for the trees settled just before this one.
@@ -82,7 +82,7 @@ class Booster:
             sums, rows = tally[:, 0] - (tally[:, 2:] * corrections).sum(axis=1), tally[:, 1].copy()
             values = self._leaf_values(sums, rows)
             corrections = np.append(corrections, values - sapling.tree.values)
-            self.trees.append(Tree(sapling.tree.levels, values, rows))
+            self.trees.append(sapling.tree._replace(values=values, rows=rows))
 
     def absorb(self) -> list[Tree]:
         """Hand over the evaluated trees that the stored residuals do not reflect yet."""
@@ -93,10 +93,10 @@ class Booster:
         count = max(1, int(self._settings.feature_share * len(self._features)))
         features = np.sort(self._random.choice(self._features, count, replace=False))
         row_draw = self._random.integers(2**32, dtype=np.uint32) | np.uint32(1)
-        return Sapling(Tree((), np.zeros(1), np.zeros(1)), features, row_draw)
+        return Sapling(Tree(np.empty(0, SPLIT), (), np.zeros(1), np.zeros(1)), features, row_draw)
 
     def _deepen(self, sapling: Sapling, histogram: np.ndarray) -> Tree:
-        """Give every node its best split, if one gains enough."""
+        """Give every leaf its best split, if one gains enough."""
         settings, widths = self._settings, self._widths[sapling.features]
         starts = widths.cumsum() - widths
         left = np.hstack([part.cumsum(axis=1) for part in np.split(histogram, starts[1:], axis=1)])
@@ -105,16 +105,15 @@ class Booster:
         gains = self._fit_quality(left) + self._fit_quality(right) - self._fit_quality(whole)
         gains[np.minimum(left.imag, right.imag) < settings.min_leaf_rows] = 0
 
-        nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-        gain = gains[nodes, best]
-        split = gain > settings.min_gain
+        (leaf,) = np.nonzero(gains.max(axis=1) > settings.min_gain)
+        best = gains[leaf].argmax(axis=1)
         drawn = np.searchsorted(starts, best, side="right") - 1
-        cut = np.where(split, best - starts[drawn], LAST_BIN).astype(np.uint8)
-        level = Level(sapling.features[drawn], cut, gain * split)
-
-        children = np.repeat(np.where(split, right[nodes, best], whole[:, 0]), level.children)
-        children[level.left_child[split]] = left[nodes, best][split]
-        return Tree((*sapling.tree.levels, level), self._leaf_values(children.real, children.imag), children.imag)
+        level = np.rec.fromarrays([leaf, sapling.features[drawn], best - starts[drawn], gains[leaf, best]], SPLIT)
+        splits = np.concatenate([sapling.tree.splits, level], dtype=SPLIT)
+        tallies = np.concatenate([whole[:, 0], right[leaf, best]])
+        tallies[leaf] = left[leaf, best]
+        values = self._leaf_values(tallies.real, tallies.imag)
+        return Tree(splits, (*sapling.tree.level_ends, len(splits)), values, tallies.imag)
 
     def _shrunk_size(self, sums: np.ndarray) -> np.ndarray:
         return np.maximum(np.abs(sums) - self._settings.l1, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.boosting.settings import TreeSettings
-from starcast.boosting.trees import Level, Tree, to_bins
+from starcast.boosting.trees import SPLIT, RowSets, Tree, to_bins
 from starcast.errors import IncompleteOutput
 from starcast.schema import FeatureOptions
 from starcast.sources import storage
@@ -41,8 +41,8 @@ class BoostedModel:
 
         @F.pandas_udf("double")
         def predicted_stars(features: pd.DataFrame) -> pd.Series:
-            bins = to_bins(features.to_numpy(float).T, edges)
-            return pd.Series(base + sum(tree.values[tree.leaves(bins)] for tree in trees))
+            rows = RowSets(to_bins(features.to_numpy(float).T, edges), [len(cuts) + 1 for cuts in edges])
+            return pd.Series(base + sum(tree.predict(rows) for tree in trees))
 
         return rows.withColumn(column, predicted_stars(F.struct(*self.features)))
 
@@ -54,8 +54,7 @@ class BoostedModel:
         """Each feature's share of the gain of all splits; all 0 for a model without splits."""
         gains = np.zeros(len(self.features))
         for tree in self.trees:
-            for level in tree.levels:
-                np.add.at(gains, level.feature, level.gain)
+            np.add.at(gains, tree.splits["feature"], tree.splits["gain"])
         return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -92,6 +91,5 @@ class BoostedModel:
         )
 
 
-def _load_tree(levels: list, values: list[float], rows: list[float]) -> Tree:
-    splits = (Level(np.array(feature), np.array(cut, np.uint8), np.array(gain)) for feature, cut, gain in levels)
-    return Tree(tuple(splits), np.array(values), np.array(rows))
+def _load_tree(splits: list[list], level_ends: list[int], values: list[float], rows: list[float]) -> Tree:
+    return Tree(np.array(list(map(tuple, splits)), SPLIT), tuple(level_ends), np.array(values), np.array(rows))

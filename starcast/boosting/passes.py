@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.boosting.tally import Block, Request, tally_block
-from starcast.boosting.trees import Tree, to_bins
+from starcast.boosting.trees import RowSets, Tree, to_bins
 from starcast.session import cut_lineage
 
 BLOCK_ROWS = 30_000
@@ -31,14 +31,18 @@ _BLOCK_SCHEMA = "block binary"
 _TALLY_SCHEMA = "model bigint, tallies binary"
 
 
+def task_count(rows: int, models: int, cores: int) -> int:
+    """One task per core, fewer if the rows are too few to repay their histograms, more if they are too many."""
+    return max(2, min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows * models / MAX_TASK_ROWS))
+
+
 class BinnedRows:
     """Training rows as blocks of one byte per feature, with their residuals under each model."""
 
-    def __init__(self, rows: DataFrame, count: int, edges: Sequence[np.ndarray], bases: np.ndarray, folds: int) -> None:
+    def __init__(self, rows: DataFrame, tasks: int, edges: Sequence[np.ndarray], bases: np.ndarray, folds: int) -> None:
         """`rows` has the columns fold, row_hash and label, and then the features."""
         self.widths = np.array([len(cuts) + 1 for cuts in edges])
-        useful_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_TASK_ROWS))
-        self._tasks = max(2, useful_tasks, math.ceil(count * len(bases) / MAX_TASK_ROWS))
+        self._tasks = tasks
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _gather(batches, BLOCK_ROWS * folds):
@@ -57,13 +61,14 @@ class BinnedRows:
         def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals: dict[int, list[np.ndarray]] = {model: [] for model in requests}
             for block in _to_blocks(batches):
+                rows = RowSets(block.bins, widths)
                 for model, request in requests.items():
-                    totals[model] = _add(totals[model], tally_block(block, model, request, widths))
+                    totals[model] = _add(totals[model], tally_block(block, rows, model, request, widths))
             for model, tallies in totals.items():
-                yield pa.record_batch({"model": [model], "tallies": [pickle.dumps(tallies)]})
+                yield pa.record_batch({"model": [model], "tallies": [_encode(tallies)]})
 
         def merge_group(group: pa.Table) -> pa.Table:
-            tallies = pickle.dumps(_merge(cell.as_py() for cell in group["tallies"]))
+            tallies = _encode(_merge(cell.as_py() for cell in group["tallies"]))
             return pa.table({"model": group["model"][:1], "tallies": [tallies], "source": group["source"][:1]})
 
         partial, sources = self._blocks.mapInArrow(tally_partition, _TALLY_SCHEMA), self._tasks
@@ -77,12 +82,14 @@ class BinnedRows:
 
     def subtract(self, trees: Mapping[int, Sequence[Tree]]) -> None:
         """Take finished trees out of the stored residuals, so that later passes need not evaluate them."""
+        widths = self.widths
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _to_blocks(batches):
+                rows = RowSets(block.bins, widths)
                 for model, finished in trees.items():
                     for tree in finished:
-                        block.residuals[model] -= tree.values[tree.leaves(block.bins)]
+                        block.residuals[model] -= tree.predict(rows)
                 yield _to_batch(block)
 
         self._blocks = cut_lineage(self._blocks.mapInArrow(update, _BLOCK_SCHEMA))
@@ -112,12 +119,18 @@ def _add(totals: Iterable[np.ndarray], tallies: Iterable[np.ndarray]) -> list[np
     return [total + tally for total, tally in zip_longest(totals, tallies, fillvalue=0)]
 
 
+def _encode(tallies: list[np.ndarray]) -> bytes:
+    """Most cells of a deep tree are empty, so only the filled ones travel, with a bit mask of where they go."""
+    filled = [tally != 0 for tally in tallies]
+    return pickle.dumps([(tally.shape, np.packbits(mask), tally[mask]) for tally, mask in zip(tallies, filled)])
+
+
 def _merge(sources: Iterable[bytes]) -> list[np.ndarray]:
-    """Add up the tallies of several tasks in double precision."""
+    """Add up the encoded tallies of several tasks in double precision."""
     totals: list[np.ndarray] = []
     for source in sources:
-        tallies = pickle.loads(source)
-        for total, tally in zip(totals, tallies):
-            total += tally
-        totals += [tally.astype(np.result_type(tally, np.float64)) for tally in tallies[len(totals) :]]
+        for index, (shape, mask, cells) in enumerate(pickle.loads(source)):
+            if index == len(totals):
+                totals.append(np.zeros(shape, np.result_type(cells, np.float64)))
+            totals[index].ravel()[np.unpackbits(mask).view(bool).nonzero()] += cells
     return totals

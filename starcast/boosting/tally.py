@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starcast.boosting.trees import Tree
+from starcast.boosting.trees import RowSets, Tree
 
 
 class Block(NamedTuple):
@@ -41,7 +41,7 @@ class Request(NamedTuple):
     max_depth: int
 
 
-def tally_block(block: Block, model: int, request: Request, widths: np.ndarray) -> Iterator[np.ndarray]:
+def tally_block(block: Block, rows: RowSets, model: int, request: Request, widths: np.ndarray) -> Iterator[np.ndarray]:
     """Yield one array per tree of the request. Arrays of different blocks add up.
 
     A finished tree gives the squared error per fold, a sapling its split histogram, and a sapling
@@ -50,16 +50,16 @@ def tally_block(block: Block, model: int, request: Request, widths: np.ndarray)
     residual = block.residuals[model].copy()
     this_fold = np.arange(len(request.fitted_folds)) == block.fold
     for tree in request.finished:
-        residual -= tree.values[tree.leaves(block.bins)]
+        residual -= tree.predict(rows)
         yield this_fold * complex(np.square(residual).sum(), len(residual))
     if not request.fitted_folds[block.fold]:
         return
 
     full_grown: list[tuple[np.ndarray, int]] = []
     for tree, features, row_draw in request.saplings:
-        node, nodes = tree.leaves(block.bins), len(tree.values)
+        node, nodes = tree.leaves(rows), len(tree.values)
         drawn = (block.row_hash * row_draw <= int(request.row_share * (2**32 - 1))).astype(float)
-        if len(tree.levels) < request.max_depth:
+        if tree.depth < request.max_depth:
             yield _histogram(block.bins, features, widths, node, nodes, residual, drawn)
         else:
             yield _leaf_totals(node, nodes, residual, drawn, full_grown)

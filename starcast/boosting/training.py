@@ -8,6 +8,7 @@ then fitted to the exact residuals of all earlier trees. Several models share th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -17,16 +18,18 @@ from pyspark.sql import DataFrame
 
 from starcast.boosting.growth import Booster, on_grid
 from starcast.boosting.model import BoostedModel
-from starcast.boosting.passes import BinnedRows
+from starcast.boosting.passes import BinnedRows, task_count
 from starcast.boosting.settings import TreeSettings
 from starcast.boosting.trees import LAST_BIN
 from starcast.errors import NotEnoughData
 from starcast.operators.sketches import quantile_cuts
 from starcast.schema import FEATURES, LABEL
-from starcast.session import materialize
+from starcast.session import materialize, side_by_side
 
 DEFAULT_BINS = 32
-PASSES_PER_CHECKPOINT = 10
+PASSES_PER_CHECKPOINT = 17
+MODELS_PER_TEAM = 6
+MAX_TEAMS = 4
 _EDGE_ACCURACY = 1000
 
 
@@ -78,8 +81,8 @@ def fit_trials(
     Validation rows are only evaluated. With `patience`, a trial stops that many trees after its
     best round on them.
     """
-    if not 2 <= bins <= LAST_BIN:
-        raise ValueError(f"bins must lie between 2 and {LAST_BIN}")
+    if not 2 <= bins < LAST_BIN:
+        raise ValueError(f"bins must be at least 2 and below {LAST_BIN}")
     table = _in_fold(rows, features, f"pmod(monotonically_increasing_id(), {folds})")
     if validation is not None:
         table = table.union(_in_fold(validation, features, str(folds)))
@@ -92,12 +95,21 @@ def fit_trials(
 
     fitted = np.array([[fold not in (trial.held_out, folds) for fold in range(folds + 1)] for trial in trials])
     bases = on_grid((fitted * label_sums).sum(axis=1) / (fitted * sizes).sum(axis=1))
-    binned = BinnedRows(table, int(sizes.sum()), edges, bases, folds)
+    widths = np.array([len(cuts) + 1 for cuts in edges])
     boosters = []
     for trial, own_folds in zip(trials, fitted):
         usable = [index for index, name in enumerate(features) if name not in trial.without]
-        boosters.append(Booster(trial.settings, usable, binned.widths, own_folds, patience))
-    _boost(binned, boosters)
+        boosters.append(Booster(trial.settings, usable, widths, own_folds, patience))
+
+    # Many models are fitted in a few teams, so that one team's tasks run while another's splits are chosen.
+    teams = min(MAX_TEAMS, math.ceil(len(trials) / MODELS_PER_TEAM))
+    cores = rows.sparkSession.sparkContext.defaultParallelism // teams
+
+    def boost_team(team: slice) -> None:
+        tasks = task_count(int(sizes.sum()), len(boosters[team]), cores)
+        _boost(BinnedRows(table, tasks, edges, bases[team], folds), boosters[team])
+
+    side_by_side(boost_team, [slice(first, None, teams) for first in range(teams)])
 
     fits = []
     for trial, base, booster in zip(trials, bases, boosters):
@@ -134,9 +146,14 @@ def _describe(
 ) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
     """Rows and label sum of every fold, and each feature's bin edges over the training rows."""
     numbers = range(folds + 1)
+    in_training = f"FILTER (WHERE fold < {folds})"
     sizes, label_sums, *cuts = table.selectExpr(
         f"array({', '.join(f'count_if(fold = {fold})' for fold in numbers)})",
         f"array({', '.join(f'sum(if(fold = {fold}, label, 0))' for fold in numbers)})",
-        *(f"{quantile_cuts(name, bins, _EDGE_ACCURACY)} FILTER (WHERE fold < {folds})" for name in features),
+        # The least value is an edge too, or a flag that is rarely 0 could never be split on.
+        *(
+            f"array_prepend({quantile_cuts(name, bins, _EDGE_ACCURACY)} {in_training}, min({name}) {in_training})"
+            for name in features
+        ),
     ).first()
     return np.array(sizes), np.array(label_sums), tuple(np.unique(values or []) for values in cuts)

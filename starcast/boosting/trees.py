@@ -2,52 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 LAST_BIN = 255
 
+# A split takes the rows of `leaf` whose bin of `feature` is above `cut`.
+SPLIT = np.dtype([("leaf", np.int16), ("feature", np.int16), ("cut", np.uint8), ("gain", np.float64)])
+
 
 def to_bins(columns: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.ndarray:
     """Bin numbers as features x rows. Bin k holds the values in (edges[k-1], edges[k]]."""
     return np.array([np.searchsorted(cuts, column) for column, cuts in zip(columns, edges)], dtype=np.uint8)
 
 
-class Level(NamedTuple):
-    """The splits at one depth, one entry per node. Rows with a bin above `cut` go right.
-
-    A node that is not split has the cut LAST_BIN and carries on as its own only child.
-    """
-
-    feature: np.ndarray
-    cut: np.ndarray
-    gain: np.ndarray
-
-    @property
-    def children(self) -> np.ndarray:
-        return 1 + (self.cut != LAST_BIN)
+class RowSets:
+    """For every feature and cut, the rows above it as a bit set, so a split moves eight rows per byte."""
 
-    @property
-    def left_child(self) -> np.ndarray:
-        children = self.children
-        return children.cumsum() - children
+    def __init__(self, bins: np.ndarray, widths: Sequence[int]) -> None:
+        self.count = bins.shape[1]
+        self.above = np.zeros((len(bins), max(widths), -(-self.count // 8)), np.uint8)
+        for sets, column, width in zip(self.above, bins, widths):
+            sets[:width] = np.packbits(column > np.arange(width, dtype=np.uint8)[:, None], axis=1)
 
 
 class Tree(NamedTuple):
-    """Levels of splits, then the value and the number of training rows of each leaf."""
+    """Splits in order of depth, and the value and number of training rows of each leaf.
+
+    All rows start in leaf 0, and split i moves the rows that it takes to the new leaf i + 1.
+    `level_ends` holds the number of splits down to each depth.
+    """
 
-    levels: tuple[Level, ...]
+    splits: np.ndarray
+    level_ends: tuple[int, ...]
     values: np.ndarray
     rows: np.ndarray
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
+    @property
+    def depth(self) -> int:
+        return len(self.level_ends)
+
+    def levels(self) -> Iterator[tuple[np.ndarray, slice]]:
+        """The splits of each depth, with the leaves that they open."""
+        return ((self.splits[start:end], slice(start + 1, end + 1)) for start, end in pairwise((0, *self.level_ends)))
+
+    def leaves(self, rows: RowSets) -> np.ndarray:
         """The leaf that each row falls into."""
-        count = bins.shape[1]
-        cells, position = bins.ravel(), np.arange(count)
-        node = np.zeros(count, dtype=np.intp)
-        for level in self.levels:
-            tested = cells[(level.feature * count)[node] + position]
-            node = level.left_child[node] + (tested > level.cut[node])
-        return node
+        members = np.zeros((1 << len(self.splits).bit_length(), rows.above.shape[2]), np.uint8)
+        members[0] = 0xFF
+        for splits, opened in self.levels():
+            members[opened] = members[splits["leaf"]] & rows.above[splits["feature"], splits["cut"]]
+            members[splits["leaf"]] ^= members[opened]
+        # Being in the upper half of the leaves is the top bit of a row's leaf number, and so on down.
+        leaf = np.zeros(rows.count, np.uint16)
+        while half := len(members) // 2:
+            leaf += leaf + np.unpackbits(np.bitwise_or.reduce(members[half:]), count=rows.count)
+            members = members[:half] | members[half:]
+        return leaf.astype(np.intp)
+
+    def predict(self, rows: RowSets) -> np.ndarray:
+        return self.values[self.leaves(rows)]
