@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.session import materialize, small_frame
-from starcast.sources.formats import ALL_FORMATS, GOOD, HEADER
+from starcast.sources.formats import ALL_FORMATS, GOOD, HEADER, LineFormat
 
 
 class Validation(NamedTuple):
@@ -19,18 +20,20 @@ class Validation(NamedTuple):
     counts: DataFrame
 
 
-def validate_delivery(delivery: DataFrame, quarantine_path: str) -> Validation:
+def validate_delivery(
+    delivery: DataFrame, quarantine_path: str, line_formats: Sequence[LineFormat] = ALL_FORMATS
+) -> Validation:
     """Judge every `line` by the format of its `file_name`, and write the bad ones to a new table.
 
     Lines of unknown files are ignored. Headers are reported but not quarantined.
     """
-    judged = (form.judge(form.lines_in(delivery)).select(*delivery.columns, "verdict") for form in ALL_FORMATS)
+    judged = (form.judge(form.lines_in(delivery)).select(*delivery.columns, "verdict") for form in line_formats)
     verdicts = reduce(DataFrame.union, judged).withColumnRenamed("verdict", "reason")
     rejected = materialize(verdicts.where(F.col("reason") != GOOD))
     rejected.where(F.col("reason") != HEADER).write.parquet(quarantine_path)
 
     # Every line counts as good, and a rejected one takes that back, so nothing is parsed twice.
-    names = [form.file_name for form in ALL_FORMATS]
+    names = [form.file_name for form in line_formats]
     ddl = "file_name string, good_lines bigint, header_lines bigint, bad_lines bigint"
     entries = (
         small_frame(delivery.sparkSession, [(name, 0, 0, 0) for name in names], ddl)

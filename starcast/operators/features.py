@@ -16,9 +16,15 @@ from starcast.errors import InvalidInput
 from starcast.functions import attributes as attr
 from starcast.functions.scalars import days_since, is_finite, parse_date
 from starcast.operators.skew import hot_keys, spread_join
-from starcast.schema import ATTIRE_FLAGS, BUSINESS_FEATURES, LABEL, NOISE_FLAGS, PROFILE_FEATURES, USER_FEATURES
-
-USER_COUNTS = ("review_count", "useful", "fans", "funny", "cool")
+from starcast.schema import (
+    ATTIRE_FLAGS,
+    BUSINESS_FEATURES,
+    LABEL,
+    NOISE_FLAGS,
+    PROFILE_FEATURES,
+    USER_COUNTS,
+    USER_FEATURES,
+)
 
 # The business features whose mean stands in for an unknown business.
 AVERAGED_BUSINESS_FEATURES = ("stars_biz", "num_reviews_biz", "num_attributes", "num_true_attributes", "num_categories")

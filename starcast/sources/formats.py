@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from starcast.functions import json_values as json
 from starcast.functions.scalars import parse_date, parse_decimal
+from starcast.schema import USER_COUNTS
 
 GOOD, HEADER, MALFORMED, BAD_FIELD = "good", "header", "malformed", "bad_field"
 BAD_VERDICTS = (MALFORMED, BAD_FIELD)
 
 # A CSV line that contains this text anywhere is a header.
 HEADER_MARK = "business_id"
+JOINED_FIELD = "member_since"
 
 
 @dataclass(frozen=True)
@@ -100,21 +102,16 @@ def _as_object(value: Column) -> Column:
     return F.when(json.as_entries(value).isNotNull(), value)
 
 
+def users_format(joined_field: str = JOINED_FIELD) -> JsonFormat:
+    """The format of user profiles whose join date stands under `joined_field`."""
+    counts = {name: Field(json.as_integer) for name in USER_COUNTS}
+    schema = {"user_id": Field(json.as_string), "average_stars": Field(json.as_decimal), **counts}
+    return JsonFormat("user.json", {**schema, "member_since": Field(_as_date_text, key=joined_field)})
+
+
 RATINGS = CsvFormat("train.csv", needs_stars=True)
 PAIRS = CsvFormat("pairs.csv", needs_stars=False)
-USERS = JsonFormat(
-    "user.json",
-    {
-        "user_id": Field(json.as_string),
-        "average_stars": Field(json.as_decimal),
-        "review_count": Field(json.as_integer),
-        "useful": Field(json.as_integer),
-        "fans": Field(json.as_integer),
-        "funny": Field(json.as_integer),
-        "cool": Field(json.as_integer),
-        "member_since": Field(_as_date_text),
-    },
-)
+USERS = users_format()
 BUSINESSES = JsonFormat(
     "business.json",
     {
