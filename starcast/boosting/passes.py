@@ -77,8 +77,8 @@ class BinnedRows:
             groups = partial.withColumn("source", F.floor(source / FAN_IN)).groupBy("model", "source")
             partial = groups.applyInArrow(merge_group, f"{_TALLY_SCHEMA}, source bigint")
             sources = math.ceil(sources / FAN_IN)
-        merged = partial.collect()
-        return {model: _merge(row.tallies for row in merged if row.model == model) for model in requests}
+        merged = partial.toArrow().to_pylist()
+        return {model: _merge(row["tallies"] for row in merged if row["model"] == model) for model in requests}
 
     def subtract(self, trees: Mapping[int, Sequence[Tree]]) -> None:
         """Take finished trees out of the stored residuals, so that later passes need not evaluate them."""

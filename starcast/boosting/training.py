@@ -27,7 +27,7 @@ from starcast.schema import FEATURES, LABEL
 from starcast.session import materialize, side_by_side
 
 DEFAULT_BINS = 32
-PASSES_PER_CHECKPOINT = 17
+PASSES_PER_CHECKPOINT = 13
 MODELS_PER_TEAM = 6
 MAX_TEAMS = 4
 _EDGE_ACCURACY = 1000

@@ -18,6 +18,11 @@ ATTIRE_LEVELS = ("casual", "dressy", "formal")
 TRUE_TEXT = "True"
 DEFAULT_PRICE = 2
 
+_FOLD_STATE = "struct<leaves:array<struct<key:string,value:variant>>,level:array<struct<key:string,value:variant>>>"
+
+# In compact JSON: skips to the next bracket, or colon before the true text, that is not inside a string.
+_NEXT_MARK = rf'\G(?:[^"\[\]:]++|:(?!"{TRUE_TEXT}")|"(?:[^"\\]++|\\.)*+")*+(.)'
+
 
 def price_tier(attributes: Column) -> Column:
     return F.coalesce(as_integer(field(attributes, PRICE_KEY), "int"), F.lit(DEFAULT_PRICE))
@@ -41,20 +46,22 @@ def attribute_count(attributes: Column) -> Column:
 def attribute_leaves(attributes: Column) -> Column:
     """Every non-object value reached through objects, as (key, value) with "/" between nested keys.
 
-    A fold opens one level of nesting per step. An object cannot be nested deeper than its text has
+    A fold opens one level of nesting per step. There cannot be more levels than the text has
     opening braces, so that many steps reach any depth in a single scan.
     """
 
-    def opened(entry: Column) -> Column:
-        children = F.transform(
-            F.map_entries(as_entries(entry["value"])),
-            lambda child: child.withField("key", F.concat_ws("/", entry["key"], child["key"])),
-        )
-        return F.coalesce(children, F.array(entry))
+    def children(entry: Column) -> Column:
+        entries = F.map_entries(as_entries(entry["value"]))
+        return F.transform(entries, lambda child: child.withField("key", F.concat_ws("/", entry["key"], child["key"])))
+
+    def open_level(state: Column, _: Column) -> Column:
+        leaves = F.filter(state["level"], lambda entry: as_entries(entry["value"]).isNull())
+        below = F.flatten(F.array_compact(F.transform(state["level"], children)))
+        return F.struct(F.concat(state["leaves"], leaves).alias("leaves"), below.alias("level"))
 
-    steps = F.array_repeat(F.lit(0), F.regexp_count(attributes.cast("string"), F.lit(r'":\{')))
-    top_level = F.map_entries(as_entries(attributes)).cast("array<struct<key:string,value:variant>>")
-    return F.aggregate(steps, top_level, lambda entries, _: F.flatten(F.transform(entries, opened)))
+    steps = F.array_repeat(F.lit(0), F.regexp_count(attributes.cast("string"), F.lit("[{]")))
+    start = F.struct(F.array().alias("leaves"), F.map_entries(as_entries(attributes)).alias("level"))
+    return F.aggregate(steps, start.cast(_FOLD_STATE), open_level, lambda state: state["leaves"])
 
 
 def is_true_text(value: Column) -> Column:
@@ -63,8 +70,15 @@ def is_true_text(value: Column) -> Column:
 
 
 def true_attribute_count(attributes: Column) -> Column:
-    true_leaves = F.filter(attribute_leaves(attributes), lambda leaf: is_true_text(leaf["value"]))
-    return F.coalesce(F.array_size(true_leaves), F.lit(0))
+    """The number of "True" values in objects at any depth, except within arrays, from one scan of the text."""
+
+    def step(state: Column, mark: Column) -> Column:
+        open_arrays = state["open_arrays"] + F.when(mark == "[", 1).when(mark == "]", -1).otherwise(0)
+        found = state["found"] + ((mark == ":") & (open_arrays == 0)).cast("int")
+        return F.struct(open_arrays.alias("open_arrays"), found.alias("found"))
+
+    marks = F.regexp_extract_all(attributes.cast("string"), F.lit(_NEXT_MARK))
+    return F.coalesce(F.aggregate(marks, F.expr("struct(0 AS open_arrays, 0 AS found)"), step)["found"], F.lit(0))
 
 
 def category_length(text: Column, names: Column) -> Column:

@@ -46,4 +46,5 @@ def days_since(date: Column, as_of: datetime) -> Column:
 
 def snap_correlation(value: Column) -> Column:
     """Remove rounding noise from a correlation: keep it in [-1, 1] and make near-zero exactly 0."""
-    return F.when(F.abs(value) <= 1e-9, 0.0).when(F.abs(value) > 1, F.signum(value)).otherwise(value)
+    size = F.abs(value)
+    return F.when(size <= 1e-9, 0.0).when(size <= 1, value).when(is_finite(value), F.signum(value))

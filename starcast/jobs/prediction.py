@@ -18,7 +18,7 @@ from starcast.operators.audits import with_match_counts
 from starcast.operators.datasets import FeatureTables
 from starcast.operators.features import labelled
 from starcast.schema import FEATURES, LABEL, FeatureOptions
-from starcast.session import materialize, small_frame
+from starcast.session import fan_out, materialize, small_frame
 from starcast.sources import storage
 from starcast.sources.files import InputFiles
 from starcast.sources.predictions import check_output_path, write_predictions
@@ -50,7 +50,7 @@ class PredictionJob:
     def model(self) -> BoostedModel:
         if self._saved_model:
             return self._saved_model
-        training = self.tables.labelled_set(self.inputs.ratings, self.strict)
+        training = self.tables.labelled_set(fan_out(self.inputs.ratings), self.strict)
         model = replace(fit_model(training, self.settings), options=self._options)
         if self.model_path:
             model.save(self.inputs.spark, self.model_path)
@@ -62,14 +62,14 @@ class PredictionJob:
         Pairs with an unknown user or business are left out, unless `cold_start` lets averages stand in.
         """
         check_output_path(self.inputs.spark, output_path, single_file)
-        rows = self.tables.scoring_set(self.inputs.pairs, impute=cold_start)
+        rows = self.tables.scoring_set(fan_out(self.inputs.pairs), impute=cold_start)
         return self._write(rows, output_path, single_file)
 
     def evaluate(self, output_path: str, report_path: str, single_file: bool = False) -> DataFrame:
         """Write the predictions for the labelled pairs and a text report on them; return its figures."""
         started, spark = time.monotonic(), self.inputs.spark
         check_output_path(spark, output_path, single_file)
-        scored = self._write(self.tables.labelled_set(self.inputs.pairs), output_path, single_file)
+        scored = self._write(self.tables.labelled_set(fan_out(self.inputs.pairs)), output_path, single_file)
         matches = with_match_counts(labelled(self.inputs.pairs), self.tables)
         error = F.abs(F.col(LABEL) - F.col("prediction"))
         summary = scored.agg(

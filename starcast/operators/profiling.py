@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,16 +56,29 @@ def feature_drift(training: DataFrame, scoring: DataFrame, columns: Sequence[str
 
 
 def feature_correlations(rows: DataFrame, columns: Sequence[str] = PROFILED) -> DataFrame:
-    """The Pearson correlation of every two columns; null where one of them is constant."""
+    """The Pearson correlation of every two columns; null where one of them is constant.
+
+    After a pass for the means, each task multiplies its centred rows as a matrix, which is far
+    cheaper than an aggregate per pair of columns.
+    """
     names = sorted(columns)
-    table = materialize(rows.selectExpr(*names))
-    varies = table.selectExpr(*(f"min({name}) < max({name})" for name in names)).first()
-    matrix = np.full((len(names), len(names)), np.nan)
-    if any(varies):
-        vectors = table.select(array_to_vector(_as_doubles(names)).alias("vector"))
-        matrix = Correlation.corr(vectors, "vector").first()[0].toArray()
+    table = materialize(rows.selectExpr(*(f"double({name}) AS {name}" for name in names)))
+    # A rounded mean would leave a constant column with a tiny spread instead of none.
+    means = np.array(table.selectExpr(*(f"if(min({c}) = max({c}), min({c}), avg({c}))" for c in names)).first(), float)
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        products = np.zeros((len(means), len(means)))
+        for batch in batches:
+            centred = batch.to_numpy() - means
+            products += centred.T @ centred
+        yield pd.DataFrame({"cell": range(products.size), "product": products.ravel()})
+
+    products = np.zeros((len(names), len(names)))
+    for cell, total in table.mapInPandas(multiply, "cell int, product double").groupBy("cell").sum("product").collect():
+        products.flat[cell] = total
+    spread = np.sqrt(products.diagonal())
     pairs = [
-        (names[a], names[b], matrix[a, b] if varies[a] and varies[b] and np.isfinite(matrix[a, b]) else None)
+        (names[a], names[b], products[a, b] / spread[a] / spread[b] if spread[a] and spread[b] else None)
         for a, b in combinations(range(len(names)), 2)
     ]
     correlations = small_frame(rows.sparkSession, pairs, "feature_a string, feature_b string, correlation double")

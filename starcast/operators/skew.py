@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.session import task_slots
+from starcast.session import stored_bytes, task_slots
 
 # A key with at least this many rows is hot.
 HOT_KEY_ROWS_CONF = "spark.starcast.hotKeyRows"
@@ -85,9 +85,3 @@ def _salted(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFra
 
 def _copied(lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
     return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salt_count(lookup, keys, hot) - 1)))
-
-
-def stored_bytes(rows: DataFrame) -> int:
-    """The total size of the sources that `rows` reads, from metadata alone."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))

@@ -32,6 +32,9 @@ DEFAULT_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIN_TASK_BYTES = 64 << 10
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's defaults. Every function also works with a session of your own."""
@@ -85,6 +88,19 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The total size of the sources that `rows` reads, from metadata alone."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Before costly per-row work, spread a source that one task would read alone. Larger ones are left as they are."""
+    size = stored_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of figures as a DataFrame that needs no job to be read."""
     schema = StructType.fromDDL(ddl)

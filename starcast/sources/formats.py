@@ -38,9 +38,10 @@ class LineFormat(ABC):
     def judge(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and a `verdict` to rows that have a `line` column."""
         decoded, verdict = self._decode(lines)
-        # A filter on a generated column stays above its generator. On a plain column it would be
-        # pushed down with a copy of the parsing for every field that it tests.
-        return decoded.withColumn("verdict", F.explode(F.array(verdict))).drop("_record")
+        fields = [name for name in decoded.columns if name not in (*lines.columns, "_record")]
+        # A later filter on a generated column stays above its generator. On a plain column it would
+        # be pushed down to the scan, with several copies of the parsing for every field that it tests.
+        return decoded.select(*lines.columns, F.inline(F.array(F.struct(*fields, verdict.alias("verdict")))))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """One typed row per good line. Columns other than `line` are kept."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.json_values import ARRAY, OBJECT, as_strings, with_json
+from starcast.session import fan_out
 
 # The columns that the library reads. Declaring them saves a pass over the file footers.
 TABLE_SCHEMAS = {
@@ -78,7 +79,7 @@ class StoredTables:
 
     @cached_property
     def businesses(self) -> DataFrame:
-        return decode_businesses(self.table("businesses"))
+        return decode_businesses(fan_out(self.table("businesses")))
 
     @cached_property
     def checkins(self) -> DataFrame:

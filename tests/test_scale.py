@@ -78,7 +78,7 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, capsys):
 
 def test_a_line_is_parsed_once(spark, capsys):
     lines = formats.USERS.lines_in(StoredTables(spark, data_dir("sf0.001")).delivery)
-    plan = plan_of(formats.USERS.parse(lines), capsys)
+    plan = plan_of(formats.USERS.parse(lines).where("user_id IS NOT NULL AND fans > 0"), capsys)
     assert plan.count("parseJson") == 1 and "EqualTo(file_name,user.json)" in plan
 
 
