@@ -1,10 +1,10 @@
 """Each user's best not yet rated businesses in the cities where they rate.
 
 Scoring every user against every business of a city is quadratic in the city's size. Instead each
-business gets a `lead`: the most by which any user can score it above one benchmark business. A user
-first scores just enough of each city's leading businesses to fill their list, and then only those
-whose lead could still displace their last pick (the threshold algorithm of Fagin et al., 2003).
-The picks are the same as if all had been scored.
+business gets two figures: its `appeal` to a middling user, and its `lead`, the most by which any
+user can score it above one benchmark business. A user first scores just enough of the most appealing
+businesses to fill their list, and then only those whose lead could displace their last pick (the
+threshold algorithm of Fagin et al., 2003). The picks are the same as if all had been scored.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from starcast.operators.datasets import FeatureTables, look_up
 from starcast.operators.ordering import running_totals, top_per_group
 from starcast.operators.skew import spread_join
 from starcast.schema import PAIR, PROFILE_FEATURES, USER_FEATURES
-from starcast.session import materialize, task_slots
+from starcast.session import fan_out, materialize, side_by_side, task_slots
 
 # Whether a business with this lead and id could come before the user's last pick.
 _COULD_DISPLACE = "lead > needed_lead OR (lead = needed_lead AND business_id < last_id)"
@@ -31,56 +31,63 @@ def top_recommendations(
 
     `businesses` gives each `business_id` its `city`.
     """
-    users, profile = materialize(tables.users.distinct()), tables.profile.distinct()
-    locations = businesses.select("business_id", "city").where("city IS NOT NULL").distinct()
-    rated = materialize(ratings.select(*PAIR).distinct())
-    benchmark = _benchmark(model, profile)
-    listings = _listings(model, profile, locations, benchmark)
+    sources = [tables.users, tables.profile, ratings.select(*PAIR), businesses.select("business_id", "city").dropna()]
+    users, profile, rated, locations = side_by_side(lambda rows: materialize(rows.distinct()), sources)
+    figures, benchmark = _appeal_and_lead(model, profile)
+    by_appeal, by_lead = _city_lists(figures, locations)
     visits = spread_join(rated, locations, ["business_id"]).groupBy("user_id", "city")
-    # However many of a city's leaders the user has rated, this many hold k that they have not.
+    # However many of a city's favourites the user has rated, this many hold k that they have not.
     visits = materialize(visits.agg((F.count("*") + k).alias("depth")))
 
-    def listed(spans: DataFrame, first: str, last: str) -> DataFrame:
-        spread = spans.repartition(task_slots(spans.sparkSession))
-        positions = spread.withColumn("position", F.expr(f"explode(sequence({first}, {last}))"))
-        return spread_join(positions, listings.drop("listed"), ["city", "position"])
-
     def scored(candidates: DataFrame) -> DataFrame:
-        unrated = candidates.select(*PAIR).join(rated, list(PAIR), "left_anti")
-        return model.predict(look_up(unrated, users, profile, "inner")).select(*PAIR, "prediction")
+        unrated = materialize(candidates.select(*PAIR).join(rated, list(PAIR), "left_anti"))
+        return model.predict(look_up(fan_out(unrated), users, profile, "inner")).select(*PAIR, "prediction")
 
     def best(scores: DataFrame) -> DataFrame:
         highest = scores.groupBy(*PAIR).agg(F.max("prediction").alias("prediction"))
         return top_per_group(highest, ["user_id"], [F.desc("prediction"), "business_id"], k, "pick")
 
-    first_picks = materialize(best(scored(listed(visits, "1L", "depth"))))
-
-    benchmark_scores = model.predict(users.withColumns({name: F.lit(value) for name, value in benchmark.items()}))
-    last_picks = first_picks.where(F.col("pick") == k).selectExpr("user_id", "business_id AS last_id", "prediction AS to_beat")
-    bars = last_picks.join(benchmark_scores, "user_id").groupBy("user_id", "last_id")
-    bars = bars.agg(F.expr("min(to_beat - prediction) AS needed_lead"))
+    first_picks = materialize(best(scored(_entries(visits, by_appeal, "1L", "depth"))))
+    bars = _bars(model, users, first_picks.where(F.col("pick") == k), benchmark)
     # A city's list is cut at the powers of two. The head of each stretch bounds all of it.
-    heads = listings.where("bit_count(position) = 1").withColumnRenamed("position", "head")
+    heads = by_lead.where("bit_count(position) = 1").withColumnRenamed("position", "head")
     stretches = spread_join(spread_join(visits, bars, ["user_id"]), heads, ["city"]).where(_COULD_DISPLACE)
-    stretches = stretches.selectExpr(
-        *bars.columns, "city", "greatest(head, depth + 1) AS first", "least(2 * head - 1, listed) AS last"
-    )
-    challengers = listed(stretches.where("first <= last"), "first", "last").where(_COULD_DISPLACE)
+    stretches = stretches.selectExpr(*bars.columns, "city", "head", "least(2 * head - 1, listed) AS tail")
+    challengers = _entries(stretches, by_lead, "head", "tail").where(_COULD_DISPLACE)
     picks = best(first_picks.drop("pick").unionByName(scored(challengers)))
     return picks.select("user_id", "pick", "business_id", "prediction")
 
 
-def _benchmark(model: BoostedModel, profile: DataFrame) -> dict[str, float]:
-    """The features of the business that a middling user likes best. Any would do; this one bounds tightly."""
+def _appeal_and_lead(model: BoostedModel, profile: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Both figures per business, and the benchmark's features. The most appealing business bounds most tightly."""
     edges = dict(zip(model.features, model.edges))
     middling_user = {name: F.lit(float(edges[name][len(edges[name]) // 2])) for name in USER_FEATURES}
-    best = model.predict(profile.withColumns(middling_user)).orderBy(F.desc("prediction"), "business_id").first()
-    return {name: best[name] if best else 0 for name in PROFILE_FEATURES}
-
-
-def _listings(model: BoostedModel, profile: DataFrame, locations: DataFrame, benchmark: dict[str, float]) -> DataFrame:
-    """Each city's businesses with their `position` by falling `lead`, and the number `listed` there."""
-    leads = profile.withColumn("lead", greatest_lead(model, benchmark)).groupBy("business_id").agg(F.max("lead").alias("lead"))
-    located = spread_join(locations, leads, ["business_id"]).withColumn("entries", F.lit(1))
-    numbered = running_totals(located, ["city"], [F.desc("lead"), "business_id"], ["entries"])
-    return materialize(numbered.selectExpr("city", "business_id", "lead", "entries_so_far AS position", "entries_total AS listed"))
+    rows = model.predict(profile.withColumns(middling_user), "appeal")
+    favourite = rows.orderBy(F.desc("appeal"), "business_id").first()
+    benchmark = {name: favourite[name] if favourite else 0 for name in PROFILE_FEATURES}
+    rows = rows.withColumn("lead", greatest_lead(model, benchmark))
+    return rows.groupBy("business_id").agg(F.max("appeal").alias("appeal"), F.max("lead").alias("lead")), benchmark
+
+
+def _city_lists(figures: DataFrame, locations: DataFrame) -> list[DataFrame]:
+    """For each figure, every city's businesses with their `position` by it and the number `listed` there."""
+    names = ["appeal", "lead"]
+    located = spread_join(locations, figures, ["business_id"]).unpivot(locations.columns, names, "figure", "value")
+    order = [F.desc("value"), "business_id"]
+    lists = materialize(running_totals(located.withColumn("n", F.lit(1)), ["figure", "city"], order, ["n"]))
+    columns = (*locations.columns, "n_so_far AS position", "n_total AS listed")
+    return [lists.where(F.col("figure") == name).selectExpr(*columns, f"value AS {name}") for name in names]
+
+
+def _entries(spans: DataFrame, city_lists: DataFrame, first: str, last: str) -> DataFrame:
+    """Each span with the entries of its city's list from position `first` to `last`."""
+    spread = spans.repartition(task_slots(spans.sparkSession))
+    positions = spread.withColumn("position", F.expr(f"explode(sequence({first}, {last}))"))
+    return spread_join(positions, city_lists, ["city", "position"])
+
+
+def _bars(model: BoostedModel, users: DataFrame, last_picks: DataFrame, benchmark: dict[str, float]) -> DataFrame:
+    """Per user with a full list: the lead that a business needs to reach their last pick, and that pick's id."""
+    rows = spread_join(users, last_picks.selectExpr("user_id", "business_id AS last_id", "prediction"), ["user_id"])
+    rows = model.predict(rows.withColumns({name: F.lit(value) for name, value in benchmark.items()}), "benchmark")
+    return rows.groupBy("user_id", "last_id").agg(F.expr("min(prediction - benchmark) AS needed_lead"))
