@@ -6,59 +6,49 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from starcast.boosting.binning import Layout
 from starcast.boosting.settings import TreeSettings
 from starcast.boosting.tally import Request, Sapling
 from starcast.boosting.trees import SPLIT, Tree
 
-# Leaf values are multiples of this, so their sum is exact in whatever order it is taken.
-VALUE_GRID = 2.0**-36
-
-
-def on_grid(values: np.ndarray | float) -> np.ndarray:
-    return np.round(values / VALUE_GRID) * VALUE_GRID
-
 
 class Booster:
     """One model under way: its finished trees, its saplings and its error after each tree.
 
-    The last fold holds the validation rows. With `patience`, boosting stops that many trees after
-    the one with the lowest error on them.
+    Leaf values are in the layout's label units. The last fold holds the validation rows. With
+    `patience`, boosting stops that many trees after the one with the lowest error on them.
     """
 
     def __init__(
         self,
         settings: TreeSettings,
+        layout: Layout,
         features: Sequence[int],
-        widths: np.ndarray,
         fitted_folds: np.ndarray,
         patience: int | None = None,
     ) -> None:
+        self.mean_label = layout.mean_label(fitted_folds)
         self.trees: list[Tree] = []
         self.fold_mse: list[np.ndarray] = []
         self._settings = settings
+        self._layout = layout
+        self._widths = layout.widths
         self._features = features
-        self._widths = widths
         self._fitted_folds = fitted_folds
-        self._patience = patience
+        self._patience = patience or settings.trees
         self._random = np.random.default_rng(settings.seed)
         self._saplings: list[Sapling] = []
         self._absorbed = 0
-
-    @property
-    def best_round(self) -> int:
-        """The number of trees with the lowest validation error, the fewest on ties."""
-        return 1 + int(np.argmin([errors[-1] for errors in self.fold_mse]))
+        self._best_round = 1
 
     @property
     def done(self) -> bool:
-        rounds = len(self.fold_mse)
-        out_of_patience = bool(self._patience and rounds and rounds - self.best_round >= self._patience)
-        return out_of_patience or rounds == self._settings.trees
+        return len(self.fold_mse) == min(self._settings.trees, self._best_round + self._patience)
 
     def request(self) -> Request:
         """Start the trees that are due and describe the next pass."""
         settings = self._settings
-        due = settings.trees_per_pass or int(not self._saplings)
+        due = settings.starts_per_pass or int(not self._saplings)
         unstarted = settings.trees - len(self.trees) - len(self._saplings)
         self._saplings += [self._plant() for _ in range(min(due, unstarted))]
         finished = self.trees[self._absorbed :]
@@ -67,21 +57,21 @@ class Booster:
     def advance(self, tallies: Sequence[np.ndarray]) -> None:
         """Take the answer to the last request: record errors, settle full trees, deepen the rest."""
         finished = len(self.trees) - self._absorbed
-        for errors in tallies[len(self.fold_mse) - self._absorbed : finished]:
+        for squared_errors in tallies[len(self.fold_mse) - self._absorbed : finished]:
             if not self.done:
-                self.fold_mse.append(errors.real / np.maximum(errors.imag, 1))
+                self._record(squared_errors)
 
         saplings, self._saplings = self._saplings, []
-        corrections = np.empty(0)
+        corrections = np.empty(0, np.int64)
         for sapling, tally in zip(saplings, tallies[finished:]):
             if sapling.tree.depth < self._settings.max_depth:
                 self._saplings.append(sapling._replace(tree=self._deepen(sapling, tally)))
                 continue
             # The tasks subtracted provisional values for the trees settled just before this one.
             # Correcting for them fits these leaves to the exact residuals of all earlier trees.
-            sums, rows = tally[:, 0] - (tally[:, 2:] * corrections).sum(axis=1), tally[:, 1].copy()
+            sums, rows = tally[:, 0] - tally[:, 2:] @ corrections, tally[:, 1].copy()
             values = self._leaf_values(sums, rows)
-            corrections = np.append(corrections, values - sapling.tree.values)
+            corrections = np.append(corrections, (values - sapling.tree.values).astype(np.int64))
             self.trees.append(sapling.tree._replace(values=values, rows=rows))
 
     def absorb(self) -> list[Tree]:
@@ -89,39 +79,47 @@ class Booster:
         trees, self._absorbed = self.trees[self._absorbed : len(self.fold_mse)], len(self.fold_mse)
         return trees
 
+    def _record(self, squared_errors: np.ndarray) -> None:
+        self.fold_mse.append(squared_errors * self._layout.unit**2 / np.maximum(self._layout.fold_rows, 1))
+        if self.fold_mse[-1][-1] < self.fold_mse[self._best_round - 1][-1]:
+            self._best_round = len(self.fold_mse)
+
     def _plant(self) -> Sapling:
         count = max(1, int(self._settings.feature_share * len(self._features)))
-        features = np.sort(self._random.choice(self._features, count, replace=False))
-        row_draw = self._random.integers(2**32, dtype=np.uint32) | np.uint32(1)
-        return Sapling(Tree(np.empty(0, SPLIT), (), np.zeros(1), np.zeros(1)), features, row_draw)
+        features = tuple(sorted(self._random.choice(self._features, count, replace=False).tolist()))
+        stump = Tree(np.empty(0, SPLIT), (), np.zeros(1), np.zeros(1, np.int64))
+        return Sapling(stump, features, row_draw=int(self._random.integers(2**32)) | 1)
 
     def _deepen(self, sapling: Sapling, histogram: np.ndarray) -> Tree:
         """Give every leaf its best split, if one gains enough."""
-        settings, widths = self._settings, self._widths[sapling.features]
-        starts = widths.cumsum() - widths
-        left = np.hstack([part.cumsum(axis=1) for part in np.split(histogram, starts[1:], axis=1)])
-        whole = left[:, -1:]
+        features = np.array(sapling.features)
+        widths = self._widths[features]
+        owner = np.repeat(np.arange(len(features)), widths)
+        running = histogram.cumsum(axis=2)
+        whole = running[:, :, widths[0] - 1, None]
+        # The bins of every earlier feature add up to the whole leaf once more.
+        left = running - owner * whole
         right = whole - left
-        gains = self._fit_quality(left) + self._fit_quality(right) - self._fit_quality(whole)
-        gains[np.minimum(left.imag, right.imag) < settings.min_leaf_rows] = 0
-
-        (leaf,) = np.nonzero(gains.max(axis=1) > settings.min_gain)
-        best = gains[leaf].argmax(axis=1)
-        drawn = np.searchsorted(starts, best, side="right") - 1
-        level = np.rec.fromarrays([leaf, sapling.features[drawn], best - starts[drawn], gains[leaf, best]], SPLIT)
+        gains = self._error_removed(*left) + self._error_removed(*right) - self._error_removed(*whole)
+        gains[np.minimum(left[1], right[1]) < self._settings.min_leaf_rows] = 0
+
+        best, gain = gains.argmax(axis=1), gains.max(axis=1) * self._layout.unit**2
+        (leaf,) = np.nonzero(gain > self._settings.min_gain)
+        best, level = best[leaf], np.empty(len(leaf), SPLIT)
+        level["leaf"], level["feature"], level["gain"] = leaf, features[owner[best]], gain[leaf]
+        level["cut"] = best - (widths.cumsum() - widths)[owner[best]]
         splits = np.concatenate([sapling.tree.splits, level], dtype=SPLIT)
-        tallies = np.concatenate([whole[:, 0], right[leaf, best]])
-        tallies[leaf] = left[leaf, best]
-        values = self._leaf_values(tallies.real, tallies.imag)
-        return Tree(splits, (*sapling.tree.level_ends, len(splits)), values, tallies.imag)
+        totals = np.hstack([whole[:, :, 0], right[:, leaf, best]])
+        totals[:, leaf] = left[:, leaf, best]
+        return Tree(splits, (*sapling.tree.level_ends, len(splits)), self._leaf_values(*totals), totals[1])
 
     def _shrunk_size(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(sums) - self._settings.l1, 0)
+        return np.maximum(np.abs(sums) - self._settings.l1 / self._layout.unit, 0)
 
-    def _fit_quality(self, tally: np.ndarray) -> np.ndarray:
-        """The penalised squared error that one leaf over these rows removes."""
-        return self._shrunk_size(tally.real) ** 2 / (np.maximum(tally.imag, 1) + self._settings.l2)
+    def _error_removed(self, sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """By how much one leaf over these rows lowers the penalised squared error."""
+        return self._shrunk_size(sums) ** 2 / (np.maximum(rows, 1) + self._settings.l2)
 
     def _leaf_values(self, sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
         means = np.sign(sums) * self._shrunk_size(sums) / (np.maximum(rows, 1) + self._settings.l2)
-        return on_grid(self._settings.learning_rate * means)
+        return np.rint(self._settings.learning_rate * means)

@@ -9,20 +9,20 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.boosting.tally import Block, Request, tally_block
+from starcast.boosting.binning import Layout
+from starcast.boosting.tally import Block, BlockTallier, Request
 from starcast.boosting.trees import RowSets, Tree, to_bins
 from starcast.session import cut_lineage
 
-BLOCK_ROWS = 30_000
-MIN_TASK_ROWS = 5_000
-# A task counts in single precision, which is exact up to 2**24.
+# Few enough for a block's sums, counting markers included, to be exact in a double.
+BLOCK_ROWS = 28_000
+MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 8_000_000
 # No task, and no final merge, receives the tallies of more than this many sources.
 FAN_IN = 16
@@ -39,31 +39,34 @@ def task_count(rows: int, models: int, cores: int) -> int:
 class BinnedRows:
     """Training rows as blocks of one byte per feature, with their residuals under each model."""
 
-    def __init__(self, rows: DataFrame, tasks: int, edges: Sequence[np.ndarray], bases: np.ndarray, folds: int) -> None:
+    def __init__(self, rows: DataFrame, tasks: int, layout: Layout, bases: Sequence[float]) -> None:
         """`rows` has the columns fold, row_hash and label, and then the features."""
-        self.widths = np.array([len(cuts) + 1 for cuts in edges])
-        self._tasks = tasks
+        self._tasks, self._widths = tasks, layout.widths
+        edges, unit, folds = layout.edges, layout.unit, np.count_nonzero(layout.fold_rows)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _gather(batches, BLOCK_ROWS * folds):
+            for table in _gather(batches, 2 * folds * BLOCK_ROWS):
                 fold, row_hash, label, *columns = (column.to_numpy() for column in table.columns)
+                bins = to_bins(columns, edges)
+                residuals = np.rint((label - np.array(bases)[:, None]) / unit).astype(np.float32)
                 for number in np.unique(fold):
-                    own = fold == number
-                    bins = to_bins([column[own] for column in columns], edges)
-                    yield _to_batch(Block(number, bins, row_hash[own].astype(np.uint32), label[own] - bases[:, None]))
+                    (members,) = np.nonzero(fold == number)
+                    for own in np.array_split(members, math.ceil(len(members) / BLOCK_ROWS)):
+                        hashes = row_hash[own].astype(np.uint32)
+                        yield _to_batch(Block(number, bins.take(own, axis=1), hashes, residuals.take(own, axis=1)))
 
-        self._blocks = cut_lineage(rows.repartition(self._tasks).mapInArrow(pack, _BLOCK_SCHEMA))
+        self._blocks = cut_lineage(rows.repartition(tasks).mapInArrow(pack, _BLOCK_SCHEMA))
 
     def tally(self, requests: Mapping[int, Request]) -> dict[int, list[np.ndarray]]:
         """Answer the requests of several models, summed over all rows, in one pass."""
-        widths = self.widths
+        widths = self._widths
 
         def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals: dict[int, list[np.ndarray]] = {model: [] for model in requests}
             for block in _to_blocks(batches):
-                rows = RowSets(block.bins, widths)
+                tallier = BlockTallier(block, widths)
                 for model, request in requests.items():
-                    totals[model] = _add(totals[model], tally_block(block, rows, model, request, widths))
+                    _add_to(totals[model], tallier.tally(model, request))
             for model, tallies in totals.items():
                 yield pa.record_batch({"model": [model], "tallies": [_encode(tallies)]})
 
@@ -82,14 +85,13 @@ class BinnedRows:
 
     def subtract(self, trees: Mapping[int, Sequence[Tree]]) -> None:
         """Take finished trees out of the stored residuals, so that later passes need not evaluate them."""
-        widths = self.widths
+        widths = self._widths
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _to_blocks(batches):
                 rows = RowSets(block.bins, widths)
                 for model, finished in trees.items():
-                    for tree in finished:
-                        block.residuals[model] -= tree.predict(rows)
+                    block.residuals[model] -= sum(tree.predict(rows) for tree in finished)
                 yield _to_batch(block)
 
         self._blocks = cut_lineage(self._blocks.mapInArrow(update, _BLOCK_SCHEMA))
@@ -115,22 +117,31 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (Block(*pickle.loads(cell.as_py())) for batch in batches for cell in batch["block"])
 
 
-def _add(totals: Iterable[np.ndarray], tallies: Iterable[np.ndarray]) -> list[np.ndarray]:
-    return [total + tally for total, tally in zip_longest(totals, tallies, fillvalue=0)]
+def _add_to(totals: list[np.ndarray], tallies: Iterable[np.ndarray]) -> None:
+    for index, tally in enumerate(tallies):
+        if index < len(totals):
+            totals[index] += tally
+        else:
+            totals.append(tally)
 
 
 def _encode(tallies: list[np.ndarray]) -> bytes:
     """Most cells of a deep tree are empty, so only the filled ones travel, with a bit mask of where they go."""
-    filled = [tally != 0 for tally in tallies]
-    return pickle.dumps([(tally.shape, np.packbits(mask), tally[mask]) for tally, mask in zip(tallies, filled)])
+    parts = []
+    for tally in tallies:
+        filled = tally.ravel() != 0
+        cells = tally.ravel()[filled.nonzero()]
+        fits_half = cells.dtype == np.int64 and np.abs(cells).max(initial=0) < 2**31
+        parts.append((tally.shape, np.packbits(filled), cells.astype(np.int32) if fits_half else cells))
+    return pickle.dumps(parts)
 
 
 def _merge(sources: Iterable[bytes]) -> list[np.ndarray]:
-    """Add up the encoded tallies of several tasks in double precision."""
+    """Add up the encoded tallies of several tasks."""
     totals: list[np.ndarray] = []
     for source in sources:
-        for index, (shape, mask, cells) in enumerate(pickle.loads(source)):
+        for index, (shape, filled, cells) in enumerate(pickle.loads(source)):
             if index == len(totals):
-                totals.append(np.zeros(shape, np.result_type(cells, np.float64)))
-            totals[index].ravel()[np.unpackbits(mask).view(bool).nonzero()] += cells
+                totals.append(np.zeros(shape, np.result_type(cells, np.int64)))
+            totals[index].ravel()[np.unpackbits(filled).view(bool).nonzero()] += cells
     return totals

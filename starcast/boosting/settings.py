@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# Trees that start together cannot see each other's splits, so their learning rates may not add up to more.
+MAX_STEP_PER_PASS = 0.8
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Squared-error boosting.
 
     Each tree draws `row_share` of the rows and `feature_share` of the features. `l1` and `l2`
-    penalise leaf values. `trees_per_pass` trees are started with every pass over the rows, while
-    earlier ones are still growing; 0 finishes each tree before starting the next.
+    penalise leaf values. Up to `trees_per_pass` trees are started with every pass over the rows,
+    while earlier ones are still growing; 0 finishes each tree before starting the next.
     """
 
     trees: int = 100
@@ -36,6 +39,10 @@ class TreeSettings:
         if min(self.l1, self.l2, self.min_gain, self.trees_per_pass) < 0:
             raise ValueError("l1, l2, min_gain and trees_per_pass must not be negative")
 
+    @property
+    def starts_per_pass(self) -> int:
+        return min(self.trees_per_pass, max(1, int(MAX_STEP_PER_PASS / self.learning_rate)))
+
 
 # The model behind delivered predictions.
 PRODUCTION = TreeSettings(

@@ -1,11 +1,12 @@
 """What a task adds up over its rows in one training pass.
 
-A tally is a complex number whose real part is a sum over rows and whose imaginary part counts
-them, so that the two are added, subtracted and shipped together.
+Labels and leaf values are whole numbers of a small unit, so every sum is exact. The model is then
+the same to the last bit however the rows are partitioned and in whatever order tasks finish.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,8 +28,8 @@ class Sapling(NamedTuple):
     """An unfinished tree, with provisional leaf values and its draw of features and rows."""
 
     tree: Tree
-    features: np.ndarray
-    row_draw: np.uint32
+    features: tuple[int, ...]
+    row_draw: int
 
 
 class Request(NamedTuple):
@@ -41,56 +42,74 @@ class Request(NamedTuple):
     max_depth: int
 
 
-def tally_block(block: Block, rows: RowSets, model: int, request: Request, widths: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield one array per tree of the request. Arrays of different blocks add up.
-
-    A finished tree gives the squared error per fold, a sapling its split histogram, and a sapling
-    of full depth the totals that settle its leaf values. A held-out block skips the saplings.
-    """
-    residual = block.residuals[model].copy()
-    this_fold = np.arange(len(request.fitted_folds)) == block.fold
-    for tree in request.finished:
-        residual -= tree.predict(rows)
-        yield this_fold * complex(np.square(residual).sum(), len(residual))
-    if not request.fitted_folds[block.fold]:
-        return
-
-    full_grown: list[tuple[np.ndarray, int]] = []
-    for tree, features, row_draw in request.saplings:
-        node, nodes = tree.leaves(rows), len(tree.values)
-        drawn = (block.row_hash * row_draw <= int(request.row_share * (2**32 - 1))).astype(float)
-        if tree.depth < request.max_depth:
-            yield _histogram(block.bins, features, widths, node, nodes, residual, drawn)
-        else:
-            yield _leaf_totals(node, nodes, residual, drawn, full_grown)
-            full_grown.append((node, nodes))
-        residual -= tree.values[node]
-
-
-def _histogram(
-    bins: np.ndarray,
-    features: np.ndarray,
-    widths: np.ndarray,
-    node: np.ndarray,
-    nodes: int,
-    residual: np.ndarray,
-    drawn: np.ndarray,
-) -> np.ndarray:
-    """Residual tallies as nodes x bins, with the bins of the drawn features side by side."""
-    # Each row also adds a unit that dwarfs any sum of residuals, so one sweep gives sums and counts.
-    unit = 4 * np.abs(residual).sum() or 1.0
-    weights, stride = (residual + unit) * drawn, widths.max()
-    first_cell = node * stride
-    cells = np.hstack(
-        [
-            np.bincount(first_cell + bins[feature], weights, nodes * stride).reshape(nodes, stride)[:, :width]
-            for feature, width in zip(features, widths[features])
-        ]
-    )
-    rows = np.rint(cells / unit)
-    tallies = (cells - rows * unit).astype(np.complex64)
-    tallies.imag = rows
-    return tallies
+class BlockTallier:
+    """Answers requests for one block."""
+
+    def __init__(self, block: Block, widths: np.ndarray) -> None:
+        self._block = block
+        self._rows = RowSets(block.bins, widths)
+        self._stride = widths.max()
+        self._sweeps = [_sweep(block.bins, widths, bundle) for bundle in _bundles(widths)]
+
+    def tally(self, model: int, request: Request) -> Iterator[np.ndarray]:
+        """Yield one array per tree of the request. Arrays of different blocks add up.
+
+        A finished tree gives the squared error per fold, a sapling its split histogram, and a sapling
+        of full depth the totals that settle its leaf values. A held-out block skips the saplings.
+        """
+        block = self._block
+        residual = block.residuals[model].astype(float)
+        this_fold = np.arange(len(request.fitted_folds)) == block.fold
+        for tree in request.finished:
+            residual -= tree.predict(self._rows)
+            yield this_fold * np.square(residual).sum()
+        if not request.fitted_folds[block.fold]:
+            return
+
+        full_grown: list[tuple[np.ndarray, int]] = []
+        for tree, features, row_draw in request.saplings:
+            leaf, leaves = tree.leaves(self._rows), len(tree.values)
+            drawn = (block.row_hash * row_draw <= int(request.row_share * (2**32 - 1))).astype(float)
+            if tree.depth < request.max_depth:
+                yield self._histogram(features, leaf, leaves, residual, drawn)
+            else:
+                yield _leaf_totals(leaf, leaves, residual, drawn, full_grown)
+                full_grown.append((leaf, leaves))
+            residual -= tree.values[leaf]
+
+    def _histogram(
+        self, features: tuple[int, ...], leaf: np.ndarray, leaves: int, residual: np.ndarray, drawn: np.ndarray
+    ) -> np.ndarray:
+        """Residual sums and row counts, each as leaves x bins with the features' bins side by side."""
+        # Each row also adds a marker that dwarfs any sum of residuals, so one sweep gives sums and counts.
+        marker = 2.0 ** (int(np.abs(residual).sum()).bit_length() + 1)
+        weights, first_cell = (residual + marker) * drawn, leaf * self._stride
+        by_feature = {}
+        for code, decoders in self._sweeps:
+            if wanted := decoders.keys() & features:
+                joint = np.bincount(first_cell + code, weights, leaves * self._stride).reshape(leaves, -1)
+                by_feature |= {feature: joint @ decoders[feature] for feature in wanted}
+        cells = np.hstack([by_feature[feature] for feature in features])
+        rows = np.rint(cells / marker)
+        return np.array([cells - rows * marker, rows], np.int64)
+
+
+def _bundles(widths: np.ndarray) -> list[list[int]]:
+    """Groups of features with no more combinations of bins than the widest feature has bins."""
+    bundles: list[list[int]] = [[]]
+    for feature in np.argsort(widths).tolist():
+        if math.prod(widths[[*bundles[-1], feature]]) > widths.max():
+            bundles.append([])
+        bundles[-1].append(feature)
+    return bundles
+
+
+def _sweep(bins: np.ndarray, widths: np.ndarray, bundle: list[int]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """One code per row for a bundle, and per feature the 0/1 matrix that turns codes into its bins."""
+    shape = widths[bundle]
+    code = np.ravel_multi_index(bins[bundle], shape).astype(np.uint8) if len(bundle) > 1 else bins[bundle[0]]
+    bins_by_code = np.unravel_index(np.arange(widths.max()) % math.prod(shape), shape)
+    return code, {feature: np.eye(widths[feature])[own] for feature, own in zip(bundle, bins_by_code)}
 
 
 def _leaf_totals(
@@ -99,4 +118,4 @@ def _leaf_totals(
     """Per leaf: residual sum, rows, then the rows shared with each leaf of the earlier trees."""
     shared = [np.bincount(leaf * size + other, drawn, leaves * size).reshape(leaves, size) for other, size in earlier]
     totals = [np.bincount(leaf, weights, leaves)[:, None] for weights in (residual * drawn, drawn)]
-    return np.hstack(totals + shared, dtype=np.float32)
+    return np.hstack(totals + shared, dtype=np.int64, casting="unsafe")

@@ -16,13 +16,13 @@ from itertools import count
 import numpy as np
 from pyspark.sql import DataFrame
 
-from starcast.boosting.growth import Booster, on_grid
+from starcast.boosting.binning import Layout, describe
+from starcast.boosting.growth import Booster
 from starcast.boosting.model import BoostedModel
 from starcast.boosting.passes import BinnedRows, task_count
 from starcast.boosting.settings import TreeSettings
 from starcast.boosting.trees import LAST_BIN
 from starcast.errors import NotEnoughData
-from starcast.operators.sketches import quantile_cuts
 from starcast.schema import FEATURES, LABEL
 from starcast.session import materialize, side_by_side
 
@@ -30,7 +30,6 @@ DEFAULT_BINS = 32
 PASSES_PER_CHECKPOINT = 13
 MODELS_PER_TEAM = 6
 MAX_TEAMS = 4
-_EDGE_ACCURACY = 1000
 
 
 @dataclass(frozen=True)
@@ -87,36 +86,26 @@ def fit_trials(
     if validation is not None:
         table = table.union(_in_fold(validation, features, str(folds)))
     table = materialize(table)
-    sizes, label_sums, edges = _describe(table, features, folds, bins)
-    if not sizes[:folds].all():
-        raise NotEnoughData("there are too few training rows" if sizes[:folds].any() else "there are no training rows")
-    if patience and not sizes[folds]:
+    layout = describe(table, features, folds, bins)
+    if patience and not layout.fold_rows[folds]:
         raise NotEnoughData("early stopping needs labelled validation rows")
 
-    fitted = np.array([[fold not in (trial.held_out, folds) for fold in range(folds + 1)] for trial in trials])
-    bases = on_grid((fitted * label_sums).sum(axis=1) / (fitted * sizes).sum(axis=1))
-    widths = np.array([len(cuts) + 1 for cuts in edges])
     boosters = []
-    for trial, own_folds in zip(trials, fitted):
+    for trial in trials:
         usable = [index for index, name in enumerate(features) if name not in trial.without]
-        boosters.append(Booster(trial.settings, usable, widths, own_folds, patience))
+        fitted_folds = np.array([fold not in (trial.held_out, folds) for fold in range(folds + 1)])
+        boosters.append(Booster(trial.settings, layout, usable, fitted_folds, patience))
 
     # Many models are fitted in a few teams, so that one team's tasks run while another's splits are chosen.
     teams = min(MAX_TEAMS, math.ceil(len(trials) / MODELS_PER_TEAM))
-    cores = rows.sparkSession.sparkContext.defaultParallelism // teams
+    cores = rows.sparkSession.sparkContext.defaultParallelism
 
-    def boost_team(team: slice) -> None:
-        tasks = task_count(int(sizes.sum()), len(boosters[team]), cores)
-        _boost(BinnedRows(table, tasks, edges, bases[team], folds), boosters[team])
+    def boost_team(team: list[Booster]) -> None:
+        tasks = task_count(int(layout.fold_rows.sum()) // folds, len(team), math.ceil(cores / teams**0.5))
+        _boost(BinnedRows(table, tasks, layout, [booster.mean_label for booster in team]), team)
 
-    side_by_side(boost_team, [slice(first, None, teams) for first in range(teams)])
-
-    fits = []
-    for trial, base, booster in zip(trials, bases, boosters):
-        errors = np.array(booster.fold_mse)
-        model = BoostedModel(tuple(features), edges, float(base), tuple(booster.trees[: len(errors)]), trial.settings)
-        fits.append(Fit(model, errors[:, :folds], errors[:, folds], int(sizes[folds])))
-    return fits
+    side_by_side(boost_team, [boosters[first::teams] for first in range(teams)])
+    return [_finish(booster, trial.settings, layout, features) for booster, trial in zip(boosters, trials)]
 
 
 def _boost(binned: BinnedRows, boosters: Sequence[Booster]) -> None:
@@ -141,19 +130,10 @@ def _in_fold(rows: DataFrame, features: Sequence[str], fold: str) -> DataFrame:
     )
 
 
-def _describe(
-    table: DataFrame, features: Sequence[str], folds: int, bins: int
-) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
-    """Rows and label sum of every fold, and each feature's bin edges over the training rows."""
-    numbers = range(folds + 1)
-    in_training = f"FILTER (WHERE fold < {folds})"
-    sizes, label_sums, *cuts = table.selectExpr(
-        f"array({', '.join(f'count_if(fold = {fold})' for fold in numbers)})",
-        f"array({', '.join(f'sum(if(fold = {fold}, label, 0))' for fold in numbers)})",
-        # The least value is an edge too, or a flag that is rarely 0 could never be split on.
-        *(
-            f"array_prepend({quantile_cuts(name, bins, _EDGE_ACCURACY)} {in_training}, min({name}) {in_training})"
-            for name in features
-        ),
-    ).first()
-    return np.array(sizes), np.array(label_sums), tuple(np.unique(values or []) for values in cuts)
+def _finish(booster: Booster, settings: TreeSettings, layout: Layout, features: Sequence[str]) -> Fit:
+    errors = np.array(booster.fold_mse)
+    trees = tuple(tree._replace(values=tree.values * layout.unit) for tree in booster.trees[: len(errors)])
+    # With the base on a grid too, predictions and their differences are free of rounding.
+    grid = layout.unit / 2**20
+    model = BoostedModel(tuple(features), layout.edges, round(booster.mean_label / grid) * grid, trees, settings)
+    return Fit(model, errors[:, :-1], errors[:, -1], int(layout.fold_rows[-1]))

@@ -9,6 +9,8 @@ threshold algorithm of Fagin et al., 2003). The picks are the same as if all had
 
 from __future__ import annotations
 
+from statistics import median
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def top_recommendations(
 def _appeal_and_lead(model: BoostedModel, profile: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Both figures per business, and the benchmark's features. The most appealing business bounds most tightly."""
     edges = dict(zip(model.features, model.edges))
-    middling_user = {name: F.lit(float(edges[name][len(edges[name]) // 2])) for name in USER_FEATURES}
+    middling_user = {name: F.lit(median(edges[name].tolist() or [0.0])) for name in USER_FEATURES}
     rows = model.predict(profile.withColumns(middling_user), "appeal")
     favourite = rows.orderBy(F.desc("appeal"), "business_id").first()
     benchmark = {name: favourite[name] if favourite else 0 for name in PROFILE_FEATURES}

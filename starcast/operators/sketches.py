@@ -14,15 +14,11 @@ QUANTILE_ACCURACY = 4000
 DISTINCT_REGISTER_BITS = 13
 
 
-def quantile_cuts(column: str, bins: int, accuracy: int = QUANTILE_ACCURACY) -> str:
-    """SQL aggregate for the `bins - 1` values that divide a column into bins of near-equal frequency."""
-    shares = ", ".join(f"{cut / bins}D" for cut in range(1, bins))
-    return f"percentile_approx(double({column}), array({shares}), {accuracy})"
-
-
 def feature_split_points(training: DataFrame, bins: int = 32) -> DataFrame:
     """Near-equal-frequency cut points of every feature, from one pass. Equal cuts are repeated."""
-    cuts = training.selectExpr(*(f"{quantile_cuts(name, bins)} AS {name}" for name in FEATURES))
+    shares = F.lit([cut / bins for cut in range(1, bins)])
+    sketches = (F.percentile_approx(name, shares, QUANTILE_ACCURACY).cast("array<double>") for name in FEATURES)
+    cuts = training.agg(*sketches).toDF(*FEATURES)
     numbered = cuts.unpivot([], list(FEATURES), "feature", "cuts").select("feature", F.posexplode("cuts"))
     return numbered.selectExpr("feature", "pos + 1 AS cut", "col AS cut_value")
 

@@ -87,14 +87,16 @@ def test_overlapping_trees_still_fit_their_leaves_to_the_exact_residuals(spark,
         residuals -= tree.values[leaf]
 
 
-def test_many_tasks_merged_through_shuffles_give_the_same_model(spark, monkeypatch):
+def test_many_tasks_merged_through_shuffles_give_exactly_the_same_model(spark, monkeypatch):
     x, y = sample(600)
+    x[:, 1] += np.random.default_rng(1).normal(size=600)
     settings = replace(SMALL, trees=3, max_depth=2, row_share=0.5, feature_share=0.75)
     few_tasks = fit_model(frame(spark, x, y), settings, NAMES)
     monkeypatch.setattr(passes, "MAX_TASK_ROWS", 100)
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 40)
     monkeypatch.setattr(passes, "FAN_IN", 2)
     many_tasks = fit_model(frame(spark, x[::-1], y[::-1]).repartition(5), settings, NAMES)
-    assert predict(spark, many_tasks, x) == pytest.approx(predict(spark, few_tasks, x), abs=1e-5)
+    assert predict(spark, many_tasks, x).tolist() == predict(spark, few_tasks, x).tolist()
 
 
 def test_each_tree_draws_its_share_of_rows_and_features(spark):
