@@ -51,16 +51,18 @@ class Tree(NamedTuple):
 
     def leaves(self, rows: RowSets) -> np.ndarray:
         """The leaf that each row falls into."""
-        members = np.zeros((1 << len(self.splits).bit_length(), rows.above.shape[2]), np.uint8)
+        members = np.empty((len(self.values), rows.above.shape[2]), np.uint8)
         members[0] = 0xFF
         for splits, opened in self.levels():
-            members[opened] = members[splits["leaf"]] & rows.above[splits["feature"], splits["cut"]]
-            members[splits["leaf"]] ^= members[opened]
+            parents = members[splits["leaf"]]
+            parents ^= np.bitwise_and(parents, rows.above[splits["feature"], splits["cut"]], out=members[opened])
+            members[splits["leaf"]] = parents
         # Being in the upper half of the leaves is the top bit of a row's leaf number, and so on down.
         leaf = np.zeros(rows.count, np.uint16)
-        while half := len(members) // 2:
-            leaf += leaf + np.unpackbits(np.bitwise_or.reduce(members[half:]), count=rows.count)
-            members = members[:half] | members[half:]
+        for bit in reversed(range(len(self.splits).bit_length())):
+            members, upper = members[: 1 << bit], members[1 << bit :]
+            members[: len(upper)] |= upper
+            leaf += leaf + np.unpackbits(np.bitwise_or.reduce(upper), count=rows.count)
         return leaf.astype(np.intp)
 
     def predict(self, rows: RowSets) -> np.ndarray:

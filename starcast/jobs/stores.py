@@ -1,4 +1,4 @@
-"""Stored feature tables that later deliveries are merged into.
+"""Stored features and predictions that later deliveries are merged into.
 
 Every delivery has an id. Merging it again, whether after a stop or by mistake, changes nothing
 more, and a merge writes only the rows of the users and businesses that the delivery touches.
@@ -11,9 +11,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators.deliveries import ProfileParts, add_photo_counts, delivered_users
+from starcast.boosting.model import BoostedModel
+from starcast.operators.datasets import FeatureTables
+from starcast.operators.deliveries import ProfileParts, add_photo_counts, delivered_users, stale_pairs
 from starcast.operators.features import user_features
 from starcast.operators.skew import spread_join
+from starcast.schema import PAIR
 from starcast.session import materialize, side_by_side
 from starcast.sources.keyed_table import KeyedTable
 
@@ -79,3 +82,25 @@ class BusinessStore:
 
     def _read_parts(self, before: str | None = None, matching: DataFrame | None = None) -> ProfileParts:
         return ProfileParts(*(table.read(before, matching) for table in self._parts))
+
+
+class PredictionStore:
+    """One model's predictions, each with the `reason` for which it was last scored."""
+
+    def __init__(self, spark: SparkSession, path: str, model: BoostedModel) -> None:
+        self._table = KeyedTable(spark, path, PAIR)
+        self._model = model
+
+    def load(self, pairs: DataFrame, tables: FeatureTables) -> None:
+        """Score all pairs, with the reason "initial", unless that has been done."""
+        self._score(pairs.selectExpr(*PAIR, "'initial' AS reason"), tables, INITIAL_LOAD)
+
+    def refresh(self, pairs: DataFrame, old: FeatureTables, new: FeatureTables, delivery_id: str) -> None:
+        """Score the pairs that a delivery made stale. The table then equals scoring all pairs anew."""
+        self._score(spread_join(pairs.select(*PAIR), materialize(stale_pairs(pairs, old, new)), PAIR), new, delivery_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _score(self, pairs: DataFrame, tables: FeatureTables, change_id: str) -> None:
+        self._table.upsert(self._model.predict(tables.attach(pairs)).select(*PAIR, "prediction", "reason"), change_id)

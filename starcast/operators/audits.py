@@ -8,21 +8,13 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.datasets import FeatureTables, look_up
+from starcast.operators.datasets import FeatureTables, by_entity, look_up
 from starcast.operators.features import labelled
 from starcast.operators.skew import spread_join
-from starcast.schema import LABEL, PAIR
+from starcast.schema import ENTITY, LABEL, PAIR
 from starcast.session import small_frame
 from starcast.sources.tables import Inputs
 
-ENTITY = ("kind", "entity_id")
-
-
-def by_entity(rows: DataFrame, *kept: str) -> DataFrame:
-    """Every row twice: as `kind` "user" with its user as `entity_id`, and likewise as "business"."""
-    ids = rows.withColumnsRenamed({"user_id": "user", "business_id": "business"})
-    return ids.unpivot(list(kept), ["user", "business"], *ENTITY)
-
 
 def with_match_counts(rows: DataFrame, tables: FeatureTables) -> DataFrame:
     """Add `user_rows` and `business_rows`: how many feature rows each id matches, null for none."""

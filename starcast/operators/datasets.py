@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.attributes import DEFAULT_PRICE
 from starcast.operators import features
 from starcast.operators.skew import hot_keys, spread_join
-from starcast.schema import FEATURES, LABEL, PAIR, FeatureOptions
+from starcast.schema import ENTITY, FEATURES, LABEL, PAIR, FeatureOptions
 from starcast.session import materialize, side_by_side
 from starcast.sources.tables import Inputs
 
@@ -80,3 +80,9 @@ def look_up(
     for key, lookup in zip(PAIR, (users, businesses)):
         rows = spread_join(rows, lookup, [key], how, hot_keys(sample, [key]))
     return rows
+
+
+def by_entity(rows: DataFrame, *kept: str) -> DataFrame:
+    """Every row twice: as `kind` "user" with its user as `entity_id`, and likewise as "business"."""
+    ids = rows.withColumnsRenamed({"user_id": "user", "business_id": "business"})
+    return ids.unpivot(list(kept), ["user", "business"], *ENTITY)

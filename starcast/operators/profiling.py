@@ -25,8 +25,7 @@ def feature_summary(rows: DataFrame, columns: Sequence[str] = PROFILED) -> DataF
     The median is exact. It comes from running totals over value counts, because Spark's own
     `median` gathers every distinct value of a column in one task.
     """
-    counts = _cells(rows, columns).groupBy("position", "value").agg(F.count("*").alias("n"))
-    counts = counts.withColumn("mass", F.expr("n * value"))
+    counts = _value_counts(rows, columns).withColumn("mass", F.expr("n * value"))
     figures = (
         "sum(n) AS n",
         "sum(if(value = 0, n, 0)) AS zeros",
@@ -37,10 +36,21 @@ def feature_summary(rows: DataFrame, columns: Sequence[str] = PROFILED) -> DataF
         " + min(value) FILTER (WHERE 2 * n_so_far > n_total) / 2 AS median_value",
         "if(count(*) = 1, 0, sqrt(sum(n * pow(value - mass_total / n_total, 2)) / sum(n))) AS std_value",
     )
-    summary = running_totals(counts, ["position"], ["value"], ["n", "mass"]).groupBy("position").agg(*map(F.expr, figures))
+    summary = _accumulated(counts, "n", "mass").groupBy("position").agg(*map(F.expr, figures))
     return _by_name(summary, columns).fillna(0, ["n", "zeros"])
 
 
+def split_points(rows: DataFrame, columns: Sequence[str] = FEATURES, bins: int = 32) -> DataFrame:
+    """The `bins - 1` values that cut each column into bins of near-equal frequency. Equal cuts are repeated."""
+    values = _accumulated(_value_counts(rows, columns), "n")
+    crossing = values.selectExpr(
+        "*", f"(n_so_far - n) * {bins} div n_total + 1 AS first_cut", f"n_so_far * {bins} div n_total AS last_cut"
+    ).where("first_cut <= last_cut")
+    cuts = F.explode(F.sequence("first_cut", "last_cut").cast("array<int>")).alias("cut")
+    feature = F.get(F.lit(list(columns)), "position").alias("feature")
+    return crossing.select(feature, cuts, F.col("value").alias("cut_value")).where(F.col("cut") < bins)
+
+
 def feature_drift(training: DataFrame, scoring: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Each column's mean in both tables, and the largest gap between its two cumulative distributions."""
     sides = ("training", "scoring")
@@ -51,7 +61,7 @@ def feature_drift(training: DataFrame, scoring: DataFrame, columns: Sequence[str
         *(f"try_divide(sum({side} * value), sum({side})) AS {side}_mean" for side in sides),
         "max(abs(try_divide(training_so_far, training_total) - try_divide(scoring_so_far, scoring_total))) AS max_gap",
     )
-    drift = running_totals(counts, ["position"], ["value"], sides).groupBy("position").agg(*map(F.expr, figures))
+    drift = _accumulated(counts, *sides).groupBy("position").agg(*map(F.expr, figures))
     return _by_name(drift, columns)
 
 
@@ -111,6 +121,14 @@ def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(F.posexplode(_as_doubles(columns)).alias("position", "value"))
 
 
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _cells(rows, columns).groupBy("position", "value").agg(F.count("*").alias("n"))
+
+
+def _accumulated(counts: DataFrame, *amounts: str) -> DataFrame:
+    return running_totals(counts, ["position"], ["value"], amounts)
+
+
 def _by_name(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace positions by names, with a row for every column even if the table was empty."""
     names = small_frame(figures.sparkSession, enumerate(columns), "position int, feature string")

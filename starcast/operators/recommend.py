@@ -25,6 +25,9 @@ from starcast.session import fan_out, materialize, side_by_side, task_slots
 # Whether a business with this lead and id could come before the user's last pick.
 _COULD_DISPLACE = "lead > needed_lead OR (lead = needed_lead AND business_id < last_id)"
 
+# A long span of a city's list is shared out among tasks in pieces of this many entries.
+_PIECE = 1000
+
 
 def top_recommendations(
     model: BoostedModel, tables: FeatureTables, ratings: DataFrame, businesses: DataFrame, k: int = 10
@@ -83,8 +86,9 @@ def _city_lists(figures: DataFrame, locations: DataFrame) -> list[DataFrame]:
 
 def _entries(spans: DataFrame, city_lists: DataFrame, first: str, last: str) -> DataFrame:
     """Each span with the entries of its city's list from position `first` to `last`."""
-    spread = spans.repartition(task_slots(spans.sparkSession))
-    positions = spread.withColumn("position", F.expr(f"explode(sequence({first}, {last}))"))
+    pieces = spans.withColumn("start", F.expr(f"explode(sequence({first}, {last}, {_PIECE}))"))
+    position = F.expr(f"explode(sequence(start, least(start + {_PIECE} - 1, {last})))")
+    positions = pieces.repartition(task_slots(spans.sparkSession)).withColumn("position", position)
     return spread_join(positions, city_lists, ["city", "position"])
 
 

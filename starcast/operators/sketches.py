@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.datasets import by_entity
 from starcast.operators.features import labelled
-from starcast.schema import FEATURES, PAIR
+from starcast.schema import ENTITY, PAIR
+from starcast.session import task_slots
 
-# Ranks are off by at most rows / accuracy.
-QUANTILE_ACCURACY = 4000
 # 2**13 registers give a standard error of about 1.1%.
 DISTINCT_REGISTER_BITS = 13
 
 
-def feature_split_points(training: DataFrame, bins: int = 32) -> DataFrame:
-    """Near-equal-frequency cut points of every feature, from one pass. Equal cuts are repeated."""
-    shares = F.lit([cut / bins for cut in range(1, bins)])
-    sketches = (F.percentile_approx(name, shares, QUANTILE_ACCURACY).cast("array<double>") for name in FEATURES)
-    cuts = training.agg(*sketches).toDF(*FEATURES)
-    numbered = cuts.unpivot([], list(FEATURES), "feature", "cuts").select("feature", F.posexplode("cuts"))
-    return numbered.selectExpr("feature", "pos + 1 AS cut", "col AS cut_value")
-
-
 def distinct_raters(ratings: DataFrame) -> DataFrame:
     """Per business, the exact number of ratings and an estimate of the different users behind them."""
     # The sketch would skip an empty id, so it is fed hashes.
@@ -37,12 +28,10 @@ def dominant_ids(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch names at most 2 / share candidates of each kind and misses none. A second
     pass counts only those, so no shuffle grows with the number of ids.
     """
-    candidates = ratings.freqItems(list(PAIR), share / 2).first()
-    kept = [
-        F.when(F.col(key).isin(ids), F.col(key)).alias(kind) for kind, key, ids in zip(("user", "business"), PAIR, candidates)
-    ]
-    mentions = ratings.select(*kept).unpivot([], ["user", "business"], "kind", "entity_id")
-    counts = mentions.groupBy("kind", "entity_id").agg(F.count("*").alias("estimated_rows"))
+    # One task merges the sketches, so there is one per task slot and not one per file.
+    candidates = ratings.coalesce(task_slots(ratings.sparkSession)).freqItems(list(PAIR), share / 2).first()
+    kept = (F.when(F.col(key).isin(ids), F.col(key)).alias(key) for key, ids in zip(PAIR, candidates))
+    counts = by_entity(ratings.select(*kept)).groupBy(*ENTITY).agg(F.count("*").alias("estimated_rows"))
     # All other ids share the null group, so the counts of one kind sum to the number of rows.
     totalled = counts.withColumn("total", F.expr("sum(estimated_rows) OVER (PARTITION BY kind)"))
     return totalled.where(f"entity_id IS NOT NULL AND estimated_rows >= {share} * total").drop("total")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import features
 from starcast.operators.deliveries import ProfileParts
+from starcast.operators.history import prior_averages
 from starcast.plans.common import AS_OF, open_tables
 from starcast.sources.tables import StoredTables
 
@@ -79,3 +80,8 @@ def scoring_set_imputed(spark: SparkSession, data_dir: str, as_of: datetime = AS
     """Every pair with 23 features, where averages and defaults stand in for unknown users and businesses."""
     inputs, tables = open_tables(spark, data_dir, as_of)
     return tables.scoring_set(inputs.pairs, impute=True)
+
+
+def prior_star_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated rating with its user's and business's averages until then: features free of the label."""
+    return prior_averages(StoredTables(spark, data_dir).ratings)

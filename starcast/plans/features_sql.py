@@ -132,3 +132,13 @@ FROM pairs p
 LEFT JOIN ({USER_FEATURES_SQL}) u ON p.user_id = u.user_id
 LEFT JOIN ({BUSINESS_PROFILE_SQL}) b ON p.business_id = b.business_id
 """
+
+PRIOR_STAR_AVERAGES_SQL = """
+SELECT user_id, business_id, rated_at, stars,
+       count(*) OVER by_user AS user_prior_count, avg(stars) OVER by_user AS user_prior_stars,
+       count(*) OVER by_business AS business_prior_count, avg(stars) OVER by_business AS business_prior_stars
+FROM ratings
+WHERE isfinite(stars) AND rated_at IS NOT NULL
+WINDOW by_user AS (PARTITION BY user_id ORDER BY rated_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       by_business AS (PARTITION BY business_id ORDER BY rated_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -50,7 +50,7 @@ def stars_by_business_trait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """31 near-equal-frequency cut points per feature: split candidates for trees, and a view of long tails."""
-    return sketches.feature_split_points(training_set(spark, data_dir))
+    return profiling.split_points(training_set(spark, data_dir))
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starcast.functions.accuracy import bucket_counts, midpoint, rmse
-from starcast.operators.audits import ENTITY, by_entity
-from starcast.operators.datasets import FeatureTables
+from starcast.operators.datasets import FeatureTables, by_entity
 from starcast.operators.features import checkin_totals, labelled
-from starcast.schema import LABEL, PAIR
+from starcast.schema import ENTITY, LABEL, PAIR
 from starcast.session import materialize
 from starcast.sources.keyed_table import KeyedTable
 

@@ -30,6 +30,7 @@ SQL_BY_QUERY = {
     features.training_set: features_sql.TRAINING_SET_SQL,
     features.scoring_set: features_sql.SCORING_SET_SQL,
     features.scoring_set_imputed: features_sql.SCORING_SET_IMPUTED_SQL,
+    features.prior_star_averages: features_sql.PRIOR_STAR_AVERAGES_SQL,
     quality.join_coverage: quality_sql.JOIN_COVERAGE_SQL,
     quality.repeated_key_audit: quality_sql.REPEATED_KEY_AUDIT_SQL,
     quality.supplied_average_audit: quality_sql.SUPPLIED_AVERAGE_AUDIT_SQL,

@@ -38,7 +38,8 @@ def assert_same_as_scoring_everything(spark, model, folder, k):
     assert sorted(top_recommendations(model, tables, inputs.ratings, inputs.businesses, k).collect()) == sorted(expected)
 
 
-def test_with_a_dominant_city_and_repeated_profiles(spark, trained, skewed, as_if_large):
+def test_with_a_dominant_city_and_repeated_profiles(spark, trained, skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr("starcast.operators.recommend._PIECE", 7)
     assert_same_as_scoring_everything(spark, trained.model, skewed, k=10)
 
 

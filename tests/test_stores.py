@@ -5,7 +5,7 @@ from contextlib import contextmanager
 import pytest
 
 from starcast.errors import IncompleteOutput
-from starcast.jobs.feature_store import BusinessStore, UserStore
+from starcast.jobs.stores import BusinessStore, UserStore
 from starcast.jobs.validation import validate_delivery
 from starcast.plans.common import AS_OF
 from starcast.plans.deliveries import stale_pairs
