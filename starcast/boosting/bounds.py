@@ -28,11 +28,13 @@ def greatest_lead(model: BoostedModel, benchmark: Mapping[str, float]) -> Column
     for tree in model.trees:
         leaves = leaves_of(tree, len(model.features))
         rivals = leaves.overlap(free) & leaves.admit(benchmark_bins, known)
-        trees.append(leaves._replace(value=leaves.value - np.where(rivals, leaves.value[:, None], np.inf).min(axis=0)))
+        lowest_rival = np.where(rivals, leaves.value[:, None], np.inf).min(axis=0)
+        trees.append(leaves._replace(value=leaves.value - lowest_rival))
 
     @F.pandas_udf("double")
     def lead(features: pd.DataFrame) -> pd.Series:
         bins = to_bins(features.to_numpy(float).T, edges)
-        return pd.Series(sum(np.where(tree.admit(bins, known), tree.value[:, None], -np.inf).max(axis=0) for tree in trees))
+        reachable = (np.where(tree.admit(bins, known), tree.value[:, None], -np.inf) for tree in trees)
+        return pd.Series(sum(leads.max(axis=0) for leads in reachable))
 
     return lead(F.struct(*benchmark))

@@ -71,12 +71,13 @@ def grid_search(
         return Trial(replace(settings, trees=most_trees), held_out=fold)
 
     trials = list(dict.fromkeys(trial(settings, fold) for settings in grid for fold in range(folds)))
-    fits = dict(zip(trials, fit_trials(training, trials, features, folds=folds, validation=validation, patience=patience)))
+    fits = fit_trials(training, trials, features, folds=folds, validation=validation, patience=patience)
 
     def held_out_mse(settings: TreeSettings, fold: int) -> float:
-        fit = fits[trial(settings, fold)]
+        fit = fits[trials.index(trial(settings, fold))]
         return fit.fold_mse[fit.best_round(settings.trees) - 1, fold]
 
     scores = {settings: -fmean(held_out_mse(settings, fold) for fold in range(folds)) for settings in grid}
-    best = min(grid, key=lambda settings: (-scores[settings], settings.learning_rate, settings.max_depth, settings.trees))
+    simplest_first = sorted(grid, key=lambda settings: (settings.learning_rate, settings.max_depth, settings.trees))
+    best = max(simplest_first, key=scores.get)
     return GridResult(scores, best, fit_with_early_stopping(training, validation, best, patience, features).model)

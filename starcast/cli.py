@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.boosting.settings import PRODUCTION
-from starcast.errors import InvalidInput, NotEnoughData
 from starcast.jobs.prediction import PredictionJob
 from starcast.jobs.validation import validate_delivery
 from starcast.session import build_session
@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("starcast").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (InvalidInput, NotEnoughData, OSError) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         parser.exit(1, f"error: {error}\n")
 
 
@@ -42,7 +42,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     files = InputFiles(spark, args.folder, args.pairs, args.ratings, args.joined_field)
-    validate_delivery(files.lines(), args.quarantine, files.line_formats).counts.orderBy("file_name").show()
+    validate_delivery(files.lines(), args.output, files.line_formats)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.set_defaults(run=_evaluate)
 
     validate = commands.add_parser("validate", parents=[files], help="count good, header and bad lines")
-    validate.add_argument("quarantine", help="a new table for the bad lines")
+    validate.add_argument("output", help="a new folder for the quarantined lines and the report")
     validate.set_defaults(run=_validate)
 
     query = commands.add_parser("query", help="run a ready-made query on stored tables")

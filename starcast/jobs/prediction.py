@@ -123,7 +123,8 @@ def predict_from_files(
 
 def format_report(model: BoostedModel, figures: Row, seconds: float) -> str:
     settings = model.settings
-    ranges = [f"{low} to under {low + 1}" for low in range(len(ERROR_BUCKETS) - 1)] + [f"{len(ERROR_BUCKETS) - 1} or more"]
+    last = len(ERROR_BUCKETS) - 1
+    ranges = [*(f"{low} to under {low + 1}" for low in range(last)), f"{last} or more"]
     sections = {
         "Method description": [
             f"{len(model.trees)} gradient-boosted regression trees of depth at most {settings.max_depth},",

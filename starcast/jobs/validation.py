@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -9,36 +10,49 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.session import materialize, small_frame
+from starcast.session import materialize
+from starcast.sources import storage
 from starcast.sources.formats import ALL_FORMATS, GOOD, HEADER, LineFormat
 
+log = logging.getLogger(__name__)
+
+
+class LineCounts(NamedTuple):
+    file_name: str
+    good: int
+    header: int
+    bad: int
+
 
 class Validation(NamedTuple):
-    """The lines that are not good, each with its `reason`, and the good, header and bad lines per file."""
+    """The lines that are not good, each with its `reason`, and the counts of every expected file."""
 
     rejected: DataFrame
-    counts: DataFrame
+    counts: list[LineCounts]
 
 
 def validate_delivery(
-    delivery: DataFrame, quarantine_path: str, line_formats: Sequence[LineFormat] = ALL_FORMATS
+    delivery: DataFrame, output_dir: str, line_formats: Sequence[LineFormat] = ALL_FORMATS
 ) -> Validation:
-    """Judge every `line` by the format of its `file_name`, and write the bad ones to a new table.
+    """Judge every `line` by the format of its `file_name`. Lines of other files are ignored.
 
-    Lines of unknown files are ignored. Headers are reported but not quarantined.
+    Bad lines go unchanged to the new table `quarantine` in `output_dir`, and the counts to `report.txt`.
     """
     judged = (form.judge(form.lines_in(delivery)).select(*delivery.columns, "verdict") for form in line_formats)
     verdicts = reduce(DataFrame.union, judged).withColumnRenamed("verdict", "reason")
     rejected = materialize(verdicts.where(F.col("reason") != GOOD))
-    rejected.where(F.col("reason") != HEADER).write.parquet(quarantine_path)
+    headers, bad = rejected.where(F.col("reason") == HEADER), rejected.where(F.col("reason") != HEADER)
+    bad.write.parquet(f"{output_dir}/quarantine")
 
-    # Every line counts as good, and a rejected one takes that back, so nothing is parsed twice.
+    # The good lines are counted as what is left, so that nothing is parsed twice.
     names = [form.file_name for form in line_formats]
-    ddl = "file_name string, good_lines bigint, header_lines bigint, bad_lines bigint"
-    entries = (
-        small_frame(delivery.sparkSession, [(name, 0, 0, 0) for name in names], ddl)
-        .union(delivery.where(F.col("file_name").isin(names)).selectExpr("file_name", "1", "0", "0"))
-        .union(rejected.selectExpr("file_name", "-1", f"int(reason = '{HEADER}')", f"int(reason != '{HEADER}')"))
-    )
-    counts = entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
+    expected = delivery.where(F.col("file_name").isin(names))
+    per_file = [dict(lines.groupBy("file_name").count().collect()) for lines in (expected, headers, bad)]
+    counts = []
+    for name in names:
+        total, header_lines, bad_lines = (lines.get(name, 0) for lines in per_file)
+        counts.append(LineCounts(name, total - header_lines - bad_lines, header_lines, bad_lines))
+    report = "".join(f"{file.file_name}: {file.good} good, {file.header} header, {file.bad} bad\n" for file in counts)
+    storage.write_text(delivery.sparkSession, f"{output_dir}/report.txt", report)
+    log.info("lines per file:\n%s", report)
     return Validation(rejected, counts)

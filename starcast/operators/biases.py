@@ -67,26 +67,36 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
     return Biases(mean, users, businesses)
 
 
-def _conjugate_gradients(start: DataFrame, coupling: Callable[[DataFrame], DataFrame], max_residual: float) -> DataFrame:
+def _conjugate_gradients(
+    start: DataFrame, coupling: Callable[[DataFrame], DataFrame], max_residual: float
+) -> DataFrame:
     """Solve (diagonal + coupling) x = residual, with all vectors as columns of one table.
 
-    This is the variant of Chronopoulos and Gear (1989), which needs one reduction per step.
+    `coupling` gives the terms of the matrix's product with a probe, other than `diagonal` times it.
+    This is the variant of Chronopoulos and Gear (1989), which needs one reduction per step because
+    it carries along the `image` of the search `direction` under the matrix.
     """
     state = start.selectExpr("*", "0D AS business_bias", "0D AS direction", "0D AS image")
     step, previous_size = 1.0, float("inf")
     for _ in range(MAX_STEPS):
-        terms = coupling(state.selectExpr("business_id", "residual / diagonal AS probe"))
-        rows = state.unionByName(terms, allowMissingColumns=True)
-        state = cut_lineage(rows.groupBy("business_id").agg(*(F.sum(name).alias(name) for name in rows.columns[1:])))
-        size, curvature, worst = state.selectExpr(
-            "sum(residual * residual / diagonal)", "sum((residual + coupling) * residual / diagonal)", "max(abs(residual))"
-        ).first()
+        state = state.withColumn("probe", F.expr("residual / diagonal"))
+        terms = state.unionByName(coupling(state.select("business_id", "probe")), allowMissingColumns=True)
+        state = cut_lineage(terms.groupBy("business_id").agg(*(F.sum(name).alias(name) for name in terms.columns[1:])))
+        figures = "sum(residual * probe)", "sum((residual + coupling) * probe)", "max(abs(residual))"
+        size, curvature, worst = state.selectExpr(*figures).first()
         if not worst or worst <= max_residual:
             return state.select("business_id", "business_bias")
+
         carry, previous_size = size / previous_size, size
         step = size / (curvature - carry * size / step)
-        direction = F.expr("residual / diagonal") + carry * F.col("direction")
-        image = F.expr("residual + coupling") + carry * F.col("image")
-        moved = {"business_bias": F.col("business_bias") + step * direction, "residual": F.col("residual") - step * image}
-        state = state.withColumns({"direction": direction, "image": image, **moved}).drop("coupling")
+        direction = F.col("probe") + carry * F.col("direction")
+        image = F.col("residual") + F.col("coupling") + carry * F.col("image")
+        state = state.select(
+            "business_id",
+            "diagonal",
+            (F.col("residual") - step * image).alias("residual"),
+            (F.col("business_bias") + step * direction).alias("business_bias"),
+            direction.alias("direction"),
+            image.alias("image"),
+        )
     raise ArithmeticError(f"the biases did not converge in {MAX_STEPS} steps")

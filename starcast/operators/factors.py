@@ -35,7 +35,8 @@ class Factors:
         known = look_up(pairs.select(*PAIR).distinct(), users, businesses, "left", skewed_like=pairs)
         terms = F.expr("transform(u, (value, i) -> if(i = 0, value + b[i], value * b[i]))")
         excess = F.coalesce(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), F.lit(0.0))
-        return known.select(*PAIR, F.expr("u IS NULL OR b IS NULL AS is_cold"), (excess + self.mean).alias("prediction"))
+        is_cold = F.expr("u IS NULL OR b IS NULL")
+        return known.select(*PAIR, is_cold.alias("is_cold"), (excess + self.mean).alias("prediction"))
 
 
 def fit_factors(

@@ -26,7 +26,8 @@ ITEM_CF_PREDICTIONS_SQL = f"""
 WITH history AS ({_RATED}),
 one_way AS (SELECT * FROM ({BUSINESS_SIMILARITY_SQL}) WHERE similarity > 0),
 links(business_id, neighbour, similarity) AS (
-    SELECT business_a, business_b, similarity FROM one_way UNION ALL SELECT business_b, business_a, similarity FROM one_way
+    SELECT business_a, business_b, similarity FROM one_way
+    UNION ALL SELECT business_b, business_a, similarity FROM one_way
 ),
 wanted AS (SELECT DISTINCT user_id, business_id FROM pairs),
 weighted AS (

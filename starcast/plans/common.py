@@ -22,5 +22,8 @@ def open_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return inputs, FeatureTables.build(inputs, FeatureOptions(as_of))
 
 
-def stored_job(spark: SparkSession, data_dir: str, settings: TreeSettings, as_of: datetime = AS_OF) -> PredictionJob:
-    return PredictionJob(StoredTables(spark, data_dir), settings, as_of)
+def stored_job(
+    spark: SparkSession, data_dir: str, settings: TreeSettings, as_of: datetime = AS_OF, strict: bool = False
+) -> PredictionJob:
+    """A prediction job on the stored inputs. It trains when its model is first used."""
+    return PredictionJob(StoredTables(spark, data_dir), settings, as_of, strict=strict)

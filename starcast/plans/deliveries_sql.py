@@ -65,7 +65,14 @@ PHOTO_LINES_SQL = _json_lines("photo.json", business_id=_typed("business_id", "V
 
 REJECTED_LINES_SQL = " UNION ALL ".join(
     f"SELECT line_id, file_name, reason FROM ({lines}) WHERE reason IS NOT NULL"
-    for lines in (RATING_LINES_SQL, PAIR_LINES_SQL, USER_LINES_SQL, BUSINESS_LINES_SQL, CHECKIN_LINES_SQL, PHOTO_LINES_SQL)
+    for lines in (
+        RATING_LINES_SQL,
+        PAIR_LINES_SQL,
+        USER_LINES_SQL,
+        BUSINESS_LINES_SQL,
+        CHECKIN_LINES_SQL,
+        PHOTO_LINES_SQL,
+    )
 )
 
 # The good lines of a file as rows of the stored table, each with its `line_id`.

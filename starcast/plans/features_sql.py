@@ -110,7 +110,9 @@ SELECT user_id, business_id, rated_at, stars, {_FEATURE_LIST} FROM ratings {_JOI
 
 TRAINING_SET_SQL = f"SELECT * EXCLUDE rated_at FROM ({DATED_TRAINING_SET_SQL})"
 
-HELD_OUT_SET_SQL = f"SELECT user_id, business_id, stars, {_FEATURE_LIST} FROM pairs {_JOIN_FEATURES} WHERE isfinite(stars)"
+HELD_OUT_SET_SQL = f"""
+SELECT user_id, business_id, stars, {_FEATURE_LIST} FROM pairs {_JOIN_FEATURES} WHERE isfinite(stars)
+"""
 
 SCORING_SET_SQL = f"SELECT user_id, business_id, {_FEATURE_LIST} FROM pairs {_JOIN_FEATURES}"
 

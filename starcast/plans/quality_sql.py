@@ -84,7 +84,8 @@ WITH cells AS (
     SELECT feature, v, 1 AS training, 0 AS scoring FROM ({_TRAINING_CELLS}) WHERE feature <> 'stars'
     UNION ALL SELECT feature, v, 0, 1 FROM ({_SCORING_CELLS})
 ), gaps AS (
-    SELECT *, sum(training) OVER up_to / sum(training) OVER whole - sum(scoring) OVER up_to / sum(scoring) OVER whole AS gap
+    SELECT *, sum(training) OVER up_to / sum(training) OVER whole
+              - sum(scoring) OVER up_to / sum(scoring) OVER whole AS gap
     FROM cells WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY v)
 )
 SELECT feature, avg(v) FILTER (training = 1) AS training_mean, avg(v) FILTER (scoring = 1) AS scoring_mean,

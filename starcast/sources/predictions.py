@@ -32,7 +32,7 @@ def check_output_path(spark: SparkSession, path: str, single_file: bool = False)
     """Refuse a path where writing would replace anything but earlier predictions."""
     if single_file and storage.is_folder(spark, path):
         raise IsADirectoryError(f"cannot write a single file over the folder {path}")
-    foreign = [name for name in storage.list_names(spark, path) if not name.startswith(("_", ".")) and not _is_part(name)]
+    foreign = [name for name in storage.list_names(spark, path) if name[0] not in "_." and not _is_part(name)]
     if foreign:
         raise FileExistsError(f"{path} is not a predictions folder: it holds {foreign[0]}")
 

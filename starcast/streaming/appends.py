@@ -50,7 +50,9 @@ def grow_training_set(
     return _append(tables.attach(rows, skewed_like), table_path, checkpoint)
 
 
-def score_pairs(pairs: DataFrame, inputs: Inputs, model_path: str, table_path: str, checkpoint: str) -> DataStreamWriter:
+def score_pairs(
+    pairs: DataFrame, inputs: Inputs, model_path: str, table_path: str, checkpoint: str
+) -> DataStreamWriter:
     """Answer every arriving pair with a saved model, with averages standing in for unknown ids."""
     model = BoostedModel.load(inputs.spark, model_path)
     tables = FeatureTables.build(inputs, model.options).materialized()

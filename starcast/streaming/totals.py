@@ -21,7 +21,9 @@ from starcast.session import materialize
 from starcast.sources.keyed_table import KeyedTable
 
 
-def track_business_activity(checkins: DataFrame, photos: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
+def track_business_activity(
+    checkins: DataFrame, photos: DataFrame, table_path: str, checkpoint: str
+) -> DataStreamWriter:
     """Total the check-ins and photos of each business. Several check-in records of one business add up."""
     visits = checkin_totals(checkins).withColumn("num_photos", F.lit(0))
     activity = visits.union(photos.selectExpr("business_id", "0", "1"))

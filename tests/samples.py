@@ -14,7 +14,13 @@ USERS = [
     ("u3", 2.0, 3, 1, 2, 4, 6, "2016-02-29"),
 ]
 
-_B1 = {"RestaurantsPriceRange2": "3", "NoiseLevel": "quiet", "RestaurantsAttire": "dressy", "WiFi": "True", "TV": "False"}
+_B1 = {
+    "RestaurantsPriceRange2": "3",
+    "NoiseLevel": "quiet",
+    "RestaurantsAttire": "dressy",
+    "WiFi": "True",
+    "TV": "False",
+}
 _B3 = {
     "NoiseLevel": "very_loud",
     "RestaurantsAttire": "formal",
@@ -91,21 +97,24 @@ def skewed_tables() -> dict[str, list[tuple]]:
 
     def business(business_id: str) -> tuple:
         city = pick.choice(["Eastby"] * 5 + ["Westby", "Westby", "eastby", None])
-        return (business_id, city, pick.choice(stars), pick.randrange(99), pick.randrange(2), *pick.choice(BUSINESSES)[5:])
+        numbers = pick.choice(stars), pick.randrange(99), pick.randrange(2)
+        return (business_id, city, *numbers, *pick.choice(BUSINESSES)[5:])
 
     def counts() -> dict | None:
-        return pick.choice([{"Mon-9": pick.randrange(9), "Fri-20": pick.randrange(9)}] * 6 + [{}, None, {"Sun-1": None}])
+        slots = {"Mon-9": pick.randrange(9), "Fri-20": pick.randrange(9)}
+        return pick.choice([slots] * 6 + [{}, None, {"Sun-1": None}])
 
     def lines(make, ids: list[str], count: int) -> list[str]:
         return [make(pick.choice(ids)) for _ in range(count)] + [make(ids[3])] * 12 + ["", "[]", make(ids[0])[:-1]]
 
+    rating_copies, pair_copies = [("u2", "b2", 4.0, None)] * 500, [("u2", "b3", 2.0)] * 150
     return {
         "user_profiles": [user(user_id) for user_id in user_ids[:55] + ["", "u3"] + ["u4"] * 20],
         "businesses": [business(business_id) for business_id in business_ids[:64] + business_ids[70:] + ["b5"] * 20],
         "checkins": [(business_id, counts()) for business_id in business_ids[:45] + business_ids[62:] + ["b6"] * 25],
         "photos": [(some_pair()[1],) for _ in range(150)],
-        "ratings": [(*some_pair(), pick.choice(stars), some_time()) for _ in range(1000)] + [("u2", "b2", 4.0, None)] * 500,
-        "pairs": [(*some_pair(), pick.choice(stars)) for _ in range(300)] + [("u2", "b3", 2.0)] * 150 + [("x", "y", 3.0)],
+        "ratings": [(*some_pair(), pick.choice(stars), some_time()) for _ in range(1000)] + rating_copies,
+        "pairs": [(*some_pair(), pick.choice(stars)) for _ in range(300)] + pair_copies + [("x", "y", 3.0)],
         "input_lines": delivery(
             {
                 "train.csv": ["user_id,business_id,stars", "u1,b1,4", "u1,b1", "u1,b1,many"],

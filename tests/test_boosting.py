@@ -64,7 +64,8 @@ def test_without_overlap_it_is_textbook_boosting(spark):
     x, y = sample(600)
     plain = TreeSettings(trees=4, max_depth=3, learning_rate=0.5, l2=0, trees_per_pass=0)
     variants = [plain, replace(plain, l1=3, l2=5), replace(plain, min_leaf_rows=60), replace(plain, min_gain=8)]
-    for settings, fit in zip(variants, fit_trials(frame(spark, x, y), [Trial(settings) for settings in variants], NAMES)):
+    fits = fit_trials(frame(spark, x, y), [Trial(settings) for settings in variants], NAMES)
+    for settings, fit in zip(variants, fits):
         expected = np.full(len(y), y.mean())
         for _ in range(settings.trees):
             expected += textbook_tree(x, y - expected, settings, settings.max_depth)
@@ -163,7 +164,7 @@ def test_early_stopping_keeps_the_best_round(spark):
     assert len(fit.model.trees) == best_so_far[-1]
     assert np.mean((y - predict(spark, fit.model, x)) ** 2) ** 0.5 == pytest.approx(min(curve))
     unvalidated = fit_model(rows, replace(settings, trees=best_so_far[-1]), NAMES)
-    assert predict(spark, unvalidated, sample(200)[0]) == pytest.approx(predict(spark, fit.model, sample(200)[0]), abs=1e-5)
+    assert predict(spark, unvalidated, x).tolist() == predict(spark, fit.model, x).tolist()
 
 
 def test_a_held_out_fold_is_scored_but_not_fitted(spark):
@@ -180,11 +181,14 @@ def test_grid_search_scores_equal_those_of_separate_fits(spark):
     result = grid_search(rows, validation, grid, features=NAMES)
     assert result.best == grid[-1] and result.model.trees[0].rows.sum() == 600
     fits = fit_trials(rows, [Trial(grid[1], held_out=fold) for fold in range(3)], NAMES, folds=3)
-    assert result.scores[grid[1]] == pytest.approx(-np.mean([fit.fold_mse[-1, k] for k, fit in enumerate(fits)]), rel=1e-5)
+    held_out_mse = [fit.fold_mse[-1, fold] for fold, fit in enumerate(fits)]
+    assert result.scores[grid[1]] == pytest.approx(-np.mean(held_out_mse))
     assert len(set(DEFAULT_GRID)) == 27
 
 
-@pytest.mark.parametrize("change", [{"trees": 0}, {"max_depth": 11}, {"row_share": 0}, {"learning_rate": 2}, {"l1": -1}])
+@pytest.mark.parametrize(
+    "change", [{"trees": 0}, {"max_depth": 11}, {"row_share": 0}, {"learning_rate": 2}, {"l1": -1}]
+)
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
         TreeSettings(**change)

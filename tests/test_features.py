@@ -44,7 +44,11 @@ def test_invalid_rows_are_left_out_or_stop_a_strict_run(spark):
     bad_businesses = [("b", None, *numbers, None, None) for numbers in [(NAN, 1, 1), (4.0, None, 1), (4.0, 1, None)]]
     cases = [
         ("user_profiles", bad_users, lambda rows, strict: features.user_features(rows, AS_OF, strict)),
-        ("businesses", bad_businesses, lambda rows, strict: features.business_features(decode_businesses(rows), strict)),
+        (
+            "businesses",
+            bad_businesses,
+            lambda rows, strict: features.business_features(decode_businesses(rows), strict),
+        ),
         ("checkins", [("b", None), ("b", {"Mon-9": 1, "Fri-20": None})], features.checkin_totals),
         ("pairs", [("u", "b", None), ("u", "b", NAN)], features.labelled),
     ]
@@ -71,7 +75,8 @@ def test_business_profile(spark, tiny):
 
 
 def test_price_is_a_written_integer_or_two(spark):
-    prices = {"3": 3, '"4"': 4, "-7": -7, "3.0": 2, "3e0": 2, '"3.0"': 2, '" 3"': 2, "2147483648": 2, "true": 2, "null": 2}
+    unreadable = ["3.0", "3e0", '"3.0"', '" 3"', "2147483648", "true", "null"]
+    prices = {"3": 3, '"4"': 4, "-7": -7, **dict.fromkeys(unreadable, 2)}
     rows = businesses(spark, [f'{{"RestaurantsPriceRange2":{price}}}' for price in prices])
     assert column(features.business_features(rows), "pricing_biz") == list(prices.values())
 
@@ -88,7 +93,8 @@ def test_true_attributes_are_found_at_any_depth(spark):
 
 
 def test_categories_are_counted_both_ways(spark):
-    counts = {"Inns, Gyms,": (11, 2), ", ,\t": (4, 1), "\U0001f35c,a,a": (5, 3), ' ["a", "", 1]': (3, 3), '["a"': (4, 1)}
+    counts = {"Inns, Gyms,": (11, 2), ", ,\t": (4, 1), "\U0001f35c,a,a": (5, 3)}
+    counts |= {' ["a", "", 1]': (3, 3), '["a"': (4, 1)}
     rows = businesses(spark, categories=counts)
     assert [row[1:] for row in sorted(features.category_counts(rows).collect())] == list(counts.values())
     by_name = features.business_features(rows, count_category_names=True)

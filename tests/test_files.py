@@ -21,7 +21,8 @@ def predictions(spark, rows):
 
 
 def test_ratings_come_from_a_folder_with_missing_and_repeated_headers(spark, tmp_path):
-    write_lines(tmp_path / "a.csv", ["user_id,business_id,stars", "u1,b1,5.0\r", "user_id,business_id,stars", "u2,b3,4"])
+    header = "user_id,business_id,stars"
+    write_lines(tmp_path / "a.csv", [header, "u1,b1,5.0\r", header, "u2,b3,4"])
     write_lines(tmp_path / "b.csv", ["u2,b3,4"])
     expected = [("u1", "b1", 5.0), ("u2", "b3", 4.0), ("u2", "b3", 4.0)]
     assert_rows(files.read_ratings(spark, str(tmp_path), strict=True), expected)
@@ -55,7 +56,8 @@ ids = st.text(st.characters(codec="utf-8", exclude_characters=",\r\n") | st.samp
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(st.tuples(ids, ids, st.floats(allow_nan=False, allow_infinity=False)), min_size=40, max_size=80))
-@example(rows=[('"u"', '"', 1 / 3), ("", "", 1e-9), ("#u", " b ", -2.0), ("a\\", '\\"', 5.0), ("\0", "business_id", 0.0)])
+@example(rows=[('"u"', '"', 1 / 3), ("", "", 1e-9), ("#u", " b ", -2.0)])
+@example(rows=[("a\\", '\\"', 5.0), ("\0", "business_id", 0.0)])
 def test_predictions_are_written_verbatim_and_read_back(spark, tmp_path_factory, rows):
     path = tmp_path_factory.mktemp("out")
     write_predictions(predictions(spark, rows).repartition(3), str(path))

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.boosting.bounds import greatest_lead
 from starcast.boosting.settings import TreeSettings
@@ -35,7 +36,8 @@ def assert_same_as_scoring_everything(spark, model, folder, k):
         for user, scores in highest.items()
         for pick, business in enumerate(sorted(scores, key=lambda business: (-scores[business], business))[:k], start=1)
     ]
-    assert sorted(top_recommendations(model, tables, inputs.ratings, inputs.businesses, k).collect()) == sorted(expected)
+    picks = top_recommendations(model, tables, inputs.ratings, inputs.businesses, k)
+    assert sorted(picks.collect()) == sorted(expected)
 
 
 def test_with_a_dominant_city_and_repeated_profiles(spark, trained, skewed, as_if_large, monkeypatch):
@@ -61,6 +63,6 @@ def test_no_user_scores_a_business_above_its_lead(spark, trained):
     benchmark = {name: profiles[0][name] for name in PROFILE_FEATURES}
     rows = scored(spark, trained.model, tables, [(user.user_id, row.business_id) for user in users for row in profiles])
     rows = rows.withColumn("lead", greatest_lead(trained.model, benchmark))
-    at_benchmark = rows.drop(*benchmark).selectExpr("*", *(f"double({value}) AS {name}" for name, value in benchmark.items()))
+    at_benchmark = rows.withColumns({name: F.lit(value) for name, value in benchmark.items()})
     slack = trained.model.predict(at_benchmark, "benchmark").selectExpr("min(benchmark + lead - prediction)")
     assert slack.first()[0] == 0

@@ -44,7 +44,7 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, fixed_partitions
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, as_if_large, how):
     rows = spark.range(200).selectExpr("if(id < 150, id % 3, nullif(id, 199)) AS key", "map('a', id) AS payload")
-    lookup = small_frame(spark, [(0, "a"), (0, "b"), (1, "c"), (160, "d"), (999, "e"), (None, "f")], "key bigint, v string")
+    lookup = small_frame(spark, zip([0, 0, 1, 160, 999, None], "abcdef"), "key bigint, value string")
     assert len(hot_keys(rows, ["key"])) == 3
     assert_rows(spread_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
 

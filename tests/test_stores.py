@@ -107,10 +107,11 @@ def test_only_real_changes_make_a_pair_stale(spark, tmp_path):
 
 def test_validation_quarantines_bad_lines_and_counts_all(spark, tmp_path):
     lines = {"train.csv": ["user_id,business_id", "u,b,4", " u,b", "u,b,x"], "photo.json": ["", ""], "other.txt": ["x"]}
-    result = validate_delivery(delivery(spark, lines), f"{tmp_path}/quarantine")
+    result = validate_delivery(delivery(spark, lines), str(tmp_path))
     bad = [(2, "train.csv", " u,b", "malformed"), (3, "train.csv", "u,b,x", "bad_field")]
     bad += [(line_id, "photo.json", "", "malformed") for line_id in (4, 5)]
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), bad)
     assert_rows(result.rejected, [(0, "train.csv", "user_id,business_id", "header"), *bad])
     absent = [(name, 0, 0, 0) for name in ("pairs.csv", "user.json", "business.json", "checkin.json")]
     assert_rows(result.counts, [("train.csv", 1, 1, 2), ("photo.json", 0, 0, 2), *absent])
+    assert "train.csv: 1 good, 1 header, 2 bad" in (tmp_path / "report.txt").read_text()
