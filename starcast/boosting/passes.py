@@ -1,7 +1,7 @@
 """The Spark side of training: binned rows in the shared folder, and the passes over them.
 
-Rows are dealt to tasks round-robin, so no key can overload one. Only histograms leave a task, and
-their size depends on the tree settings alone. No executor keeps state between passes.
+Rows are dealt to tasks regardless of their keys, so no key can overload one. Only histograms leave
+a task, and their size depends on the tree settings alone. No executor keeps state between passes.
 """
 
 from __future__ import annotations
@@ -31,17 +31,13 @@ _BLOCK_SCHEMA = "block binary"
 _TALLY_SCHEMA = "model bigint, tallies binary"
 
 
-def task_count(rows: int, models: int, cores: int) -> int:
-    """One task per core, fewer if the rows are too few to repay their histograms, more if they are too many."""
-    return max(2, min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows * models / MAX_TASK_ROWS))
-
-
 class BinnedRows:
     """Training rows as blocks of one byte per feature, with their residuals under each model."""
 
-    def __init__(self, rows: DataFrame, tasks: int, layout: Layout, bases: Sequence[float]) -> None:
-        """`rows` has the columns fold, row_hash and label, and then the features."""
-        self._tasks, self._widths = tasks, layout.widths
+    def __init__(self, rows: DataFrame, layout: Layout, bases: Sequence[float], cores: int) -> None:
+        """`rows` is a stored table with the columns fold, row_hash and label, and then the features."""
+        rows, self._tasks = _deal(rows, layout, len(bases), cores)
+        self._widths = layout.widths
         edges, unit, folds = layout.edges, layout.unit, np.count_nonzero(layout.fold_rows)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +51,7 @@ class BinnedRows:
                         hashes = row_hash[own].astype(np.uint32)
                         yield _to_batch(Block(number, bins.take(own, axis=1), hashes, residuals.take(own, axis=1)))
 
-        self._blocks = cut_lineage(rows.repartition(tasks).mapInArrow(pack, _BLOCK_SCHEMA))
+        self._blocks = cut_lineage(rows.mapInArrow(pack, _BLOCK_SCHEMA))
 
     def tally(self, requests: Mapping[int, Request]) -> dict[int, list[np.ndarray]]:
         """Answer the requests of several models, summed over all rows, in one pass."""
@@ -97,6 +93,17 @@ class BinnedRows:
         self._blocks = cut_lineage(self._blocks.mapInArrow(update, _BLOCK_SCHEMA))
 
 
+def _deal(rows: DataFrame, layout: Layout, models: int, cores: int) -> tuple[DataFrame, int]:
+    """The rows in tasks of even size, and an upper limit on the number of those."""
+    tasks = math.ceil(layout.fold_rows.sum() * models / MAX_TASK_ROWS)
+    if tasks > 2 * cores:
+        # With several tasks per core, the table's file splits are even enough without a shuffle.
+        return rows.coalesce(tasks), tasks
+    # Every task pays for a full set of histograms, which too few rows would not repay.
+    tasks = max(2, tasks, min(cores, math.ceil(layout.fold_rows.max() / MIN_TASK_ROWS)))
+    return rows.repartition(tasks), tasks
+
+
 def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Join consecutive batches into tables of about `rows` rows."""
     waiting: list[pa.RecordBatch] = []

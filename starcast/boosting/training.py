@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from starcast.boosting.binning import Layout, describe
 from starcast.boosting.growth import Booster
 from starcast.boosting.model import BoostedModel
-from starcast.boosting.passes import BinnedRows, task_count
+from starcast.boosting.passes import BinnedRows
 from starcast.boosting.settings import TreeSettings
 from starcast.boosting.trees import LAST_BIN
 from starcast.errors import NotEnoughData
@@ -98,11 +98,10 @@ def fit_trials(
 
     # Many models are fitted in a few teams, so that one team's tasks run while another's splits are chosen.
     teams = min(MAX_TEAMS, math.ceil(len(trials) / MODELS_PER_TEAM))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / min(teams, 2))
 
     def boost_team(team: list[Booster]) -> None:
-        tasks = task_count(int(layout.fold_rows.sum()) // folds, len(team), math.ceil(cores / teams**0.5))
-        _boost(BinnedRows(table, tasks, layout, [booster.mean_label for booster in team]), team)
+        _boost(BinnedRows(table, layout, [booster.mean_label for booster in team], cores), team)
 
     side_by_side(boost_team, [boosters[first::teams] for first in range(teams)])
     return [_finish(booster, trial.settings, layout, features) for booster, trial in zip(boosters, trials)]

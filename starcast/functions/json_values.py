@@ -29,7 +29,7 @@ def with_json(rows: DataFrame, name: str, text: Column, opening: str) -> DataFra
 
 def field(value: Column, name: str) -> Column:
     """The top-level field of exactly this name, as a variant."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+    return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
 def as_entries(value: Column) -> Column:

@@ -57,8 +57,9 @@ class FeatureTables:
     def stand_ins(self) -> dict[str, float]:
         """Means over the entity rows where a mean makes sense, the default price, and 0 for the rest."""
         values = dict.fromkeys(FEATURES, 0) | {"pricing_biz": DEFAULT_PRICE}
-        values |= features.user_means(self.users).first().asDict()
-        values |= features.business_means(self.businesses).first().asDict()
+        means = [features.user_means(self.users), features.business_means(self.businesses)]
+        for row in side_by_side(lambda table: table.first(), means):
+            values |= row.asDict()
         return {name: float(values[name]) for name in FEATURES if values[name] is not None}
 
     def labelled_set(self, rows: DataFrame, strict: bool = False) -> DataFrame:
@@ -75,10 +76,11 @@ def look_up(
     rows: DataFrame, users: DataFrame, businesses: DataFrame, how: str, skewed_like: DataFrame | None = None
 ) -> DataFrame:
     """Join rows with a table by user and a table by business, spreading the hot ids of `skewed_like` or `rows`."""
-    sample = rows if skewed_like is None else skewed_like
+    ids = (rows if skewed_like is None else skewed_like).select(F.explode(F.array(*PAIR)).alias("id"))
+    hot = hot_keys(ids, ["id"])
     # Users come first because they are narrower: their columns have to cross the second shuffle.
     for key, lookup in zip(PAIR, (users, businesses)):
-        rows = spread_join(rows, lookup, [key], how, hot_keys(sample, [key]))
+        rows = spread_join(rows, lookup, [key], how, hot)
     return rows
 
 

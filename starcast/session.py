@@ -28,6 +28,13 @@ DEFAULT_CONF = {
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training tasks return a few megabytes of histograms, which need no detour through the block store.
+    "spark.task.maxDirectResultSize": "16m",
+    # Streaming state grows with the number of businesses, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

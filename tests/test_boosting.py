@@ -88,12 +88,13 @@ def test_overlapping_trees_still_fit_their_leaves_to_the_exact_residuals(spark,
         residuals -= tree.values[leaf]
 
 
-def test_many_tasks_merged_through_shuffles_give_exactly_the_same_model(spark, monkeypatch):
+@pytest.mark.parametrize("task_rows", [100, 2], ids=["dealt by a shuffle", "dealt by file"])
+def test_many_tasks_merged_through_shuffles_give_exactly_the_same_model(spark, monkeypatch, task_rows):
     x, y = sample(600)
     x[:, 1] += np.random.default_rng(1).normal(size=600)
     settings = replace(SMALL, trees=3, max_depth=2, row_share=0.5, feature_share=0.75)
     few_tasks = fit_model(frame(spark, x, y), settings, NAMES)
-    monkeypatch.setattr(passes, "MAX_TASK_ROWS", 100)
+    monkeypatch.setattr(passes, "MAX_TASK_ROWS", task_rows)
     monkeypatch.setattr(passes, "BLOCK_ROWS", 40)
     monkeypatch.setattr(passes, "FAN_IN", 2)
     many_tasks = fit_model(frame(spark, x[::-1], y[::-1]).repartition(5), settings, NAMES)
