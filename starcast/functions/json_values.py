@@ -1,6 +1,6 @@
 """Strict JSON decoding into variants, and typed values out of them.
 
-Spark's JSON reader is too forgiving to judge a line: it skips blank lines, turns an array into
+Spark's JSON reader is too forgiving to validate a line: it skips blank lines, turns an array into
 several rows and reads a bare 5 as the string "5". Variants keep the type that was written.
 """
 

@@ -29,7 +29,7 @@ from starcast.sources.tables import Inputs
 class PredictionJob:
     """Trains on the ratings of `inputs` and predicts their pairs.
 
-    `as_of` is the time that account ages are measured from; it defaults to now, read once.
+    `as_of` is the time that account ages run up to; it defaults to now, read once.
     `strict` stops on an invalid row before anything is written.
     With `model_path`, the trained model is saved there, and a job that finds one uses it instead of
     training, together with the as-of time that it was trained with.

@@ -18,17 +18,23 @@ from starcast.operators.features import user_features
 from starcast.operators.skew import spread_join
 from starcast.schema import PAIR
 from starcast.session import materialize, side_by_side
+from starcast.sources import storage
 from starcast.sources.keyed_table import KeyedTable
 
 INITIAL_LOAD = "initial-load"
 
 
 class UserStore:
-    """User features, with account ages measured from `as_of`."""
+    """User features, with account ages measured up to `as_of`. A store keeps to the time that it began with."""
 
     def __init__(self, spark: SparkSession, path: str, as_of: datetime) -> None:
         self._table = KeyedTable(spark, path, ("user_id",))
         self._as_of = as_of
+        note = f"{path}/_AS_OF"
+        if not storage.exists(spark, note):
+            storage.write_text(spark, note, as_of.isoformat())
+        elif (stored := storage.read_text(spark, note)) != as_of.isoformat():
+            raise ValueError(f"the account ages in {path} run up to {stored}, not {as_of.isoformat()}")
 
     def load(self, users: DataFrame) -> None:
         """Write the starting table, unless that has been done."""

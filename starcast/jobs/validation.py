@@ -34,12 +34,12 @@ class Validation(NamedTuple):
 def validate_delivery(
     delivery: DataFrame, output_dir: str, line_formats: Sequence[LineFormat] = ALL_FORMATS
 ) -> Validation:
-    """Judge every `line` by the format of its `file_name`. Lines of other files are ignored.
+    """Check every `line` by the format of its `file_name`. Lines of other files are ignored.
 
     Bad lines go unchanged to the new table `quarantine` in `output_dir`, and the counts to `report.txt`.
     """
-    judged = (form.judge(form.lines_in(delivery)).select(*delivery.columns, "verdict") for form in line_formats)
-    verdicts = reduce(DataFrame.union, judged).withColumnRenamed("verdict", "reason")
+    classified = (form.classify(form.lines_in(delivery)).select(*delivery.columns, "verdict") for form in line_formats)
+    verdicts = reduce(DataFrame.union, classified).withColumnRenamed("verdict", "reason")
     rejected = materialize(verdicts.where(F.col("reason") != GOOD))
     headers, bad = rejected.where(F.col("reason") == HEADER), rejected.where(F.col("reason") != HEADER)
     bad.write.parquet(f"{output_dir}/quarantine")

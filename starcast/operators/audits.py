@@ -48,8 +48,8 @@ def repeated_keys(inputs: Inputs) -> DataFrame:
     copies = reduce(DataFrame.union, ids).groupBy("source", *ENTITY).agg(F.count("*").alias("copies"))
     rows = inputs.ratings.selectExpr(*PAIR, "true AS is_rating").union(inputs.pairs.selectExpr(*PAIR, "false"))
     counts = F.expr("count_if(is_rating) AS rating_rows"), F.expr("count_if(NOT is_rating) AS pair_rows")
-    references = by_entity(rows, "is_rating").groupBy(*ENTITY).agg(*counts)
-    audit = copies.where("copies > 1").join(references, list(ENTITY), "left").fillna(0)
+    mentions = by_entity(rows, "is_rating").groupBy(*ENTITY).agg(*counts)
+    audit = copies.where("copies > 1").join(mentions, list(ENTITY), "left").fillna(0)
     return audit.select("source", "entity_id", "copies", "rating_rows", "pair_rows")
 
 

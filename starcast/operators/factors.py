@@ -40,7 +40,7 @@ class Factors:
 
 
 def fit_factors(
-    ratings: DataFrame, rank: int = 4, sweeps: int = 4, bias_penalty: float = 3.0, taste_penalty: float = 12.0
+    ratings: DataFrame, rank: int = 4, sweeps: int = 4, bias_penalty: float = 2.0, taste_penalty: float = 12.0
 ) -> Factors:
     """Alternating least squares: refit all users given the businesses, then the reverse, `sweeps` times."""
     if rank < 1 or sweeps < 1 or min(bias_penalty, taste_penalty) <= 0:

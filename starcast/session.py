@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,25 +19,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.sources.storage import ScratchFolder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_CONF = {
+CONTEXT_CONF = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training tasks return a few megabytes of histograms, which need no detour through the block store.
     "spark.task.maxDirectResultSize": "16m",
+    # Recording the Python call site of every expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster or the caller has not set them.
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of businesses, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression costs several JVM round trips each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _MIN_TASK_BYTES = 64 << 10
@@ -45,8 +51,11 @@ _ROW_GROUP_BYTES = 128 << 20
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's defaults. Every function also works with a session of your own."""
-    builder = SparkSession.builder.appName("starcast").config(map={**DEFAULT_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("starcast").config(map={**CONTEXT_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,14 +75,25 @@ def work_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for several readers.
+    """Compute rows once, for several readers, and keep them until the application ends.
 
     Going through Parquet gives those readers column pruning and the planner a true size.
     """
     spark = rows.sparkSession
-    path = work_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, ScratchFolder(spark, f"{shared_folder(spark)}/table").until_exit())
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, for the length of a `with` block, so that a long-running stream leaves nothing behind."""
+    spark = rows.sparkSession
+    with ScratchFolder(spark, f"{shared_folder(spark)}/table") as folder:
+        yield _through_parquet(rows, folder)
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

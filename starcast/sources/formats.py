@@ -35,7 +35,7 @@ class LineFormat(ABC):
     def _decode(self, lines: DataFrame) -> tuple[DataFrame, Column]:
         """The lines with their typed fields added, and the expression for their verdict."""
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def classify(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and a `verdict` to rows that have a `line` column."""
         decoded, verdict = self._decode(lines)
         fields = [name for name in decoded.columns if name not in (*lines.columns, "_record")]
@@ -45,7 +45,7 @@ class LineFormat(ABC):
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """One typed row per good line. Columns other than `line` are kept."""
-        return self.judge(lines).where(F.col("verdict") == GOOD).drop("line", "verdict")
+        return self.classify(lines).where(F.col("verdict") == GOOD).drop("line", "verdict")
 
     def lines_in(self, delivery: DataFrame) -> DataFrame:
         """This file's rows in a table of delivered lines."""

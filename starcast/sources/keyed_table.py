@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from starcast.errors import IncompleteOutput
 from starcast.operators.skew import spread_join
-from starcast.session import materialize
+from starcast.session import materialized_briefly
 from starcast.sources import storage
 
 _COMMIT_FILE = "_COMMITTED"
@@ -78,12 +78,16 @@ class KeyedTable:
         versions = self._current_versions()
         number = versions[-1].number + 1 if versions else 0
         rows = rows.withColumn("_version", F.lit(number))
-        compact = len(versions) > self.max_deltas
-        if compact:
-            rows = materialize(rows)
-            untouched = spread_join(self.read(), rows.select(*self.keys).distinct(), self.keys, "left_anti")
-            rows = rows.unionByName(untouched.withColumn("_version", F.lit(number - 1)))
-        kind = "delta" if versions and not compact else "full"
+        if len(versions) <= self.max_deltas:
+            self._commit(rows, number, "delta" if versions else "full", change_id)
+            return
+        with materialized_briefly(rows) as changed:
+            untouched = spread_join(self.read(), changed.select(*self.keys).distinct(), self.keys, "left_anti")
+            whole = changed.unionByName(untouched.withColumn("_version", F.lit(number - 1)))
+            self._commit(whole, number, "full", change_id)
+
+    def _commit(self, rows: DataFrame, number: int, kind: str, change_id: str) -> None:
+        # Every attempt gets its own folder, so what a stopped one left is never touched or read.
         path = f"{self.path}/{number:010d}.{kind}.{uuid.uuid4().hex[:8]}.{change_id}"
         rows.write.parquet(path)
         storage.write_text(self.spark, f"{path}/{_COMMIT_FILE}", rows.schema.toNullable().toDDL())

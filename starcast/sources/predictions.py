@@ -48,7 +48,7 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Fal
     if not single_file:
         rows.write.options(**_VERBATIM).csv(path, mode="overwrite")
         return
-    with storage.StagingFolder(spark, path) as folder:
+    with storage.ScratchFolder(spark, path) as folder:
         rows.repartition(1).write.options(**_VERBATIM).csv(folder, mode="append")
         (part,) = filter(_is_part, storage.list_names(spark, folder))
         storage.publish(spark, f"{folder}/{part}", path)

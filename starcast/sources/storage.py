@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -43,7 +43,7 @@ def publish(spark: SparkSession, staged_file: str, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small document, such as a model or a report, completely or not at all."""
-    with StagingFolder(spark, path) as folder:
+    with ScratchFolder(spark, path) as folder:
         file_system, location = _locate(spark, f"{folder}/document")
         stream = file_system.create(location)
         try:
@@ -62,15 +62,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-class StagingFolder:
-    """A new, uniquely named folder beside a target. It is the only thing that this library deletes."""
+class ScratchFolder:
+    """A new folder with a unique name after `prefix`. Such folders are all that this library deletes.
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        self._path = f"{target}.staging-{uuid.uuid4().hex}"
+    It lasts for a `with` block, or `until_exit`.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        self._path = f"{prefix}.scratch-{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self._path)
+        self._file_system.mkdirs(self._location)
+
+    def until_exit(self) -> str:
+        self._file_system.deleteOnExit(self._location)
+        return self._path
 
     def __enter__(self) -> str:
-        self._file_system.mkdirs(self._location)
         return self._path
 
     def __exit__(self, *_: object) -> None:

@@ -27,8 +27,8 @@ def ingest_ratings(lines: DataFrame, table_path: str, checkpoint: str) -> DataSt
     One table for both means one commit for both; `ingested_ratings` and `quarantined_lines` each
     read only their own partitions.
     """
-    judged = formats.RATINGS.judge(lines).where(F.col("verdict") != formats.HEADER)
-    rows = judged.withColumn("line", F.when(F.col("verdict") != formats.GOOD, F.col("line")))
+    classified = formats.RATINGS.classify(lines).where(F.col("verdict") != formats.HEADER)
+    rows = classified.withColumn("line", F.when(F.col("verdict") != formats.GOOD, F.col("line")))
     return _append(rows, table_path, checkpoint).partitionBy("verdict")
 
 

@@ -1,12 +1,13 @@
 """Streams that keep a KeyedTable of running figures up to date.
 
 Each function returns a writer; choose a trigger and call `start()`. A batch writes only the keys
-that it changed, under its batch number, so a batch that is replayed after a stop counts once. A
-table therefore belongs to one `checkpoint`. There are no watermarks: a row counts however late it is.
+that it changed, under its own id, so a batch that is replayed after a stop counts once. There are no
+watermarks: a row counts however late it is.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from starcast.functions.accuracy import bucket_counts, midpoint, rmse
 from starcast.operators.datasets import FeatureTables, by_entity
 from starcast.operators.features import checkin_totals, labelled
 from starcast.schema import ENTITY, LABEL, PAIR
-from starcast.session import materialize
+from starcast.session import materialized_briefly
+from starcast.sources import storage
 from starcast.sources.keyed_table import KeyedTable
 
 
@@ -62,7 +64,9 @@ def track_rating_averages(ratings: DataFrame, table_path: str, checkpoint: str)
 
     def apply(batch: DataFrame, change_id: str) -> None:
         if not current.has(change_id):
-            current.upsert(_newer_ratings(batch, current), change_id)
+            latest = batch.groupBy(*PAIR).agg(F.max(F.struct("rated_at", LABEL)).alias("rating"))
+            with materialized_briefly(latest) as arrived:
+                current.upsert(_newer_ratings(arrived, current), change_id)
         changes = by_entity(current.written_by(change_id), "added_reviews", "added_stars")
         entries = changes.selectExpr(*ENTITY, "added_reviews AS review_count", "added_stars AS total_stars")
         if totals.exists():
@@ -78,11 +82,9 @@ def rating_averages(spark: SparkSession, table_path: str) -> DataFrame:
     return totals.selectExpr(*ENTITY, "review_count", "total_stars / review_count AS average_stars")
 
 
-def _newer_ratings(batch: DataFrame, current: KeyedTable) -> DataFrame:
+def _newer_ratings(arrived: DataFrame, current: KeyedTable) -> DataFrame:
     """The pairs whose current `rating` this batch sets, with what that adds to counts and sums of stars."""
-    arrived = batch.groupBy(*PAIR).agg(F.max(F.struct("rated_at", LABEL)).alias("rating"))
     if current.exists():
-        arrived = materialize(arrived)
         held = current.read(matching=arrived).selectExpr(*PAIR, "rating AS held")
         arrived = arrived.join(held, list(PAIR), "left")
     else:
@@ -104,8 +106,12 @@ def _store_updates(figures: DataFrame, table: KeyedTable, checkpoint: str) -> Da
 
 
 def _for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint: str) -> DataStreamWriter:
-    writer = rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    return writer.option("checkpointLocation", checkpoint)
+    def identify(batch: DataFrame, number: int) -> None:
+        # Batch numbers start again with a new checkpoint, so they are unique only with its stream's id.
+        stream_id = json.loads(storage.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
+        apply(batch, f"{stream_id}-{number}")
+
+    return rows.writeStream.foreachBatch(identify).option("checkpointLocation", checkpoint)
 
 
 def _activity_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -129,6 +129,7 @@ def test_a_saved_model_predicts_the_same_and_a_cut_off_one_is_refused(spark, tmp
     shares = loaded.importance()
     assert shares["constant"] == 0 and sum(shares.values()) == pytest.approx(1) and max(shares, key=shares.get) == "a"
 
+    # A made-up accident: the file loses its end.
     (tmp_path / "cut.json").write_text(path.read_text()[:-9])
     for name in ("cut.json", "missing.json"):
         with pytest.raises(IncompleteOutput):

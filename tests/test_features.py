@@ -1,4 +1,4 @@
-"""Features of hand-written rows, and of generated attributes against plain Python."""
+"""Features of hand-written rows, and of generated attributes against plain Python. Broken texts are made up."""
 
 import json
 from collections import Counter

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from starcast.operators.ordering import running_totals, top_per_group
 from starcast.operators.skew import hot_keys, pinned_for_joins, spread_join
 from starcast.plans import features, quality
-from starcast.session import shared_folder, small_frame, work_path
-from starcast.sources import formats
+from starcast.session import materialized_briefly, shared_folder, small_frame, work_path
+from starcast.sources import formats, storage
 from starcast.sources.tables import StoredTables
 from tests.helpers import assert_rows, data_dir, session_conf
 
@@ -87,6 +87,13 @@ def test_work_goes_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
 
 
+def test_a_brief_table_is_gone_afterwards(spark):
+    with materialized_briefly(spark.range(5)) as rows:
+        files = rows.inputFiles()
+        assert rows.count() == 5 and all(storage.exists(spark, file) for file in files)
+    assert files and not any(storage.exists(spark, file) for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

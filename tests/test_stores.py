@@ -78,6 +78,8 @@ def test_the_last_good_line_of_a_user_wins(spark, tiny, tmp_path):
     for _ in range(2):
         store.merge(delivery(spark, {"user.json": lines}), "monday")
         assert_rows(store.read_with_origin("monday").select("user_id", "num_fans_user", "origin"), expected)
+    with pytest.raises(ValueError, match="account ages"):
+        UserStore(spark, str(tmp_path), AS_OF.replace(year=2020))
 
 
 def test_a_stopped_business_merge_counts_once_when_rerun(spark, tiny, tmp_path, monkeypatch):
