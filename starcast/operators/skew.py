@@ -7,7 +7,8 @@ hot keys works in all of these cases and leaves AQE as a second line of defence.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from starcast.session import stored_bytes, task_slots
 
+# The number of salts of each hot key, by the key's hash.
+HotKeys = Mapping[int, int]
+
 # A key with at least this many rows is hot.
 HOT_KEY_ROWS_CONF = "spark.starcast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
@@ -22,34 +26,37 @@ DEFAULT_HOT_KEY_ROWS = 2_000_000
 # Any key beyond the hottest thousand holds under 0.1% of the rows, and is joined in the plain way.
 MAX_SALTED_KEYS = 1000
 
-# Salts are hashed to tasks, so it takes a few per task to fill them evenly.
-SALTS_PER_TASK = 4
+# Salts are hashed to tasks, so it takes several per task to fill them evenly.
+SALTS_PER_TASK = 8
 
 _SAMPLED_ROWS_PER_HOT_KEY = 1000
 _STORED_BYTES_PER_ROW = 16
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys. They only steer rows to tasks, so an estimate from a sample will do.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the hot keys. They only steer rows to tasks, so an estimate from a sample will do.
 
+    A fixed number of salts is shared out by row count, which bounds the copies that a join makes.
     Streams, and inputs too small on disk to hold a hot key, are not scanned.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
     if rows.isStreaming or stored_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
-        return []
+        return {}
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = counts.where(F.col("count") >= limit * share).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return [row.key for row in hottest.collect()]
+    counts = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= limit * share)
+    hottest = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect())
+    salts, total = SALTS_PER_TASK * task_slots(spark), sum(hottest.values())
+    return {key: math.ceil(salts * count / total) for key, count in hottest.items()}
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """`rows.join(lookup, keys, how)` for an inner or any left join, with hot keys spread over all tasks.
+    """`rows.join(lookup, keys, how)` for an inner or any left join, with hot keys spread over the tasks.
 
-    The lookup rows of a hot key are copied to every salt. Pass `hot` if `rows` is costly to compute
-    and its hot keys are known from the table that it came from.
+    The lookup rows of a hot key are copied to each of its salts. Pass `hot` if `rows` is costly to
+    compute and its hot keys are known from the table that it came from.
     """
     keys = list(keys)
     hot = hot_keys(rows, keys) if hot is None else hot
@@ -73,15 +80,18 @@ def pinned_for_joins(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
         pinned.unpersist()
 
 
-def _salt_count(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
-    return F.when(F.xxhash64(*keys).isin(list(hot)), SALTS_PER_TASK * task_slots(rows.sparkSession)).otherwise(1)
+def _salt_count(keys: Sequence[str], hot: HotKeys) -> Column:
+    key = F.xxhash64(*keys)
+    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())).cast("array<int>"))
+    # A map is searched entry by entry, so ordinary keys are turned away by a set first.
+    return F.when(key.isin(list(hot)), salts[key]).otherwise(1)
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+def _salted(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     # The partition number separates exact copies and, unlike a random salt, survives a task retry.
-    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
-    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), _salt_count(rows, keys, hot)))
+    ids = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), _salt_count(keys, hot)))
 
 
-def _copied(lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
-    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salt_count(lookup, keys, hot) - 1)))
+def _copied(lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salt_count(keys, hot) - 1)))
