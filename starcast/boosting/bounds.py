@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,10 +31,10 @@ def greatest_lead(model: BoostedModel, benchmark: Mapping[str, float]) -> Column
         lowest_rival = np.where(rivals, leaves.value[:, None], np.inf).min(axis=0)
         trees.append(leaves._replace(value=leaves.value - lowest_rival))
 
-    @F.pandas_udf("double")
-    def lead(features: pd.DataFrame) -> pd.Series:
-        bins = to_bins(features.to_numpy(float).T, edges)
+    @F.arrow_udf("double")
+    def lead(*features: pa.Array) -> pa.Array:
+        bins = to_bins(features, edges)
         reachable = (np.where(tree.admit(bins, known), tree.value[:, None], -np.inf) for tree in trees)
-        return pd.Series(sum(leads.max(axis=0) for leads in reachable))
+        return pa.array(sum(leads.max(axis=0) for leads in reachable))
 
-    return lead(F.struct(*benchmark))
+    return lead(*benchmark)

@@ -85,8 +85,11 @@ class Booster:
             self._best_round = len(self.fold_mse)
 
     def _plant(self) -> Sapling:
-        count = max(1, int(self._settings.feature_share * len(self._features)))
-        features = tuple(sorted(self._random.choice(self._features, count, replace=False).tolist()))
+        # The draw is over all features, so models that lack some of them differ in nothing else.
+        shuffled = self._random.permutation(len(self._widths)).tolist()
+        drawn = shuffled[: int(self._settings.feature_share * len(shuffled))]
+        usable = [feature for feature in shuffled if feature in self._features]
+        features = tuple(sorted(set(drawn) & set(usable) or usable[:1]))
         stump = Tree(np.empty(0, SPLIT), (), np.zeros(1), np.zeros(1, np.int64))
         return Sapling(stump, features, row_draw=int(self._random.integers(2**32)) | 1)
 

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +39,12 @@ class BoostedModel:
         """Add the prediction, neither rounded nor clamped, to rows that have the features by name."""
         edges, base, trees = self.edges, self.base, self.trees
 
-        @F.pandas_udf("double")
-        def predicted_stars(features: pd.DataFrame) -> pd.Series:
-            rows = RowSets(to_bins(features.to_numpy(float).T, edges), [len(cuts) + 1 for cuts in edges])
-            return pd.Series(base + sum(tree.predict(rows) for tree in trees))
+        @F.arrow_udf("double")
+        def predicted_stars(*features: pa.Array) -> pa.Array:
+            batch = RowSets(to_bins(features, edges), [len(cuts) + 1 for cuts in edges])
+            return pa.array(base + sum(tree.predict(batch) for tree in trees))
 
-        return rows.withColumn(column, predicted_stars(F.struct(*self.features)))
+        return rows.withColumn(column, predicted_stars(*self.features))
 
     def first_trees(self, count: int) -> BoostedModel:
         """The model as it stood after `count` rounds."""

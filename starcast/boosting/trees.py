@@ -7,6 +7,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 LAST_BIN = 255
 
@@ -14,7 +15,7 @@ LAST_BIN = 255
 SPLIT = np.dtype([("leaf", np.int16), ("feature", np.int16), ("cut", np.uint8), ("gain", np.float64)])
 
 
-def to_bins(columns: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.ndarray:
+def to_bins(columns: Sequence[ArrayLike], edges: Sequence[np.ndarray]) -> np.ndarray:
     """Bin numbers as features x rows. Bin k holds the values in (edges[k-1], edges[k]]."""
     return np.array([np.searchsorted(cuts, column) for column, cuts in zip(columns, edges)], dtype=np.uint8)
 
