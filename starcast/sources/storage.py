@@ -33,12 +33,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def publish(spark: SparkSession, staged_file: str, path: str) -> None:
     """Give a finished file its final name in one step, so that readers never see part of it."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, target = _locate(spark, path)
+    _, source = _locate(spark, staged_file)
+    if not file_system.exists(target) and file_system.rename(source, target):
+        return
+    # Only Hadoop's newer interface, which not every store offers, can rename over an existing file.
+    hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
-    context.rename(hadoop.Path(staged_file), target, options)
+    context.rename(source, target, options)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -40,6 +40,10 @@ def assert_same_as_scoring_everything(spark, model, folder, k):
     assert sorted(picks.collect()) == sorted(expected)
 
 
+def test_on_the_stored_tables(spark, trained):
+    assert_same_as_scoring_everything(spark, trained.model, data_dir("sf0.01"), k=10)
+
+
 def test_with_a_dominant_city_and_repeated_profiles(spark, trained, skewed, as_if_large, monkeypatch):
     monkeypatch.setattr("starcast.operators.recommend._PIECE", 7)
     assert_same_as_scoring_everything(spark, trained.model, skewed, k=10)
