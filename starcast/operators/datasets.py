@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.attributes import DEFAULT_PRICE
 from starcast.operators import features
-from starcast.operators.skew import hot_keys, spread_join
+from starcast.operators.skew import hot_keys, spread_both_sides, spread_join
 from starcast.schema import ENTITY, FEATURES, LABEL, PAIR, FeatureOptions
 from starcast.session import materialize, side_by_side
 from starcast.sources.tables import Inputs
@@ -43,13 +43,14 @@ class FeatureTables:
 
         A stream cannot be searched for hot keys; `skewed_like` names a table that has the same ones.
         """
-        return look_up(rows, self.users, self.profile, "inner", skewed_like).selectExpr(*rows.columns, *FEATURES)
+        joined = look_up(rows, self.users, self.profile, "inner", skewed_like, repeats=True)
+        return joined.selectExpr(*rows.columns, *FEATURES)
 
     def attach_imputed(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """As `attach`, but an unknown user or business is flagged and gets `stand_ins`."""
         users = self.users.withColumn("user_known", F.lit(True))
         profile = self.profile.withColumn("business_known", F.lit(True))
-        joined = look_up(rows, users, profile, "left", skewed_like).selectExpr(
+        joined = look_up(rows, users, profile, "left", skewed_like, repeats=True).selectExpr(
             *rows.columns, "user_known", "business_known", *(f"double({name}) AS {name}" for name in FEATURES)
         )
         return joined.fillna({"user_known": False, "business_known": False, **self.stand_ins()})
@@ -73,14 +74,23 @@ class FeatureTables:
 
 
 def look_up(
-    rows: DataFrame, users: DataFrame, businesses: DataFrame, how: str, skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    users: DataFrame,
+    businesses: DataFrame,
+    how: str,
+    skewed_like: DataFrame | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
-    """Join rows with a table by user and a table by business, spreading the hot ids of `skewed_like` or `rows`."""
+    """Join rows with a table by user and a table by business, spreading the hot ids of `skewed_like` or `rows`.
+
+    `repeats` says that the two tables may hold an id any number of times.
+    """
+    join = spread_both_sides if repeats else spread_join
     ids = (rows if skewed_like is None else skewed_like).select(F.explode(F.array(*PAIR)).alias("id"))
     hot = hot_keys(ids, ["id"])
     # Users come first because they are narrower: their columns have to cross the second shuffle.
     for key, lookup in zip(PAIR, (users, businesses)):
-        rows = spread_join(rows, lookup, [key], how, hot)
+        rows = join(rows, lookup, [key], how, hot)
     return rows
 
 

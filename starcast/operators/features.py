@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starcast.errors import InvalidInput
 from starcast.functions import attributes as attr
 from starcast.functions.scalars import days_since, is_finite, parse_date
-from starcast.operators.skew import hot_keys, spread_join
+from starcast.operators.skew import hot_keys, spread_both_sides, spread_join
 from starcast.schema import (
     ATTIRE_FLAGS,
     BUSINESS_FEATURES,
@@ -102,14 +102,8 @@ def business_profile(features: DataFrame, totals: DataFrame, counts: DataFrame)
     A business gets one row per check-in record.
     """
     key = ["business_id"]
-    repeated, busy = hot_keys(features, key), hot_keys(totals, key)
-    with_photos = spread_join(features, counts, key, "left", repeated)
-    if busy:
-        # A left join cannot be split on its right side, so the matches are joined the other way round.
-        unvisited = spread_join(with_photos, totals.select(key).distinct(), key, "left_anti", repeated)
-        profile = spread_join(totals, with_photos, key, hot=busy).unionByName(unvisited, allowMissingColumns=True)
-    else:
-        profile = spread_join(with_photos, totals, key, "left", repeated)
+    repeated = hot_keys(features, key)
+    profile = spread_both_sides(spread_join(features, counts, key, "left", repeated), totals, key, "left", repeated)
     return profile.fillna(0, ["num_checkin", "num_photos"]).select("business_id", *PROFILE_FEATURES)
 
 

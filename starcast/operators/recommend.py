@@ -46,7 +46,8 @@ def top_recommendations(
 
     def scored(candidates: DataFrame) -> DataFrame:
         unrated = materialize(candidates.select(*PAIR).join(rated, list(PAIR), "left_anti"))
-        return model.predict(look_up(fan_out(unrated), users, profile, "inner")).select(*PAIR, "prediction")
+        rows = look_up(fan_out(unrated), users, profile, "inner", repeats=True)
+        return model.predict(rows).select(*PAIR, "prediction")
 
     def best(scores: DataFrame) -> DataFrame:
         highest = scores.groupBy(*PAIR).agg(F.max("prediction").alias("prediction"))

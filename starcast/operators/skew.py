@@ -65,6 +65,27 @@ def spread_join(
     return _salted(rows, keys, hot).join(_copied(lookup, keys, hot), [*keys, "_salt"], how).drop("_salt")
 
 
+def spread_both_sides(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """An inner or left `spread_join` with a lookup that may repeat a key very often itself.
+
+    Such crowded keys are joined the other way round, so that their lookup rows are the ones spread.
+    """
+    hot = hot_keys(rows, keys) if hot is None else hot
+    crowded = hot_keys(lookup, keys)
+    if not crowded:
+        return spread_join(rows, lookup, keys, how, hot)
+    is_crowded = F.xxhash64(*keys).isin(list(crowded))
+    crowd, their_rows = lookup.where(is_crowded), rows.where(is_crowded)
+    joined = spread_join(rows.where(~is_crowded), lookup.where(~is_crowded), keys, how, hot)
+    joined = joined.unionByName(spread_join(crowd, their_rows, keys, hot=crowded))
+    if how == "inner":
+        return joined
+    unmatched = spread_join(their_rows, crowd.select(*keys).distinct(), keys, "left_anti", hot)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 @contextmanager
 def pinned_for_joins(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Keep `rows` salted, partitioned and sorted by `key`, and yield a function that joins a lookup to them.

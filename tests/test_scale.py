@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.ordering import running_totals, top_per_group
-from starcast.operators.skew import hot_keys, pinned_for_joins, spread_join
+from starcast.operators.skew import hot_keys, pinned_for_joins, spread_both_sides, spread_join
 from starcast.plans import features, quality
 from starcast.session import materialized_briefly, shared_folder, small_frame, work_path
 from starcast.sources import formats, storage
@@ -49,6 +49,16 @@ def test_salting_changes_no_result(spark, as_if_large, how):
     assert_rows(spread_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_dominates_the_lookup_is_spread_too(spark, as_if_large, fixed_partitions, how):
+    rows = small_frame(spark, [(0,), (0,), (1,), (-1,), (None,)], "key bigint")
+    keys = "CASE WHEN id % 2 = 0 THEN 0 WHEN id < 3900 THEN id END AS key"
+    lookup = spark.range(0, 4000, 1, 64).selectExpr(keys, "id AS value")
+    joined = spread_both_sides(rows, lookup, ["key"], how)
+    assert_rows(joined, rows.join(lookup, "key", how).collect())
+    assert largest_task_share(joined) < 0.3
+
+
 def test_running_totals_split_a_dominant_group(spark, fixed_partitions):
     rows = [("big" if place % 10 else "small", place, place % 7) for place in range(500)]
     expected = []
