@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.session import stored_bytes, task_slots
+from starcast.session import task_slots
 
 # The number of salts of each hot key, by the key's hash.
 HotKeys = Mapping[int, int]
@@ -30,18 +30,16 @@ MAX_SALTED_KEYS = 1000
 SALTS_PER_TASK = 8
 
 _SAMPLED_ROWS_PER_HOT_KEY = 1000
-_STORED_BYTES_PER_ROW = 16
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the hot keys. They only steer rows to tasks, so an estimate from a sample will do.
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
+    """Find the keys with `limit` rows or more. They only steer rows to tasks, so a sample will do.
 
     A fixed number of salts is shared out by row count, which bounds the copies that a join makes.
-    Streams, and inputs too small on disk to hold a hot key, are not scanned.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
-    if rows.isStreaming or stored_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
+    limit = limit or int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
+    if rows.isStreaming:
         return {}
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     counts = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= limit * share)

@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -91,6 +91,24 @@ def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through_parquet(rows, folder)
 
 
+class Workspace(ExitStack):
+    """The intermediate tables of a `with` block. Each lasts until it is released or the block ends."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._held: dict[DataFrame, ExitStack] = {}
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        hold = self.enter_context(ExitStack())
+        table = hold.enter_context(materialized_briefly(rows))
+        self._held[table] = hold
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._held.pop(table).close()
+
+
 def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
