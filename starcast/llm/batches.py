@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starcast.llm.text import utf8_bytes
+from starcast.session import ship_library
 
 PORTION_BYTES = 1 << 20
 
@@ -48,6 +49,7 @@ def per_text(compute: Callable[[list[bytes]], pa.Array], column: str, result_typ
             for rows in portions(texts):
                 yield compute(texts[rows].to_pylist())
 
+    ship_library()
     return F.arrow_udf(in_portions, result_type)(utf8_bytes(column))
 
 

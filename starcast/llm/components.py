@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.joins import balanced_join
-from starcast.session import Workspace, materialize
+from starcast.session import Workspace, materialize, ship_library
 
 _EDGE_BYTES_AT_ONCE = 16 << 20
 
@@ -27,6 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns of one type, numbers or strings. Direction and repeats do not matter, and
     loops and edges with a null end are ignored. Every step is stored in the shared folder.
     """
+    ship_library()
     edges = edges.toDF("node", "parent").where(F.col("node") != F.col("parent"))
     with Workspace() as workspace:
         edges = workspace.materialize(_small_star(edges))

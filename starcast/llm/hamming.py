@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.batches import runs
 from starcast.llm.components import as_stars, connected_components
-from starcast.session import materialized_briefly, task_slots
+from starcast.session import materialized_briefly, ship_library, task_slots
 
 BITS = 64
 TILE_ROWS = 1024
@@ -36,6 +36,7 @@ def hamming_components(
 
     `tile_rows` and `segments` change the work, never the result.
     """
+    ship_library()
     widths = _segment_widths(segments or best_segment_count(fingerprints.count(), radius, tile_rows))
     counted = fingerprints.select(_population_counts(widths).alias("counts"), "fingerprint")
     ordered = counted.repartitionByRange("counts", "fingerprint").sortWithinPartitions("counts", "fingerprint")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starcast.llm.batches import PORTION_BYTES, per_text, portions
 from starcast.llm.context_tree import LONGEST_ORDER, ContextTree, gram_mask, gram_windows
 from starcast.llm.text import utf8_bytes
-from starcast.session import materialized_briefly
+from starcast.session import materialized_briefly, ship_library
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -81,6 +81,7 @@ def learn_languages(
     """
     if not 0 <= order <= LONGEST_ORDER:
         raise ValueError(f"the order must lie between 0 and {LONGEST_ORDER}")
+    ship_library()
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), utf8_bytes(text_col).alias("text"))
     counted = labelled.dropna().mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
     masks = F.posexplode(F.lit([gram_mask(shorter) for shorter in range(order + 1)])).alias("order", "mask")

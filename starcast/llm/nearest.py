@@ -24,7 +24,7 @@ from starcast.llm.batches import list_array
 from starcast.llm.kd_tree import KdTree
 from starcast.llm.projected_search import Projection, Shard
 from starcast.operators.ordering import top_per_group
-from starcast.session import Workspace, materialize, task_slots
+from starcast.session import Workspace, materialize, ship_library, task_slots
 
 _QUERIES_AT_ONCE = 1024
 _SAMPLE_ROWS_PER_CELL = 16
@@ -84,6 +84,7 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be positive")
+    ship_library()
     stored, asked = (_usable(rows, id_col, vector_col) for rows in (vectors, queries))
     with Workspace() as workspace:
         stored, asked = workspace.materialize(stored), workspace.materialize(asked)

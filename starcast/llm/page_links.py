@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.session import ship_library
+
 # Comments, scripts and styles are matched only to be passed over. Group 1 is a tag that may declare a link.
 _TAGS = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|style\b.*?(?:</style|\z)"
@@ -31,6 +33,7 @@ def declared_links(pages: DataFrame) -> DataFrame:
     def resolve(urls: pa.Array, tags: pa.Array) -> pa.Array:
         return pa.array(map(link_targets, urls.to_pylist(), tags.to_pylist()), pa.list_(pa.string()))
 
+    ship_library()
     targets = F.arrow_udf(resolve, "array<string>")(F.make_valid_utf8("url"), F.make_valid_utf8("tags"))
     declaring = pages.where(F.col("url").isNotNull() & (F.col("tags") != ""))
     return declaring.select("url", F.explode(targets).alias("target"))

@@ -19,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starcast.llm.batches import list_array, per_text
 from starcast.llm.piece_normalizer import NO_NORMALIZATION, Normalizer
+from starcast.session import ship_library
 
 OUTPUT_TYPES = {
     "ids": "array<int>",
@@ -61,6 +62,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> Dat
         codec = _codec(model.value)
         return pa.array((codec.decode(ids.values.to_numpy()) for ids in lists), pa.string())
 
+    ship_library()
     ids = F.coalesce(F.array_compact(ids_col), F.array())
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids))
 

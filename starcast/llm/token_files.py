@@ -33,7 +33,7 @@ from starcast.llm.batches import PORTION_BYTES, portions, word_lists
 from starcast.llm.seekable import FrameReader, FrameWriter
 from starcast.llm.text import utf8_bytes
 from starcast.operators.ordering import running_totals
-from starcast.session import task_slots
+from starcast.session import ship_library, task_slots
 from starcast.sources import storage
 
 _REMEMBERED_WORDS = 1_000_000
@@ -71,6 +71,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     tokenizer = Path(token_format.tokenizer_path).read_text(encoding="utf-8")
     id_bytes = TokenEncoder(tokenizer, token_format).id_type.itemsize
+    ship_library()
     write = partial(
         _write_partition,
         uri=storage.full_uri(spark, f"{folder}/tokens"),
@@ -103,6 +104,7 @@ def read_token_files(
     """
     if not storage.exists(spark, f"{folder}/files/_SUCCESS"):
         raise IncompleteOutput(f"{folder} holds no finished token files")
+    ship_library()
     places = spark.read.parquet(f"{folder}/documents")
     if wanted is not None:
         ids = wanted.select(F.col(id_col).alias("wanted")).distinct()

@@ -6,20 +6,24 @@ disk, so that losing an executor costs only its running tasks.
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from functools import lru_cache
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.sources.storage import ScratchFolder
+from starcast.sources.storage import ScratchFolder, write_bytes
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -74,6 +78,22 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library() -> None:
+    """Make this library importable in tasks, so that executors need not have it installed."""
+    _ship_to(SparkSession.active().sparkContext)
+
+
+@lru_cache(maxsize=1)
+def _ship_to(context: SparkContext) -> None:
+    spark, package, content = SparkSession.active(), Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{ScratchFolder(spark, f'{shared_folder(spark)}/library').until_exit()}/{package.name}-tasks.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several readers, and keep them until the application ends.
 

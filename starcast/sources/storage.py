@@ -52,12 +52,16 @@ def publish(spark: SparkSession, staged_file: str, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small document, such as a model or a report, completely or not at all."""
     with ScratchFolder(spark, path) as folder:
         file_system, location = _locate(spark, f"{folder}/document")
         stream = file_system.create(location)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         publish(spark, f"{folder}/document", path)

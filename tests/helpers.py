@@ -17,7 +17,9 @@ from starcast.sources.tables import TABLE_SCHEMAS
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01")
+    return os.path.join(root, scale)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
