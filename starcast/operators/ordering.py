@@ -11,9 +11,9 @@ from starcast.session import materialize
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str], inclusive: bool = True
 ) -> DataFrame:
-    """Add `<amount>_so_far` (up to and including the row) and `<amount>_total` within each group.
+    """Add `<amount>_so_far` (with the row's own amount if `inclusive`) and `<amount>_total` within each group.
 
     A window over `keys` would sort a whole group in one task. Here the rows are cut into ranges of
     even size, each range is summed on its own, and only one subtotal per range and group is
@@ -32,8 +32,9 @@ def running_totals(
             *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )
-    within = Window.partitionBy(place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in amounts}
+    within = Window.partitionBy(place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    in_range = {f"{name}_so_far": F.coalesce(F.sum(name).over(within), F.lit(0)) for name in amounts}
+    so_far = {column: F.col(column) + amount for column, amount in in_range.items()}
     return ranged.join(offsets, place).withColumns(so_far).drop("_range")
 
 

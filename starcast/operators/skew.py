@@ -8,8 +8,10 @@ hot keys works in all of these cases and leaves AQE as a second line of defence.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +35,28 @@ _SAMPLED_ROWS_PER_HOT_KEY = 1000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
-    """Find the keys with `limit` rows or more. They only steer rows to tasks, so a sample will do.
+    """Find the keys with `limit` rows or more. This runs a job, so `rows` should be a stored table."""
+    return hot_keys_of_each([rows.select(*keys)], limit)[0]
 
-    A fixed number of salts is shared out by row count, which bounds the copies that a join makes.
+
+def hot_keys_of_each(tables: Sequence[DataFrame], limit: int | None = None) -> list[HotKeys]:
+    """The hot keys of several tables that have only key columns, from one job.
+
+    They only steer rows to tasks, so a sample will do. A fixed number of salts is shared out by row
+    count, which bounds the copies that a join makes.
     """
-    spark = rows.sparkSession
+    spark = tables[0].sparkSession
     limit = limit or int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
-    if rows.isStreaming:
-        return {}
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= limit * share)
-    hottest = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect())
-    salts, total = SALTS_PER_TASK * task_slots(spark), sum(hottest.values())
-    return {key: math.ceil(salts * count / total) for key, count in hottest.items()}
+    hashes = (rows.selectExpr(f"{number} AS table", "xxhash64(*) AS key") for number, rows in enumerate(tables))
+    counts = reduce(DataFrame.union, hashes).sample(share, seed=0).groupBy("table", "key").count()
+    hottest = counts.where(F.col("count") >= limit * share).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
+    salts, totals, found = SALTS_PER_TASK * task_slots(spark), Counter(), [{} for _ in tables]
+    for table, _, count in hottest:
+        totals[table] += count
+    for table, key, count in hottest:
+        found[table][key] = math.ceil(salts * count / totals[table])
+    return found
 
 
 def spread_join(
@@ -53,8 +64,8 @@ def spread_join(
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for an inner or any left join, with hot keys spread over the tasks.
 
-    The lookup rows of a hot key are copied to each of its salts. Pass `hot` if `rows` is costly to
-    compute and its hot keys are known from the table that it came from.
+    The lookup rows of a hot key are copied to each of its salts. Unless `rows` is a stored table, pass
+    as `hot` the hot keys of the table that it came from.
     """
     keys = list(keys)
     hot = hot_keys(rows, keys) if hot is None else hot
@@ -64,14 +75,14 @@ def spread_join(
 
 
 def spread_both_sides(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", known: Sequence[HotKeys] = ()
 ) -> DataFrame:
     """An inner or left `spread_join` with a lookup that may repeat a key very often itself.
 
     Such crowded keys are joined the other way round, so that their lookup rows are the ones spread.
+    `known` gives the hot keys of `rows` and of `lookup`, unless both are stored tables.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
-    crowded = hot_keys(lookup, keys)
+    hot, crowded = known or hot_keys_of_each([rows.select(*keys), lookup.select(*keys)])
     if not crowded:
         return spread_join(rows, lookup, keys, how, hot)
     is_crowded = F.xxhash64(*keys).isin(list(crowded))
