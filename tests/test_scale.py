@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.ordering import running_totals, top_per_group
+from starcast.operators.sieve import SIEVE_WORDS_CONF, Sieve
 from starcast.operators.skew import hot_keys, pinned_for_joins, spread_both_sides, spread_join
 from starcast.plans import features, quality
 from starcast.session import materialized_briefly, shared_folder, small_frame, work_path
@@ -59,6 +60,13 @@ def test_a_key_that_dominates_the_lookup_is_spread_too(spark, as_if_large, fixed
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_sieve_passes_all_members_and_few_strangers(spark):
+    with session_conf(spark, {SIEVE_WORDS_CONF: 256}):
+        sieve = Sieve.of(spark.range(1000), F.col("id"))
+    passed = {row.id for row in sieve.sift(spark.range(11_000), F.col("id")).collect()}
+    assert passed >= set(range(1000)) and len(passed) < 1300
+
+
 def test_running_totals_split_a_dominant_group(spark, fixed_partitions):
     rows = [("big" if place % 10 else "small", place, place % 7) for place in range(500)]
     expected = []
