@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.joins import Sieve, balanced_join
+from starcast.llm.joins import balanced_join
 from starcast.llm.text import ascii_lower, text_or_empty
 from starcast.operators.ordering import top_per_group
+from starcast.operators.sieve import Sieve
 from starcast.session import materialize, materialized_briefly
 
 PREFIX_CHARS = 128
@@ -81,8 +82,8 @@ def _refine(docs: DataFrame, payload: Column, text_col: str, prefix_chars: int)
     )
     length, outline = F.col("length"), F.struct("length", "prefix")
     with materialized_briefly(rows.select("length", "prefix")) as outlines:
-        same_length = Sieve(_shared(outlines, "length"), length).sift(outlines, length)
-        same_prefix = Sieve(_shared(same_length, "length", "prefix"), outline)
+        same_length = Sieve.of(_shared(outlines, "length"), length).sift(outlines, length)
+        same_prefix = Sieve.of(_shared(same_length, "length", "prefix"), outline).stored()
     return same_prefix.attach(rows, outline).select("payload", "text", Sieve.passes(outline).alias("survives"))
 
 

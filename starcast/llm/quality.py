@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import list_array, per_text
-from starcast.llm.joins import Sieve, balanced_join
+from starcast.llm.joins import balanced_join
 from starcast.llm.text_statistics import STATISTICS, text_statistics
+from starcast.operators.sieve import Sieve
 from starcast.session import Workspace
 
 # A statistic that hardly varies among the labelled rows must not be blown up by standardising it.
@@ -125,7 +126,7 @@ def isotonic_curve(groups: list[tuple[float, float, float]]) -> tuple[np.ndarray
 def _examples(texts: DataFrame, marks: DataFrame, workspace: Workspace) -> DataFrame:
     """`statistics, y` of the labelled rows. Texts are measured where they lie, and only figures are shuffled."""
     statistics = per_text(lambda rows: list_array([*map(text_statistics, rows)], np.float64), "text", "array<double>")
-    likely = Sieve(marks, F.col("id")).sift(texts, F.col("id"))
+    likely = Sieve.of(marks, F.col("id")).sift(texts, F.col("id"))
     measured = workspace.materialize(likely.select("id", statistics.alias("statistics")))
     return workspace.materialize(balanced_join(measured, marks, "id").select("statistics", "y"))
 

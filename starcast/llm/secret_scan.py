@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.joins import Sieve
 from starcast.llm.text import text_or_empty
 from starcast.llm.trigrams import ANY_TEXT, build_index, search_index, trigram_query
+from starcast.operators.sieve import Sieve
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def scan_secrets(
     if queries:
         if index is None:
             index = build_index(rows, set().union(*(query.trigrams for query in queries.values())), "id")
-        candidates = Sieve(search_index(index, queries), F.col("id"), F.col("query"))
+        candidates = Sieve.of(search_index(index, queries), F.col("id"), F.col("query")).stored()
         rows = candidates.attach(rows, F.col("id"))
 
     found = []

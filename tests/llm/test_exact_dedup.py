@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm.exact_dedup import drop_exact_copies, find_exact_copies
-from starcast.llm.joins import SIEVE_WORDS_CONF, Sieve, balanced_join
+from starcast.llm.joins import balanced_join
+from starcast.operators.sieve import SIEVE_WORDS_CONF
 from tests.helpers import assert_rows, session_conf
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_extras
 
@@ -46,13 +47,6 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
     assert [row.keep_id for row in rows] == [0, 1, 2, 5, 4, 5]
 
 
-def test_a_sieve_passes_all_members_and_few_strangers(spark):
-    with session_conf(spark, {SIEVE_WORDS_CONF: 256}):
-        sieve = Sieve(spark.range(1000), F.col("id"))
-    passed = {row.id for row in sieve.sift(spark.range(11_000), F.col("id")).collect()}
-    assert passed >= set(range(1000)) and len(passed) < 1300
-
-
 def test_a_group_with_a_third_of_the_rows_is_spread(spark):
     rows = spark.range(0, 30_000, 1, 64).selectExpr("if(id % 3 = 0, 0, id) AS key")
     with session_conf(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
