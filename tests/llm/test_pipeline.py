@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starcast.llm.corpus import read_table
 from starcast.session import small_frame
 from tests.helpers import assert_rows, data_dir
 from tests.llm import test_simhash
@@ -39,10 +41,13 @@ def write_corpus(spark, folder, rows):
     return str(folder)
 
 
-def test_on_the_stored_documents(spark, tmp_path):
-    kept = {row.doc_id for row in stage_results(spark, data_dir("sf0.01"), tmp_path)}
-    labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet").collect()
-    outcomes = Counter((row.quality, row.doc_id in kept) for row in labels)
+def test_on_the_stored_documents_with_added_near_copies(spark, tmp_path):
+    docs, labels = (read_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
+    edits = {"doc_id": F.col("doc_id") + 10**9, "text": F.concat("text", F.lit(" Edited."))}
+    docs.union(docs.where("n_chars > 8000").withColumns(edits)).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {row.doc_id for row in stage_results(spark, str(tmp_path), tmp_path / "out")}
+    outcomes = Counter((row.quality, row.doc_id in kept) for row in labels.collect())
     assert outcomes[1, False] <= 0.02 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 

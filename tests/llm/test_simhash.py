@@ -16,7 +16,7 @@ from tests.llm.samples import ODD_DOCUMENTS, components, documents, prose, with_
 
 ROWS = [
     *ODD_DOCUMENTS,
-    *((100 + number, f"{prose(7, 1200)} edit{number % 25}", "en", "web") for number in range(150)),
+    *((100 + number, f"{number % 25} {prose(7, 1200)} edit{number % 25} end", "en", "web") for number in range(150)),
     *((300 + number, prose(number + 10), "en", "web") for number in range(30)),
 ]
 
