@@ -13,9 +13,10 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from functools import lru_cache
+from contextvars import ContextVar, copy_context
+from functools import lru_cache, wraps
 from pathlib import Path
-from typing import TypeVar
+from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from starcast.sources.storage import ScratchFolder, write_bytes
 
+Arguments = ParamSpec("Arguments")
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -51,6 +53,9 @@ SQL_DEFAULTS = {
 
 _MIN_TASK_BYTES = 64 << 10
 _ROW_GROUP_BYTES = 128 << 20
+_JOBS_AT_ONCE = 6
+
+_open_workspace: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -78,6 +83,11 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    return ScratchFolder(spark, f"{shared_folder(spark)}/{purpose}").until_exit()
+
+
 def ship_library() -> None:
     """Make this library importable in tasks, so that executors need not have it installed."""
     _ship_to(SparkSession.active().sparkContext)
@@ -89,18 +99,32 @@ def _ship_to(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{ScratchFolder(spark, f'{shared_folder(spark)}/library').until_exit()}/{package.name}-tasks.zip"
+    path = f"{lasting_folder(spark, 'library')}/{package.name}-tasks.zip"
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for several readers, and keep them until the application ends.
+    """Compute rows once, for several readers, and keep them until the `tidy` query or the application ends.
 
     Going through Parquet gives those readers column pruning and the planner a true size.
     """
-    spark = rows.sparkSession
-    return _through_parquet(rows, ScratchFolder(spark, f"{shared_folder(spark)}/table").until_exit())
+    if workspace := _open_workspace.get():
+        return workspace.materialize(rows)
+    return _through_parquet(rows, lasting_folder(rows.sparkSession, "table"))
+
+
+def tidy(query: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a query store its result, and release every table that was materialised on the way to it."""
+
+    @wraps(query)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with Workspace() as workspace:
+            inner = copy_context()
+            inner.run(_open_workspace.set, workspace)
+            return materialize(inner.run(query, *args, **kwargs))
+
+    return run
 
 
 @contextmanager
@@ -143,8 +167,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def side_by_side(job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run a few independent Spark jobs at once, so that one's last tasks do not leave the cluster idle."""
     session = SparkSession.active()
-    with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(session)(job), item) for item in items]
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(session)(job), item) for item in items]
         return [future.result() for future in running]
 
 

@@ -73,6 +73,20 @@ def session_conf(spark: SparkSession, settings: dict[str, object]) -> Iterator[N
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def executed_metric(rows: DataFrame, node_name: str, metric: str) -> list[int]:
+    """Compute the rows, and return a metric of each step of their plan whose name starts with `node_name`."""
+    with session_conf(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        rows = rows.select("*")
+        rows.collect()
+    values, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName().startswith(node_name):
+            values.append(node.metrics().apply(metric).value())
+    return values
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (int, float))]
     return exact, [round(value, 6) for value in row if isinstance(value, (int, float))]
