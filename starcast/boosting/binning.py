@@ -11,12 +11,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.errors import NotEnoughData
+from starcast.errors import InvalidInput, NotEnoughData
 
 # Values within about 0.1% of each other share a bucket, which bounds the buckets whatever the rows.
 _BUCKETS_PER_E_FOLD = 1024
 # The range of the labels is divided into 2**22 units, about the precision of a 32-bit float.
 _LABEL_BITS = 22
+# Leaf values are whole units, so ordinary labels must lie this many apart for a tree to tell them apart.
+_FEWEST_UNITS_APART = 256
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,25 @@ def describe(table: DataFrame, features: Sequence[str], folds: int, bins: int) -
     edges = tuple(_edges(training.loc[position].sort_values("top"), bins) for position in range(len(features)))
     label_range = np.ptp(training.loc[len(features)].top) or 1.0
     unit = 2.0 ** (math.ceil(math.log2(label_range)) - _LABEL_BITS)
+    _check_precision(training.loc[len(features)], unit)
     return Layout(edges, by_fold.rows.to_numpy(), by_fold.total.to_numpy(), unit)
 
 
+def _check_precision(labels: pd.DataFrame, unit: float) -> None:
+    """Refuse labels whose outliers make the unit too coarse for the typical distance from the median."""
+
+    def median(values: pd.Series) -> float:
+        return np.quantile(values, 0.5, weights=labels.rows[values.index], method="inverted_cdf")
+
+    labels = labels.reset_index(drop=True)
+    distances = (labels.top - median(labels.top)).abs()
+    if distances.any() and (typical := median(distances[distances > 0])) < _FEWEST_UNITS_APART * unit:
+        raise InvalidInput(
+            f"labels run from {labels.top.min():g} to {labels.top.max():g} but typically differ by {typical:g}, "
+            "which cannot be fitted precisely; remove or clamp the outliers"
+        )
+
+
 def _edges(buckets: pd.DataFrame, bins: int) -> np.ndarray:
     """A bin per bucket if there are few, else bins of near-equal frequency. The last bin is open-ended."""
     tops, so_far = buckets.top.to_numpy(), buckets.rows.to_numpy().cumsum()

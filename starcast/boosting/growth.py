@@ -28,6 +28,7 @@ class Booster:
         patience: int | None = None,
     ) -> None:
         self.mean_label = layout.mean_label(fitted_folds)
+        self.fitted_rows = int(layout.fold_rows[fitted_folds].sum())
         self.trees: list[Tree] = []
         self.fold_mse: list[np.ndarray] = []
         self._settings = settings

@@ -22,7 +22,7 @@ _FORMAT_VERSION = 1
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel:
-    """Predicts `base`, the mean training label, plus one leaf value from each tree.
+    """Predicts `base`, the mean label of its `training_rows`, plus one leaf value from each tree.
 
     Its size is bounded by its settings, whatever the data: trees x 2**max_depth leaves.
     `options` tells how its features were built, such as the time that account ages run up to.
@@ -33,6 +33,7 @@ class BoostedModel:
     base: float
     trees: tuple[Tree, ...]
     settings: TreeSettings
+    training_rows: int | None = None
     options: FeatureOptions | None = None
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
@@ -64,6 +65,7 @@ class BoostedModel:
             "features": self.features,
             "options": self.options and self.options._asdict() | {"as_of": self.options.as_of.isoformat()},
             "settings": asdict(self.settings),
+            "training_rows": self.training_rows,
             "base": self.base,
             "edges": self.edges,
             "trees": self.trees,
@@ -87,6 +89,7 @@ class BoostedModel:
             base=document["base"],
             trees=tuple(_load_tree(*tree) for tree in document["trees"]),
             settings=TreeSettings(**document["settings"]),
+            training_rows=document.get("training_rows"),
             options=options and FeatureOptions(**options | {"as_of": datetime.fromisoformat(options["as_of"])}),
         )
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from starcast.boosting.trees import LAST_BIN
+
 # Trees that start together cannot see each other's splits, so their learning rates may not add up to more.
 MAX_STEP_PER_PASS = 0.8
 
@@ -15,6 +17,7 @@ class TreeSettings:
     Each tree draws `row_share` of the rows and `feature_share` of the features. `l1` and `l2`
     penalise leaf values. Up to `trees_per_pass` trees are started with every pass over the rows,
     while earlier ones are still growing; 0 finishes each tree before starting the next.
+    A feature is cut into at most `bins` ranges of values, between which trees can split.
     """
 
     trees: int = 100
@@ -28,12 +31,15 @@ class TreeSettings:
     min_gain: float = 1e-6
     seed: int = 0
     trees_per_pass: int = 2
+    bins: int = 32
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_leaf_rows < 1:
             raise ValueError("trees and min_leaf_rows must be at least 1")
         if not 1 <= self.max_depth <= 10:
             raise ValueError("max_depth must lie between 1 and 10")
+        if not 2 <= self.bins < LAST_BIN:
+            raise ValueError(f"bins must be at least 2 and below {LAST_BIN}")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
             raise ValueError("learning_rate, row_share and feature_share must lie in (0, 1]")
         if min(self.l1, self.l2, self.min_gain, self.trees_per_pass) < 0:

@@ -3,33 +3,34 @@
 Growing one level of one tree per pass takes 2,200 passes for 275 trees of depth 8. Here every pass
 deepens all unfinished trees by one level and starts a few more, which takes 49. A tree chooses its
 splits on the residuals left by the earlier trees as far as they have grown; its leaf values are
-then fitted to the exact residuals of all earlier trees. Several models share the same passes.
+then fitted to the exact residuals of all earlier trees. The models of a team share their passes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.boosting.binning import Layout, describe
 from starcast.boosting.growth import Booster
 from starcast.boosting.model import BoostedModel
 from starcast.boosting.passes import BinnedRows
 from starcast.boosting.settings import TreeSettings
-from starcast.boosting.trees import LAST_BIN
 from starcast.errors import NotEnoughData
 from starcast.schema import FEATURES, LABEL
-from starcast.session import materialize, side_by_side
+from starcast.session import materialized_briefly, side_by_side, task_slots
 
-DEFAULT_BINS = 32
 PASSES_PER_CHECKPOINT = 13
 MODELS_PER_TEAM = 6
 MAX_TEAMS = 4
+COPIES_PER_PIECE = 100_000
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,59 @@ class Fit:
         return 1 + int(self.validation_mse[:limit].argmin())
 
 
+@dataclass(frozen=True)
+class TrainingTable:
+    """Training and validation rows that were stored and summarised once, for any number of fits."""
+
+    rows: DataFrame
+    layout: Layout
+    features: Sequence[str]
+
+    def fit(self, trials: Sequence[Trial], patience: int | None = None) -> list[Fit]:
+        """With `patience`, a trial stops that many trees after its best round on the validation rows."""
+        layout, folds = self.layout, len(self.layout.fold_rows) - 1
+        if patience and not layout.fold_rows[folds]:
+            raise NotEnoughData("early stopping needs labelled validation rows")
+
+        boosters = []
+        for trial in trials:
+            usable = [index for index, name in enumerate(self.features) if name not in trial.without]
+            fitted_folds = np.array([fold not in (trial.held_out, folds) for fold in range(folds + 1)])
+            boosters.append(Booster(trial.settings, layout, usable, fitted_folds, patience))
+
+        # Many models are fitted in a few teams, so that one team's tasks run while another's splits are chosen.
+        teams = min(MAX_TEAMS, math.ceil(len(trials) / MODELS_PER_TEAM))
+        cores = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / min(teams, 2))
+
+        def boost_team(team: list[Booster]) -> None:
+            _boost(BinnedRows(self.rows, layout, [booster.mean_label for booster in team], cores), team)
+
+        side_by_side(boost_team, [boosters[first::teams] for first in range(teams)])
+        return [_finish(booster, trial.settings, layout, self.features) for booster, trial in zip(boosters, trials)]
+
+
+@contextmanager
+def training_table(
+    rows: DataFrame,
+    settings: Sequence[TreeSettings],
+    features: Sequence[str] = FEATURES,
+    folds: int = 1,
+    validation: DataFrame | None = None,
+) -> Iterator[TrainingTable]:
+    """Store `rows`, dealt evenly into `folds`, for fits with these settings. Validation rows are only evaluated."""
+    bins, *other_bins = {each.bins for each in settings}
+    if other_bins:
+        raise ValueError("models that are fitted together must have the same number of bins")
+    rows = rows.select(LABEL, *features)
+    if any(each.row_share < 1 for each in settings):
+        rows = _with_copy_numbers(rows)
+    table = _in_fold(rows, features, f"pmod(monotonically_increasing_id(), {folds})")
+    if validation is not None:
+        table = table.union(_in_fold(validation.select(LABEL, *features), features, str(folds)))
+    with materialized_briefly(table) as stored:
+        yield TrainingTable(stored, describe(stored, features, folds, bins), features)
+
+
 def fit_model(rows: DataFrame, settings: TreeSettings, features: Sequence[str] = FEATURES) -> BoostedModel:
     """Fit one model for `stars` on all rows."""
     return fit_trials(rows, [Trial(settings)], features)[0].model
@@ -73,38 +127,10 @@ def fit_trials(
     folds: int = 1,
     validation: DataFrame | None = None,
     patience: int | None = None,
-    bins: int = DEFAULT_BINS,
 ) -> list[Fit]:
-    """Fit all trials in the same passes over `rows`, which are dealt evenly into `folds`.
-
-    Validation rows are only evaluated. With `patience`, a trial stops that many trees after its
-    best round on them.
-    """
-    if not 2 <= bins < LAST_BIN:
-        raise ValueError(f"bins must be at least 2 and below {LAST_BIN}")
-    table = _in_fold(rows, features, f"pmod(monotonically_increasing_id(), {folds})")
-    if validation is not None:
-        table = table.union(_in_fold(validation, features, str(folds)))
-    table = materialize(table)
-    layout = describe(table, features, folds, bins)
-    if patience and not layout.fold_rows[folds]:
-        raise NotEnoughData("early stopping needs labelled validation rows")
-
-    boosters = []
-    for trial in trials:
-        usable = [index for index, name in enumerate(features) if name not in trial.without]
-        fitted_folds = np.array([fold not in (trial.held_out, folds) for fold in range(folds + 1)])
-        boosters.append(Booster(trial.settings, layout, usable, fitted_folds, patience))
-
-    # Many models are fitted in a few teams, so that one team's tasks run while another's splits are chosen.
-    teams = min(MAX_TEAMS, math.ceil(len(trials) / MODELS_PER_TEAM))
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / min(teams, 2))
-
-    def boost_team(team: list[Booster]) -> None:
-        _boost(BinnedRows(table, layout, [booster.mean_label for booster in team], cores), team)
-
-    side_by_side(boost_team, [boosters[first::teams] for first in range(teams)])
-    return [_finish(booster, trial.settings, layout, features) for booster, trial in zip(boosters, trials)]
+    """Fit several trials on one `training_table`."""
+    with training_table(rows, [trial.settings for trial in trials], features, folds, validation) as table:
+        return table.fit(trials, patience)
 
 
 def _boost(binned: BinnedRows, boosters: Sequence[Booster]) -> None:
@@ -119,11 +145,24 @@ def _boost(binned: BinnedRows, boosters: Sequence[Booster]) -> None:
             booster.advance(tallies[model])
 
 
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Number exact repeats in the column `copy`, so that each is drawn by itself. A mass of them is spread out."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    few = counted.where(F.col("copies") <= COPIES_PER_PIECE).selectExpr("*", "0L AS piece")
+    many = (
+        counted.where(F.col("copies") > COPIES_PER_PIECE)
+        .selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_PIECE})) AS piece")
+        .repartition(task_slots(rows.sparkSession), "piece", *rows.columns)
+    )
+    copy = f"explode(sequence(piece, least(piece + {COPIES_PER_PIECE}, copies) - 1)) AS copy"
+    return few.union(many).selectExpr(*rows.columns, copy)
+
+
 def _in_fold(rows: DataFrame, features: Sequence[str], fold: str) -> DataFrame:
     """The columns that BinnedRows expects. Rows are drawn by content, so the draw ignores partitioning."""
     return rows.selectExpr(
         f"int({fold}) AS fold",
-        f"hash({LABEL}, {', '.join(features)}) AS row_hash",
+        "hash(*) AS row_hash",
         f"double({LABEL}) AS label",
         *(f"double({name}) AS {name}" for name in features),
     )
@@ -134,5 +173,6 @@ def _finish(booster: Booster, settings: TreeSettings, layout: Layout, features:
     trees = tuple(tree._replace(values=tree.values * layout.unit) for tree in booster.trees[: len(errors)])
     # With the base on a grid too, predictions and their differences are free of rounding.
     grid = layout.unit / 2**20
-    model = BoostedModel(tuple(features), layout.edges, round(booster.mean_label / grid) * grid, trees, settings)
+    base = round(booster.mean_label / grid) * grid
+    model = BoostedModel(tuple(features), layout.edges, base, trees, settings, booster.fitted_rows)
     return Fit(model, errors[:, :-1], errors[:, -1], int(layout.fold_rows[-1]))

@@ -11,16 +11,23 @@ from pyspark.sql import DataFrame
 
 from starcast.boosting.model import BoostedModel
 from starcast.boosting.settings import TreeSettings
-from starcast.boosting.training import Trial, fit_trials
+from starcast.boosting.training import TrainingTable, Trial, training_table
 from starcast.schema import FEATURES
 
 PATIENCE = 10
 
-# The settings searched by default: every combination of these tree counts, depths and rates.
-DEFAULT_GRID = tuple(
-    TreeSettings(trees=trees, max_depth=depth, learning_rate=rate)
-    for trees, depth, rate in product((50, 100, 150), (3, 5, 7), (0.05, 0.1, 0.15))
-)
+
+def grid_of(
+    trees: Sequence[int] = (50, 100, 150),
+    max_depth: Sequence[int] = (3, 5, 7),
+    learning_rate: Sequence[float] = (0.05, 0.1, 0.15),
+    bins: int = TreeSettings.bins,
+) -> tuple[TreeSettings, ...]:
+    """Every combination of these tree counts, depths and rates."""
+    return tuple(TreeSettings(*choice, bins=bins) for choice in product(trees, max_depth, learning_rate))
+
+
+DEFAULT_GRID = grid_of()
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,10 @@ class GridResult:
     best: TreeSettings
     model: BoostedModel
 
+    @property
+    def score(self) -> float:
+        return self.scores[self.best]
+
 
 def fit_with_early_stopping(
     training: DataFrame,
@@ -48,8 +59,8 @@ def fit_with_early_stopping(
     features: Sequence[str] = FEATURES,
 ) -> StoppedFit:
     """Add trees until `patience` of them in a row have not lowered the validation error."""
-    (fit,) = fit_trials(training, [Trial(settings)], features, validation=validation, patience=patience)
-    return StoppedFit(fit.model.first_trees(fit.best_round()), (fit.validation_mse**0.5).tolist())
+    with training_table(training, [settings], features, validation=validation) as table:
+        return _stopped_fit(table, settings, patience)
 
 
 def grid_search(
@@ -60,24 +71,33 @@ def grid_search(
     patience: int = PATIENCE,
     features: Sequence[str] = FEATURES,
 ) -> GridResult:
-    """Score every setting on each fold after fitting it, with early stopping, on the other folds.
+    """Score every setting on each fold after fitting it, with early stopping, on the other folds."""
+    with training_table(training, grid, features, folds, validation) as table:
+        scores = _cross_validate(table, grid, folds, patience)
+        simplest_first = sorted(grid, key=lambda settings: (settings.learning_rate, settings.max_depth, settings.trees))
+        best = max(simplest_first, key=scores.get)
+        return GridResult(scores, best, _stopped_fit(table, best, patience).model)
+
+
+def _stopped_fit(table: TrainingTable, settings: TreeSettings, patience: int) -> StoppedFit:
+    (fit,) = table.fit([Trial(settings)], patience)
+    return StoppedFit(fit.model.first_trees(fit.best_round()), (fit.validation_mse**0.5).tolist())
+
 
-    A shorter model is the start of a longer one, so settings that differ only in their tree count
-    share one fit. All fits share their passes over the rows.
-    """
+def _cross_validate(
+    table: TrainingTable, grid: Sequence[TreeSettings], folds: int, patience: int
+) -> dict[TreeSettings, float]:
+    """A shorter model is the start of a longer one, so settings that differ only in their tree count share one fit."""
     most_trees = max(settings.trees for settings in grid)
 
     def trial(settings: TreeSettings, fold: int) -> Trial:
         return Trial(replace(settings, trees=most_trees), held_out=fold)
 
     trials = list(dict.fromkeys(trial(settings, fold) for settings in grid for fold in range(folds)))
-    fits = fit_trials(training, trials, features, folds=folds, validation=validation, patience=patience)
+    fits = dict(zip(trials, table.fit(trials, patience)))
 
     def held_out_mse(settings: TreeSettings, fold: int) -> float:
-        fit = fits[trials.index(trial(settings, fold))]
+        fit = fits[trial(settings, fold)]
         return fit.fold_mse[fit.best_round(settings.trees) - 1, fold]
 
-    scores = {settings: -fmean(held_out_mse(settings, fold) for fold in range(folds)) for settings in grid}
-    simplest_first = sorted(grid, key=lambda settings: (settings.learning_rate, settings.max_depth, settings.trees))
-    best = max(simplest_first, key=scores.get)
-    return GridResult(scores, best, fit_with_early_stopping(training, validation, best, patience, features).model)
+    return {settings: -fmean(held_out_mse(settings, fold) for fold in range(folds)) for settings in grid}

@@ -2,7 +2,7 @@
 
 
 class InvalidInput(ValueError):
-    """Strict mode met a bad line or an invalid row."""
+    """Strict mode met a bad line or an invalid row, or the labels hold outliers that would ruin a fit."""
 
 
 class NotEnoughData(ValueError):

@@ -14,7 +14,7 @@ from starcast.boosting.settings import TreeSettings
 from starcast.boosting.training import Trial, fit_model, fit_trials
 from starcast.boosting.trees import RowSets, to_bins
 from starcast.boosting.tuning import DEFAULT_GRID, fit_with_early_stopping, grid_search
-from starcast.errors import IncompleteOutput, NotEnoughData
+from starcast.errors import IncompleteOutput, InvalidInput, NotEnoughData
 from starcast.schema import FeatureOptions
 from starcast.session import small_frame
 
@@ -108,6 +108,33 @@ def test_each_tree_draws_its_share_of_rows_and_features(spark):
     assert all(len(set(tree.splits["feature"])) <= 2 for tree in model.trees)
 
 
+def test_copies_of_a_dominant_row_are_drawn_one_by_one(spark, monkeypatch):
+    x, y = sample(2000)
+    x[500:], y[500:] = x[0], y[0]
+    settings = replace(SMALL, row_share=0.6)
+    model = fit_model(frame(spark, x, y), settings, NAMES)
+    drawn = [tree.rows.sum() for tree in model.trees]
+    assert model.training_rows == 2000 and drawn == pytest.approx([1200] * 6, abs=100)
+    monkeypatch.setattr(training, "COPIES_PER_PIECE", 70)
+    assert [tree.rows.sum() for tree in fit_model(frame(spark, x[::-1], y[::-1]), settings, NAMES).trees] == drawn
+
+
+def test_more_bins_allow_finer_splits(spark):
+    x = np.zeros((200, 4))
+    x[:, 0] = np.arange(200)
+    y, stump = 1.0 + (x[:, 0] > 60), TreeSettings(trees=1, max_depth=1, learning_rate=1, l2=0)
+    coarse, fine = (fit_model(frame(spark, x, y), replace(stump, bins=bins), NAMES) for bins in (4, 254))
+    assert (len(coarse.edges[0]), len(fine.edges[0])) == (3, 199)
+    assert predict(spark, fine, x) == pytest.approx(y, abs=1e-5)
+
+
+def test_a_label_that_would_blur_all_others_is_refused(spark):
+    x, y = sample(100)
+    y[0] = 1e8
+    with pytest.raises(InvalidInput, match="outliers"):
+        fit_model(frame(spark, x, y), SMALL, NAMES)
+
+
 def test_held_out_error_is_no_worse_than_mllib(spark):
     rows, (x, y) = frame(spark, *sample(3000)), sample(1000, seed=1)
     ours = fit_model(rows, TreeSettings(trees=20, max_depth=3, learning_rate=0.3, trees_per_pass=1), NAMES)
@@ -177,11 +204,14 @@ def test_a_held_out_fold_is_scored_but_not_fitted(spark):
     assert fit.fold_mse[-1, 1] == pytest.approx(np.mean((y - predict(spark, fit.model, x))[1::3] ** 2))
 
 
-def test_grid_search_scores_equal_those_of_separate_fits(spark):
+def test_grid_search_scores_equal_those_of_separate_fits(spark, monkeypatch):
+    summaries, describe = [], training.describe
+    monkeypatch.setattr(training, "describe", lambda *args: summaries.append(args) or describe(*args))
     rows, validation = frame(spark, *sample(600)).coalesce(1), frame(spark, *sample(200, seed=1))
     grid = [replace(SMALL, trees=trees, max_depth=depth) for trees in (2, 9) for depth in (1, 3)]
     result = grid_search(rows, validation, grid, features=NAMES)
     assert result.best == grid[-1] and result.model.trees[0].rows.sum() == 600
+    assert len(summaries) == 1
     fits = fit_trials(rows, [Trial(grid[1], held_out=fold) for fold in range(3)], NAMES, folds=3)
     held_out_mse = [fit.fold_mse[-1, fold] for fold, fit in enumerate(fits)]
     assert result.scores[grid[1]] == pytest.approx(-np.mean(held_out_mse))
@@ -189,7 +219,7 @@ def test_grid_search_scores_equal_those_of_separate_fits(spark):
 
 
 @pytest.mark.parametrize(
-    "change", [{"trees": 0}, {"max_depth": 11}, {"row_share": 0}, {"learning_rate": 2}, {"l1": -1}]
+    "change", [{"trees": 0}, {"max_depth": 11}, {"row_share": 0}, {"learning_rate": 2}, {"l1": -1}, {"bins": 255}]
 )
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
