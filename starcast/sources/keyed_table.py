@@ -2,72 +2,98 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.errors import IncompleteOutput
-from starcast.operators.skew import spread_join
+from starcast.operators.sieve import Sieve
+from starcast.operators.skew import HotKeys, hot_keys, spread_join
 from starcast.session import materialized_briefly
 from starcast.sources import storage
 
+# A version counts as at least this large, so that small ones are always merged.
+SMALL_VERSION_BYTES = 1 << 20
+
+# About as many as a full Parquet row group has pages.
+_BUCKETS = 256
 _COMMIT_FILE = "_COMMITTED"
-_VERSION_NAME = re.compile(r"(\d{10})\.(full|delta)\.[0-9a-f]{8}\.([\w.-]+)")
+_VERSION_NAME = re.compile(r"(\d{10})\.(full|delta|since\d+)\.[0-9a-f]{8}\.([\w.-]+)")
 
 
 class _Version(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     change_id: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The oldest change that it holds."""
+        return int({"delta": self.number, "full": 0}.get(self.kind, self.kind.removeprefix("since")))
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered versions, for one writer at a time.
+    """A folder of numbered versions, for one writer at a time. Without `keys`, changes only append.
 
     A change writes only the rows of the keys that it touches, into a folder of its own, and counts
     once its commit file exists. So a stop leaves the old table or the new one, and a change that is
-    offered again under the same id is skipped. After `max_deltas` changes the next one is written
-    as a full table, which bounds what a reader has to merge. Nothing is ever deleted.
+    offered again under the same id is skipped. After `max_deltas` changes the next one takes in the
+    newest versions, but none much larger than those together, which bounds what a reader has to merge.
+
+    `hot` names the keys with very many rows. If they are not known, each read looks for them.
     """
 
     spark: SparkSession
     path: str
-    keys: tuple[str, ...]
+    keys: tuple[str, ...] = ()
     max_deltas: int = 16
+    hot: HotKeys | None = None
 
     def exists(self) -> bool:
-        return bool(self._current_versions())
+        return self.last_change() is not None
 
     def has(self, change_id: str) -> bool:
         return self._committed(change_id) is not None
 
+    def last_change(self) -> str | None:
+        return next((version.change_id for version in reversed(self._versions()) if self._is_committed(version)), None)
+
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as they stood `before` a change. `matching` selects keys."""
+        """The current rows, or those as they stood `before` a change.
+
+        `matching` is a stored table whose keys select rows. Files are sorted by a hash of the key, so a
+        few keys read only a few pages, and other rows are sifted out before anything is shuffled.
+        """
         versions = self._current_versions(before)
-        if not versions:
-            raise IncompleteOutput(f"{self.path} holds no committed table")
-        keys = list(self.keys)
         rows = self._scan(versions)
         if matching is not None:
-            rows = spread_join(rows, matching.select(keys), keys, "left_semi")
+            buckets = [bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()]
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        hot = self._hot_in(rows) if matching is not None or len(versions) > 1 else {}
+        if matching is not None:
+            key, wanted = F.struct(*self.keys), matching.select(*self.keys).distinct()
+            rows = spread_join(Sieve.of(matching, key).sift(rows, key), wanted, self.keys, "left_semi", hot)
         if len(versions) > 1:
-            newest = self._scan(versions[1:]).groupBy(keys).agg(F.max("_version").alias("_newest"))
-            rows = spread_join(rows, newest, keys, "left").where("_newest IS NULL OR _version = _newest")
-        return rows.drop("_version", "_newest")
+            rows = self._unreplaced(rows, versions[0].number, hot)
+        return rows.drop("_version", "_bucket")
+
+    def hot_keys(self) -> HotKeys:
+        return self._hot_in(self._scan(self._current_versions()))
 
     def written_by(self, change_id: str) -> DataFrame:
         """The rows that one change wrote."""
         version = self._committed(change_id)
         if version is None:
             raise IncompleteOutput(f"{self.path} has no change {change_id}")
-        return self._scan([version]).where(F.col("_version") == version.number).drop("_version")
+        return self._scan([version]).where(F.col("_version") == version.number).drop("_version", "_bucket")
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Make `rows` the only rows of their keys. The first change creates the table."""
@@ -77,24 +103,57 @@ class KeyedTable:
             return
         versions = self._current_versions()
         number = versions[-1].number + 1 if versions else 0
-        rows = rows.withColumn("_version", F.lit(number))
+        rows = rows.withColumns({"_version": F.lit(number), "_bucket": self._bucket()})
         if len(versions) <= self.max_deltas:
             self._commit(rows, number, "delta" if versions else "full", change_id)
             return
+        merged = self._worth_merging(versions)
         with materialized_briefly(rows) as changed:
-            untouched = spread_join(self.read(), changed.select(*self.keys).distinct(), self.keys, "left_anti")
-            whole = changed.unionByName(untouched.withColumn("_version", F.lit(number - 1)))
-            self._commit(whole, number, "full", change_id)
+            together = self._scan(merged).unionByName(changed)
+            kept = self._unreplaced(together, merged[0].number, self._hot_in(together))
+            kind = f"since{merged[0].first}" if merged[0].first else "full"
+            self._commit(kept.select(rows.columns), number, kind, change_id)
+
+    def expirable(self) -> list[str]:
+        """The folders that neither a new reader nor a replay of the last change needs.
+
+        The table deletes nothing itself. Remove them once their changes cannot be offered again.
+        """
+        current = self._current_versions()
+        needed = {*current, *self._current_versions(before=self.last_change())}
+        settled = (version for version in self._versions() if current and version.number <= current[-1].number)
+        return [version.path for version in settled if version not in needed]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.xxhash64(*self.keys)), F.lit(_BUCKETS)) if self.keys else F.lit(0)
+
+    def _hot_in(self, stored: DataFrame) -> HotKeys:
+        return hot_keys(stored, self.keys) if self.hot is None and self.keys else self.hot or {}
+
+    def _unreplaced(self, rows: DataFrame, oldest: int, hot: HotKeys) -> DataFrame:
+        """The rows whose key no later change has touched. None up to version `oldest` replace each other."""
+        if not self.keys:
+            return rows
+        newest = rows.where(F.col("_version") > oldest).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        dated = spread_join(rows, newest, self.keys, "left", hot)
+        return dated.where("_newest IS NULL OR _version = _newest").drop("_newest")
+
+    def _worth_merging(self, versions: list[_Version]) -> list[_Version]:
+        sizes = [max(storage.size(self.spark, version.path), SMALL_VERSION_BYTES) for version in versions]
+        start = len(versions) - 1
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return versions[start:]
 
     def _commit(self, rows: DataFrame, number: int, kind: str, change_id: str) -> None:
         # Every attempt gets its own folder, so what a stopped one left is never touched or read.
         path = f"{self.path}/{number:010d}.{kind}.{uuid.uuid4().hex[:8]}.{change_id}"
-        rows.write.parquet(path)
+        rows.sortWithinPartitions("_bucket").write.parquet(path)
         storage.write_text(self.spark, f"{path}/{_COMMIT_FILE}", rows.schema.toNullable().toDDL())
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.path)))
-        return [_Version(int(m[1]), m[2] == "full", m[3], f"{self.path}/{m[0]}") for m in matches]
+        return [_Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches]
 
     def _is_committed(self, version: _Version) -> bool:
         return storage.exists(self.spark, f"{version.path}/{_COMMIT_FILE}")
@@ -104,16 +163,16 @@ class KeyedTable:
         return next(filter(self._is_committed, attempts), None)
 
     def _current_versions(self, before: str | None = None) -> list[_Version]:
-        """The last committed full table and the committed changes after it, oldest first."""
+        """The fewest committed versions that hold all changes, oldest first."""
         limit = before and self._committed(before)
-        current: list[_Version] = []
+        below, current = limit.number if limit else math.inf, []
         for version in reversed(self._versions()):
-            if not (limit and version.number >= limit.number) and self._is_committed(version):
-                current.insert(0, version)
-                if version.is_full:
-                    break
+            if version.number < below and self._is_committed(version):
+                below, current = version.first, [version, *current]
         return current
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
+        if not versions:
+            raise IncompleteOutput(f"{self.path} holds no committed table")
         schema = StructType.fromDDL(storage.read_text(self.spark, f"{versions[-1].path}/{_COMMIT_FILE}"))
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
