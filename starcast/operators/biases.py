@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.datasets import look_up
+from starcast.operators.datasets import hot_ids, look_up
 from starcast.operators.features import labelled
 from starcast.operators.skew import pinned_for_joins
 from starcast.schema import LABEL, PAIR
@@ -27,7 +27,7 @@ class Biases:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """One prediction per distinct pair. An id without ratings has bias 0."""
-        known = look_up(pairs.select(*PAIR).distinct(), self.users, self.businesses, "left", skewed_like=pairs)
+        known = look_up(pairs.select(*PAIR).distinct(), self.users, self.businesses, "left", hot_ids(pairs))
         prediction = F.lit(self.mean).cast("double") + F.col("user_bias") + F.col("business_bias")
         return known.fillna(0).select(*PAIR, prediction.alias("prediction"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.attributes import DEFAULT_PRICE
 from starcast.operators import features
-from starcast.operators.skew import hot_keys, spread_both_sides, spread_join
+from starcast.operators.skew import HotKeys, hot_keys, hot_keys_of_each, spread_both_sides
 from starcast.schema import ENTITY, FEATURES, LABEL, PAIR, FeatureOptions
 from starcast.session import materialize, side_by_side
 from starcast.sources.tables import Inputs
@@ -17,43 +18,51 @@ from starcast.sources.tables import Inputs
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """User features, business features, and the profile that adds activity to the latter."""
+    """User features, business features, and the profile that adds activity to the latter.
+
+    `crowded` holds the ids with very many rows in `users`, and those with very many in `profile`.
+    """
 
     users: DataFrame
     businesses: DataFrame
     profile: DataFrame
+    crowded: Sequence[HotKeys]
 
     @classmethod
     def build(cls, inputs: Inputs, options: FeatureOptions, strict: bool = False) -> FeatureTables:
+        users = features.user_features(inputs.users, options.as_of, strict)
         businesses = features.business_features(inputs.businesses, strict, options.count_category_names)
         activity = features.checkin_totals(inputs.checkins, strict), features.photo_counts(inputs.photos)
-        return cls(
-            users=features.user_features(inputs.users, options.as_of, strict),
-            businesses=businesses,
-            profile=features.business_profile(businesses, *activity),
-        )
+        return cls.of_parts(users, (businesses, *activity), repeated_ids(inputs))
+
+    @classmethod
+    def of_parts(cls, users: DataFrame, parts: Sequence[DataFrame], repeated: Sequence[HotKeys]) -> FeatureTables:
+        """From user features, the three parts of a business profile, and the `repeated_ids` of their inputs."""
+        in_users, in_businesses, in_checkins = repeated
+        profile = features.business_profile(*parts, (in_businesses, in_checkins))
+        return cls(users, parts[0], profile, (in_users, {**in_businesses, **in_checkins}))
 
     def materialized(self) -> FeatureTables:
         """Compute the two lookup tables once, for a job that joins with them again and again."""
         users, profile = side_by_side(materialize, [self.users, self.profile])
         return replace(self, users=users, profile=profile)
 
-    def attach(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    def attach(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """`rows` followed by the 23 features. Rows with an unknown user or business drop out.
 
-        A stream cannot be searched for hot keys; `skewed_like` names a table that has the same ones.
+        Unless `rows` is a stored table, pass the `hot_ids` of the table that it came from.
         """
-        joined = look_up(rows, self.users, self.profile, "inner", skewed_like, repeats=True)
+        joined = look_up(rows, self.users, self.profile, "inner", hot, self.crowded)
         return joined.selectExpr(*rows.columns, *FEATURES)
 
-    def attach_imputed(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-        """As `attach`, but an unknown user or business is flagged and gets `stand_ins`."""
+    def attach_imputed(self, rows: DataFrame, stand_ins: dict[str, float] | None = None) -> DataFrame:
+        """As `attach`, but an unknown user or business is flagged and gets `stand_ins`, by default these tables'."""
         users = self.users.withColumn("user_known", F.lit(True))
         profile = self.profile.withColumn("business_known", F.lit(True))
-        joined = look_up(rows, users, profile, "left", skewed_like, repeats=True).selectExpr(
+        joined = look_up(rows, users, profile, "left", crowded=self.crowded).selectExpr(
             *rows.columns, "user_known", "business_known", *(f"double({name}) AS {name}" for name in FEATURES)
         )
-        return joined.fillna({"user_known": False, "business_known": False, **self.stand_ins()})
+        return joined.fillna({"user_known": False, "business_known": False, **(stand_ins or self.stand_ins())})
 
     def stand_ins(self) -> dict[str, float]:
         """Means over the entity rows where a mean makes sense, the default price, and 0 for the rest."""
@@ -73,25 +82,38 @@ class FeatureTables:
         return self.attach_imputed(pairs) if impute else self.attach(pairs)
 
 
+def hot_ids(rows: DataFrame) -> HotKeys:
+    """The hot users and businesses of a stored table of ratings or pairs, from one scan."""
+    return hot_keys(rows.select(F.explode(F.array(*PAIR)).alias("id")), ["id"])
+
+
+def repeated_ids(inputs: Inputs) -> list[HotKeys]:
+    """The ids with very many user rows, business rows and check-in records, from one job."""
+    by_business = (table.select("business_id") for table in (inputs.businesses, inputs.checkins))
+    return hot_keys_of_each([inputs.users.select("user_id"), *by_business])
+
+
 def look_up(
     rows: DataFrame,
     users: DataFrame,
     businesses: DataFrame,
     how: str,
-    skewed_like: DataFrame | None = None,
-    repeats: bool = False,
+    hot: HotKeys | None = None,
+    crowded: Sequence[HotKeys] = ({}, {}),
 ) -> DataFrame:
-    """Join rows with a table by user and a table by business, spreading the hot ids of `skewed_like` or `rows`.
+    """Join rows with a table by user and a table by business.
 
-    `repeats` says that the two tables may hold an id any number of times.
+    Both the `hot` ids of the rows, which are looked for if not given, and the `crowded` ids of the two
+    tables are spread over the tasks.
     """
-    join = spread_both_sides if repeats else spread_join
-    ids = (rows if skewed_like is None else skewed_like).select(F.explode(F.array(*PAIR)).alias("id"))
-    hot = hot_keys(ids, ["id"])
+    hot = hot_ids(rows) if hot is None else hot
+    if hot:
+        # Salts are drawn from text columns. This one keeps exact copies apart once the first join has mixed them.
+        rows = rows.withColumn("_origin", F.spark_partition_id().cast("string"))
     # Users come first because they are narrower: their columns have to cross the second shuffle.
-    for key, lookup in zip(PAIR, (users, businesses)):
-        rows = join(rows, lookup, [key], how, hot)
-    return rows
+    for key, lookup, repeated in zip(PAIR, (users, businesses), crowded):
+        rows = spread_both_sides(rows, lookup, [key], how, (hot, repeated))
+    return rows.drop("_origin")
 
 
 def by_entity(rows: DataFrame, *kept: str) -> DataFrame:

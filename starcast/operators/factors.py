@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from starcast.errors import NotEnoughData
 from starcast.operators.biases import centred_ratings
-from starcast.operators.datasets import look_up
+from starcast.operators.datasets import hot_ids, look_up
 from starcast.operators.skew import pinned_for_joins
 from starcast.schema import PAIR
-from starcast.session import materialize
+from starcast.session import Workspace, materialize
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Factors:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """One prediction per distinct pair. It is the mean, and `is_cold`, if either side has no rating."""
         users, businesses = self.users.toDF("user_id", "u"), self.businesses.toDF("business_id", "b")
-        known = look_up(pairs.select(*PAIR).distinct(), users, businesses, "left", skewed_like=pairs)
+        known = look_up(pairs.select(*PAIR).distinct(), users, businesses, "left", hot_ids(pairs))
         terms = F.expr("transform(u, (value, i) -> if(i = 0, value + b[i], value * b[i]))")
         excess = F.coalesce(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), F.lit(0.0))
         is_cold = F.expr("u IS NULL OR b IS NULL")
@@ -51,10 +51,15 @@ def fit_factors(
     penalties = np.array([bias_penalty] + [taste_penalty] * rank)
     first_tastes = ", ".join(f"hash(business_id, {taste}) / pow(2, 32)" for taste in range(rank))
     businesses = edges.select("business_id").distinct().withColumn("vector", F.expr(f"array(0D, {first_tastes})"))
-    with pinned_for_joins(edges, "user_id") as join_users, pinned_for_joins(edges, "business_id") as join_businesses:
-        for _ in range(sweeps):
-            users = materialize(_refit(join_businesses(businesses), "user_id", penalties))
-            businesses = materialize(_refit(join_users(users), "business_id", penalties))
+    with (
+        pinned_for_joins(edges, "user_id") as join_users,
+        pinned_for_joins(edges, "business_id") as join_businesses,
+        Workspace() as workspace,
+    ):
+        for sweep in range(1, sweeps + 1):
+            store = materialize if sweep == sweeps else workspace.materialize
+            users = store(_refit(join_businesses(businesses), "user_id", penalties))
+            businesses = store(_refit(join_users(users), "business_id", penalties))
     return Factors(mean, users, businesses)
 
 

@@ -6,6 +6,7 @@ Invalid rows are left out. With `strict`, the input is checked first and one rai
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from starcast.errors import InvalidInput
 from starcast.functions import attributes as attr
 from starcast.functions.scalars import days_since, is_finite, parse_date
-from starcast.operators.skew import hot_keys, spread_both_sides, spread_join
+from starcast.operators.skew import HotKeys, hot_keys_of_each, spread_both_sides, spread_join
 from starcast.schema import (
     ATTIRE_FLAGS,
     BUSINESS_FEATURES,
@@ -86,24 +87,33 @@ def business_features(businesses: DataFrame, strict: bool = False, count_categor
 
 
 def checkin_totals(checkins: DataFrame, strict: bool = False) -> DataFrame:
-    """The total of each check-in record. A null map or a null count makes the record invalid."""
-    total = F.aggregate(F.map_values("time"), F.lit(0).cast("bigint"), lambda so_far, count: F.try_add(so_far, count))
-    totals = checkins.select("business_id", total.alias("num_checkin"))
-    return _valid_rows(totals, _all_present("num_checkin"), "check-in record", strict)
+    """The total of each check-in record. A null map or count makes it invalid; a total beyond 64 bits is an error."""
+    counts = F.map_values("time")
+    valid = _valid_rows(checkins, F.forall(counts, lambda count: count.isNotNull()), "check-in record", strict)
+
+    def total(data_type: str) -> Column:
+        return F.aggregate(counts, F.lit(0).cast(data_type), F.try_add).try_cast("bigint")
+
+    # The slower decimals are needed only where a partial sum overflows.
+    too_large = F.raise_error(F.format_string("the check-ins of %s do not fit in 64 bits", "business_id"))
+    return valid.select("business_id", F.coalesce(total("bigint"), total("decimal(38)"), too_large).alias("num_checkin"))
 
 
 def photo_counts(photos: DataFrame) -> DataFrame:
     return photos.groupBy("business_id").agg(F.count("*").alias("num_photos"))
 
 
-def business_profile(features: DataFrame, totals: DataFrame, counts: DataFrame) -> DataFrame:
+def business_profile(
+    features: DataFrame, totals: DataFrame, counts: DataFrame, repeated: Sequence[HotKeys] = ()
+) -> DataFrame:
     """Business features with their check-in totals and photo counts, 0 where there are none.
 
-    A business gets one row per check-in record.
+    A business gets one row per check-in record. `repeated` gives the hot ids of `features` and of
+    `totals`, if they are known.
     """
     key = ["business_id"]
-    repeated = hot_keys(features, key)
-    profile = spread_both_sides(spread_join(features, counts, key, "left", repeated), totals, key, "left", repeated)
+    repeated = repeated or hot_keys_of_each([features.select(key), totals.select(key)])
+    profile = spread_both_sides(spread_join(features, counts, key, "left", repeated[0]), totals, key, "left", repeated)
     return profile.fillna(0, ["num_checkin", "num_photos"]).select("business_id", *PROFILE_FEATURES)
 
 

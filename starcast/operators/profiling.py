@@ -1,4 +1,4 @@
-"""Exact statistics of a feature table: distributions, correlations and drift."""
+"""Statistics of a feature table: distributions, correlations and drift."""
 
 from __future__ import annotations
 
@@ -18,6 +18,8 @@ from starcast.session import materialize, small_frame
 
 PROFILED = (*FEATURES, LABEL)
 
+_ACCURACY = 5000
+
 
 def feature_summary(rows: DataFrame, columns: Sequence[str] = PROFILED) -> DataFrame:
     """Count, zeros, range, mean, median and population standard deviation of each column.
@@ -41,14 +43,14 @@ def feature_summary(rows: DataFrame, columns: Sequence[str] = PROFILED) -> DataF
 
 
 def split_points(rows: DataFrame, columns: Sequence[str] = FEATURES, bins: int = 32) -> DataFrame:
-    """The `bins - 1` values that cut each column into bins of near-equal frequency. Equal cuts are repeated."""
-    values = _accumulated(_value_counts(rows, columns), "n")
-    crossing = values.selectExpr(
-        "*", f"(n_so_far - n) * {bins} div n_total + 1 AS first_cut", f"n_so_far * {bins} div n_total AS last_cut"
-    ).where("first_cut <= last_cut")
-    cuts = F.explode(F.sequence("first_cut", "last_cut").cast("array<int>")).alias("cut")
-    feature = F.get(F.lit(list(columns)), "position").alias("feature")
-    return crossing.select(feature, cuts, F.col("value").alias("cut_value")).where(F.col("cut") < bins)
+    """The `bins - 1` values that cut each column into bins of near-equal frequency. Equal cuts are repeated.
+
+    They come from one quantile sketch per column, and are off by at most 0.02% of the rows.
+    """
+    shares = [cut / bins for cut in range(1, bins)]
+    sketches = (F.percentile_approx(F.col(name).cast("double"), shares, _ACCURACY).alias(name) for name in columns)
+    cuts = rows.agg(*sketches).unpivot([], None, "feature", "values").select("feature", F.posexplode("values"))
+    return cuts.selectExpr("feature", "pos + 1 AS cut", "col AS cut_value")
 
 
 def feature_drift(training: DataFrame, scoring: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:

@@ -18,7 +18,7 @@ from starcast.boosting.bounds import greatest_lead
 from starcast.boosting.model import BoostedModel
 from starcast.operators.datasets import FeatureTables, look_up
 from starcast.operators.ordering import running_totals, top_per_group
-from starcast.operators.skew import spread_join
+from starcast.operators.skew import HotKeys, hot_keys_of_each, spread_join
 from starcast.schema import PAIR, PROFILE_FEATURES, USER_FEATURES
 from starcast.session import fan_out, materialize, side_by_side, task_slots
 
@@ -39,14 +39,16 @@ def top_recommendations(
     sources = [tables.users, tables.profile, ratings.select(*PAIR), businesses.select("business_id", "city").dropna()]
     users, profile, rated, locations = side_by_side(lambda rows: materialize(rows.distinct()), sources)
     figures, benchmark = _appeal_and_lead(model, profile)
-    by_appeal, by_lead = _city_lists(figures, locations)
+    crowded_users, crowded_businesses = tables.crowded
+    by_appeal, by_lead = _city_lists(spread_join(locations, figures, ["business_id"], hot=crowded_businesses))
     visits = spread_join(rated, locations, ["business_id"]).groupBy("user_id", "city")
     # However many of a city's favourites the user has rated, this many hold k that they have not.
     visits = materialize(visits.agg((F.count("*") + k).alias("depth")))
+    hot_users, hot_cities = hot_keys_of_each([visits.select("user_id"), visits.select("city")])
 
     def scored(candidates: DataFrame) -> DataFrame:
         unrated = materialize(candidates.select(*PAIR).join(rated, list(PAIR), "left_anti"))
-        rows = look_up(fan_out(unrated), users, profile, "inner", repeats=True)
+        rows = look_up(fan_out(unrated), users, profile, "inner", crowded=tables.crowded)
         return model.predict(rows).select(*PAIR, "prediction")
 
     def best(scores: DataFrame) -> DataFrame:
@@ -54,10 +56,11 @@ def top_recommendations(
         return top_per_group(highest, ["user_id"], [F.desc("prediction"), "business_id"], k, "pick")
 
     first_picks = materialize(best(scored(_entries(visits, by_appeal, "1L", "depth"))))
-    bars = _bars(model, users, first_picks.where(F.col("pick") == k), benchmark)
+    bars = _bars(model, users, first_picks.where(F.col("pick") == k), benchmark, crowded_users)
     # A city's list is cut at the powers of two. The head of each stretch bounds all of it.
     heads = by_lead.where("bit_count(position) = 1").withColumnRenamed("position", "head")
-    stretches = spread_join(spread_join(visits, bars, ["user_id"]), heads, ["city"]).where(_COULD_DISPLACE)
+    full_lists = spread_join(visits, bars, ["user_id"], hot=hot_users)
+    stretches = spread_join(full_lists, heads, ["city"], hot=hot_cities).where(_COULD_DISPLACE)
     stretches = stretches.selectExpr(*bars.columns, "city", "head", "least(2 * head - 1, listed) AS tail")
     challengers = _entries(stretches, by_lead, "head", "tail").where(_COULD_DISPLACE)
     picks = best(first_picks.drop("pick").unionByName(scored(challengers)))
@@ -75,13 +78,13 @@ def _appeal_and_lead(model: BoostedModel, profile: DataFrame) -> tuple[DataFrame
     return rows.groupBy("business_id").agg(F.max("appeal").alias("appeal"), F.max("lead").alias("lead")), benchmark
 
 
-def _city_lists(figures: DataFrame, locations: DataFrame) -> list[DataFrame]:
+def _city_lists(located: DataFrame) -> list[DataFrame]:
     """For each figure, every city's businesses with their `position` by it and the number `listed` there."""
-    names = ["appeal", "lead"]
-    located = spread_join(locations, figures, ["business_id"]).unpivot(locations.columns, names, "figure", "value")
+    place, names = ["business_id", "city"], ["appeal", "lead"]
+    figures = located.unpivot(place, names, "figure", "value").withColumn("n", F.lit(1))
     order = [F.desc("value"), "business_id"]
-    lists = materialize(running_totals(located.withColumn("n", F.lit(1)), ["figure", "city"], order, ["n"]))
-    columns = (*locations.columns, "n_so_far AS position", "n_total AS listed")
+    lists = materialize(running_totals(figures, ["figure", "city"], order, ["n"]))
+    columns = (*place, "n_so_far AS position", "n_total AS listed")
     return [lists.where(F.col("figure") == name).selectExpr(*columns, f"value AS {name}") for name in names]
 
 
@@ -90,11 +93,15 @@ def _entries(spans: DataFrame, city_lists: DataFrame, first: str, last: str) ->
     pieces = spans.withColumn("start", F.expr(f"explode(sequence({first}, {last}, {_PIECE}))"))
     position = F.expr(f"explode(sequence(start, least(start + {_PIECE} - 1, {last})))")
     positions = pieces.repartition(task_slots(spans.sparkSession)).withColumn("position", position)
-    return spread_join(positions, city_lists, ["city", "position"])
+    # Both sides come straight from a shuffle, so AQE splits the top places of a large city.
+    return positions.join(city_lists, ["city", "position"])
 
 
-def _bars(model: BoostedModel, users: DataFrame, last_picks: DataFrame, benchmark: dict[str, float]) -> DataFrame:
+def _bars(
+    model: BoostedModel, users: DataFrame, last_picks: DataFrame, benchmark: dict[str, float], crowded: HotKeys
+) -> DataFrame:
     """Per user with a full list: the lead that a business needs to reach their last pick, and that pick's id."""
-    rows = spread_join(users, last_picks.selectExpr("user_id", "business_id AS last_id", "prediction"), ["user_id"])
+    last_picks = last_picks.selectExpr("user_id", "business_id AS last_id", "prediction")
+    rows = spread_join(users, last_picks, ["user_id"], hot=crowded)
     rows = model.predict(rows.withColumns({name: F.lit(value) for name, value in benchmark.items()}), "benchmark")
     return rows.groupBy("user_id", "last_id").agg(F.expr("min(prediction - benchmark) AS needed_lead"))

@@ -1,8 +1,8 @@
 """Streams that append to a Parquet table.
 
-Each function returns a writer; choose a trigger and call `start()`. Spark's file sink lists the
-files of every finished batch in the table, so a restart from the same `checkpoint` neither loses
-nor doubles rows, and readers of the table's folder never see a half-written batch.
+Each function returns a writer; choose a trigger and call `start()`. Every batch is committed
+as a whole and under its own id, so a restart from the same `checkpoint` neither loses nor doubles
+rows, and the readers here never see a half-written batch.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from starcast.operators.datasets import FeatureTables
 from starcast.operators.features import labelled
 from starcast.schema import LABEL, PAIR
 from starcast.sources import formats
+from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.tables import Inputs
+from starcast.streaming.batches import StoredLookups, store_batches
 
 _INGESTED_SCHEMA = "user_id string, business_id string, stars double, line string, verdict string"
 
@@ -29,7 +31,8 @@ def ingest_ratings(lines: DataFrame, table_path: str, checkpoint: str) -> DataSt
     """
     classified = formats.RATINGS.classify(lines).where(F.col("verdict") != formats.HEADER)
     rows = classified.withColumn("line", F.when(F.col("verdict") != formats.GOOD, F.col("line")))
-    return _append(rows, table_path, checkpoint).partitionBy("verdict")
+    writer = rows.writeStream.format("parquet").partitionBy("verdict")
+    return writer.options(path=table_path, checkpointLocation=checkpoint)
 
 
 def ingested_ratings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -42,23 +45,29 @@ def quarantined_lines(spark: SparkSession, table_path: str) -> DataFrame:
     return rows.where(F.col("verdict") != formats.GOOD).selectExpr("line", "verdict AS reason")
 
 
-def grow_training_set(
-    ratings: DataFrame, tables: FeatureTables, table_path: str, checkpoint: str, skewed_like: DataFrame | None = None
-) -> DataStreamWriter:
-    """Give each arriving rating its features. `skewed_like` is a table of past ratings, to find hot ids in."""
+def grow_training_set(ratings: DataFrame, tables: FeatureTables, table_path: str, checkpoint: str) -> DataStreamWriter:
+    """Give each arriving rating its features. Read the result with `appended_rows`."""
+    lookups, table = StoredLookups(tables), KeyedTable(ratings.sparkSession, table_path)
     rows = labelled(ratings).select(*PAIR, "rated_at", LABEL)
-    return _append(tables.attach(rows, skewed_like), table_path, checkpoint)
+    return store_batches(rows, lambda batch: lookups.narrowed_to(batch).attach(batch), table, checkpoint)
 
 
 def score_pairs(
     pairs: DataFrame, inputs: Inputs, model_path: str, table_path: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Answer every arriving pair with a saved model, with averages standing in for unknown ids."""
+    """Answer every arriving pair with a saved model, with averages standing in for unknown ids.
+
+    Read the result with `appended_rows`.
+    """
     model = BoostedModel.load(inputs.spark, model_path)
-    tables = FeatureTables.build(inputs, model.options).materialized()
-    rows = tables.attach_imputed(pairs.select(*PAIR), skewed_like=inputs.ratings)
-    return _append(model.predict(rows).select(*PAIR, "prediction"), table_path, checkpoint)
+    tables = FeatureTables.build(inputs, model.options)
+    lookups, stand_ins = StoredLookups(tables), tables.stand_ins()
+
+    def score(batch: DataFrame) -> DataFrame:
+        return model.predict(lookups.narrowed_to(batch).attach_imputed(batch, stand_ins)).select(*PAIR, "prediction")
+
+    return store_batches(pairs.select(*PAIR), score, KeyedTable(inputs.spark, table_path), checkpoint)
 
 
-def _append(rows: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").options(path=table_path, checkpointLocation=checkpoint)
+def appended_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    return KeyedTable(spark, table_path).read()

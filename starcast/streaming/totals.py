@@ -7,20 +7,17 @@ watermarks: a row counts however late it is.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starcast.functions.accuracy import bucket_counts, midpoint, rmse
+from starcast.functions.accuracy import ERROR_BUCKETS, bucket_counts, midpoint
 from starcast.operators.datasets import FeatureTables, by_entity
 from starcast.operators.features import checkin_totals, labelled
 from starcast.schema import ENTITY, LABEL, PAIR
 from starcast.session import materialized_briefly
-from starcast.sources import storage
 from starcast.sources.keyed_table import KeyedTable
+from starcast.streaming.batches import StoredLookups, for_each_batch, store_batches, stream_id
 
 
 def track_business_activity(
@@ -29,7 +26,7 @@ def track_business_activity(
     """Total the check-ins and photos of each business. Several check-in records of one business add up."""
     visits = checkin_totals(checkins).withColumn("num_photos", F.lit(0))
     activity = visits.union(photos.selectExpr("business_id", "0", "1"))
-    totals = activity.groupBy("business_id").agg(*(F.sum(name).alias(name) for name in ("num_checkin", "num_photos")))
+    totals = activity.groupBy("business_id").agg(*_sums("num_checkin", "num_photos"))
     return _store_updates(totals, _activity_table(checkins.sparkSession, table_path), checkpoint)
 
 
@@ -37,19 +34,28 @@ def business_activity(spark: SparkSession, table_path: str) -> DataFrame:
     return _activity_table(spark, table_path).read()
 
 
-def track_daily_error(
-    ratings: DataFrame, tables: FeatureTables, table_path: str, checkpoint: str, skewed_like: DataFrame | None = None
-) -> DataStreamWriter:
+def track_daily_error(ratings: DataFrame, tables: FeatureTables, table_path: str, checkpoint: str) -> DataStreamWriter:
     """RMSE and error distribution of the midpoint predictor, by the day on which a rating was given."""
-    dated = labelled(ratings).where("rated_at IS NOT NULL").selectExpr(*PAIR, LABEL, "date(rated_at) AS rated_on")
+    spark = ratings.sparkSession
+    lookups, table = StoredLookups(tables), _daily_table(spark, table_path)
     error = F.abs(F.col(LABEL) - midpoint())
-    figures = F.count("*").alias("n"), rmse(error).alias("rmse"), *bucket_counts(error)
-    daily = tables.attach(dated, skewed_like).groupBy("rated_on").agg(*figures)
-    return _store_updates(daily, _daily_table(ratings.sparkSession, table_path), checkpoint)
+    figures = F.count("*").alias("n"), F.sum(error * error).alias("squared_error"), *bucket_counts(error)
+
+    def add(batch: DataFrame) -> DataFrame:
+        stream = F.lit(stream_id(spark, checkpoint))
+        days = lookups.narrowed_to(batch).attach(batch).groupBy("rated_on").agg(*figures)
+        if table.exists():
+            # A stream with a new checkpoint reads all ratings again, so it does not build on an earlier one's sums.
+            earlier = table.read(matching=batch).where(F.col("stream") == stream).select(days.columns)
+            days = days.union(earlier).groupBy("rated_on").agg(*_sums(*days.columns[1:]))
+        return days.withColumns({"rmse": F.expr("sqrt(squared_error / n)"), "stream": stream})
+
+    dated = labelled(ratings).where("rated_at IS NOT NULL").selectExpr(*PAIR, LABEL, "date(rated_at) AS rated_on")
+    return store_batches(dated, add, table, checkpoint)
 
 
 def daily_error(spark: SparkSession, table_path: str) -> DataFrame:
-    return _daily_table(spark, table_path).read()
+    return _daily_table(spark, table_path).read().select("rated_on", "n", "rmse", *ERROR_BUCKETS)
 
 
 def track_rating_averages(ratings: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
@@ -57,41 +63,56 @@ def track_rating_averages(ratings: DataFrame, table_path: str, checkpoint: str)
 
     A pair's current rating is its latest; an undated one is the earliest, and ties go to the higher
     stars. A replaced rating has to be taken out of two averages again, which Spark's streaming
-    aggregates cannot do. So the current ratings are stored too, and each batch adds the differences.
+    aggregates cannot do. So the current ratings are stored too, and a batch looks up just its own pairs.
     """
     spark = ratings.sparkSession
-    current, totals = KeyedTable(spark, f"{table_path}/current", PAIR), _averages_table(spark, table_path)
+    current, averages = KeyedTable(spark, f"{table_path}/current", PAIR, hot={}), _averages_table(spark, table_path)
 
     def apply(batch: DataFrame, change_id: str) -> None:
         if not current.has(change_id):
             latest = batch.groupBy(*PAIR).agg(F.max(F.struct("rated_at", LABEL)).alias("rating"))
             with materialized_briefly(latest) as arrived:
                 current.upsert(_newer_ratings(arrived, current), change_id)
-        changes = by_entity(current.written_by(change_id), "added_reviews", "added_stars")
-        entries = changes.selectExpr(*ENTITY, "added_reviews AS review_count", "added_stars AS total_stars")
-        if totals.exists():
-            entries = entries.unionByName(totals.read(matching=changes.select(*ENTITY).distinct()))
-        sums = (F.sum(name).alias(name) for name in ("review_count", "total_stars"))
-        totals.upsert(entries.groupBy(*ENTITY).agg(*sums), change_id)
+        if not averages.has(change_id):
+            averages.upsert(_changed_averages(current.written_by(change_id), averages), change_id)
 
-    return _for_each_batch(labelled(ratings), apply, checkpoint)
+    return for_each_batch(labelled(ratings), apply, checkpoint)
 
 
 def rating_averages(spark: SparkSession, table_path: str) -> DataFrame:
-    totals = _averages_table(spark, table_path).read()
-    return totals.selectExpr(*ENTITY, "review_count", "total_stars / review_count AS average_stars")
+    return _averages_table(spark, table_path).read().drop("parts")
 
 
 def _newer_ratings(arrived: DataFrame, current: KeyedTable) -> DataFrame:
-    """The pairs whose current `rating` this batch sets, with what that adds to counts and sums of stars."""
+    """The pairs whose current `rating` this batch sets, with the stars that it replaces, if any."""
     if current.exists():
         held = current.read(matching=arrived).selectExpr(*PAIR, "rating AS held")
         arrived = arrived.join(held, list(PAIR), "left")
     else:
         arrived = arrived.withColumn("held", F.lit(None).cast(arrived.schema["rating"].dataType))
-    return arrived.where("held IS NULL OR rating > held").selectExpr(
-        *PAIR, "rating", "int(held IS NULL) AS added_reviews", "rating.stars - coalesce(held.stars, 0) AS added_stars"
-    )
+    return arrived.where("held IS NULL OR rating > held").selectExpr(*PAIR, "rating", "held.stars AS replaced")
+
+
+def _changed_averages(newer: DataFrame, averages: KeyedTable) -> DataFrame:
+    """The new rows of the users and businesses that `_newer_ratings` touch.
+
+    Every double is a whole number of `units` of some power of two, its `scale`. Sums are kept in such
+    `parts`, one for each scale, so adding stars and taking them out again leaves no rounding behind.
+    """
+    signed = newer.selectExpr(*PAIR, "stack(2, rating.stars, 1L, replaced, -1L) AS (stars, ratings)")
+    changes = by_entity(signed.where("stars IS NOT NULL"), "stars", "ratings")
+    scaled = changes.withColumn("scale", F.expr("pow(2, greatest(floor(log2(abs(stars))) - 54, -1074))"))
+    parts = scaled.selectExpr(*ENTITY, "scale", "ratings", "(ratings * bigint(stars / scale))::decimal(38) AS units")
+    if averages.exists():
+        parts = parts.unionByName(averages.read(matching=changes).select(*ENTITY, F.inline("parts")))
+    parts = parts.groupBy(*ENTITY, "scale").agg(*_sums("ratings", "units")).where("ratings > 0")
+    figures = "sum(ratings) AS review_count", "sort_array(collect_list(struct(scale, ratings, units))) AS parts"
+    total = F.expr("reduce(parts, 0D, (total, part) -> total + double(part.units) * part.scale)")
+    return parts.groupBy(*ENTITY).agg(*map(F.expr, figures)).withColumn("average_stars", total / F.col("review_count"))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _store_updates(figures: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
@@ -102,25 +123,16 @@ def _store_updates(figures: DataFrame, table: KeyedTable, checkpoint: str) -> Da
         else:
             table.upsert(batch, change_id)
 
-    return _for_each_batch(figures, apply, checkpoint).outputMode("update")
-
-
-def _for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint: str) -> DataStreamWriter:
-    def identify(batch: DataFrame, number: int) -> None:
-        # Batch numbers start again with a new checkpoint, so they are unique only with its stream's id.
-        stream_id = json.loads(storage.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
-        apply(batch, f"{stream_id}-{number}")
-
-    return rows.writeStream.foreachBatch(identify).option("checkpointLocation", checkpoint)
+    return for_each_batch(figures, apply, checkpoint).outputMode("update")
 
 
 def _activity_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ("business_id",))
+    return KeyedTable(spark, path, ("business_id",), hot={})
 
 
 def _daily_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ("rated_on",))
+    return KeyedTable(spark, path, ("rated_on",), hot={})
 
 
 def _averages_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/totals", ENTITY)
+    return KeyedTable(spark, f"{path}/averages", ENTITY, hot={})

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -37,8 +39,18 @@ def skewed(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Take the paths that large data takes: hot keys are salted and nothing is broadcast."""
+def as_if_large(spark, monkeypatch):
+    """Take the paths that large data takes: hot keys are salted and nothing is broadcast.
+
+    A search for hot keys that would run a join or an aggregation a second time fails the test.
+    """
+    frame = type(spark.range(0))
+
+    def sample_stored_rows(rows, *args, sample=frame.sample, **kwargs):
+        assert not re.search(r"\b(Join|Aggregate) ", rows._jdf.queryExecution().optimizedPlan().toString())
+        return sample(rows, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "sample", sample_stored_rows)
     with session_conf(spark, {"spark.starcast.hotKeyRows": 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 

@@ -6,15 +6,20 @@ import pytest
 from starcast.errors import NotEnoughData
 from starcast.operators import similarity
 from starcast.operators.factors import fit_factors
+from starcast.operators.item_cf import item_cf_predictions
 from starcast.operators.similarity import cosine_neighbours, pearson_similarity, user_ratings
 from starcast.plans import collaborative
-from starcast.plans.collaborative_sql import BUSINESS_SIMILARITY_SQL, COSINE_NEIGHBOURS_SQL
-from starcast.session import small_frame
+from starcast.plans.collaborative_sql import BUSINESS_SIMILARITY_SQL, COSINE_NEIGHBOURS_SQL, ITEM_CF_PREDICTIONS_SQL
+from starcast.session import shared_folder, small_frame
+from starcast.sources import storage
 from starcast.sources.tables import TABLE_SCHEMAS, StoredTables
 from tests.helpers import assert_matches_sql, assert_rows, data_dir, sql_rows
 
 USABLE_RATINGS_SQL = "SELECT user_id, business_id, stars FROM ratings WHERE isfinite(stars)"
 DISTINCT_PAIRS_SQL = "SELECT DISTINCT user_id, business_id FROM pairs"
+CO_RATING_COUNT_SQL = f"""
+SELECT sum(n * (n - 1) / 2) FROM (SELECT count(DISTINCT business_id) AS n FROM ({USABLE_RATINGS_SQL}) GROUP BY user_id)
+"""
 
 
 @pytest.mark.parametrize("tile_size", [2, 9, 30], ids=["nearly all prolific", "half prolific", "one prolific"])
@@ -27,15 +32,44 @@ def test_setting_prolific_users_aside_changes_nothing(spark, skewed, measure, sq
     assert_matches_sql(measure(user_ratings(StoredTables(spark, skewed).ratings), tile_size=tile_size), skewed, sql)
 
 
+@pytest.fixture
+def pairs_formed(monkeypatch):
+    """How many co-ratings each pairing step makes."""
+    counts, pair_up = [], similarity._co_ratings
+    monkeypatch.setattr(similarity, "_co_ratings", lambda *args: counts.append(pair_up(*args).count()) or pair_up(*args))
+    return counts
+
+
 @pytest.mark.parametrize("measure", [pearson_similarity, cosine_neighbours])
-def test_a_user_who_rates_everything_proposes_no_pairs(spark, monkeypatch, measure):
-    rows = [("everywhere", f"b{business}", 1.0 + business % 2) for business in range(300)]
+def test_a_user_who_rates_everything_proposes_no_pairs(spark, pairs_formed, measure):
+    rows = [("everywhere", f"b{business}", 1.0 + business % 4) for business in range(300)]
     rows += [(f"u{business // 2}-{n}", f"b{business}", 3.0 + n % 3) for business in range(300) for n in range(6)]
-    proposals, pair_up = [], similarity._co_ratings
-    monkeypatch.setattr(similarity, "_co_ratings", lambda *args: proposals.append(pair_up(*args)) or proposals[-1])
     result = measure(user_ratings(small_frame(spark, rows, TABLE_SCHEMAS["pairs"])), tile_size=50)
     assert result.count() == 150
-    assert sum(pairs.count() for pairs in proposals) <= 2 * len(rows)
+    assert sum(pairs_formed) <= 2 * len(rows)
+
+
+def test_the_cosine_bound_also_holds_back_ordinary_users(spark, pairs_formed):
+    folder = data_dir("sf0.01")
+    collaborative.approx_similar_businesses(spark, folder)
+    ((co_ratings,),) = sql_rows(folder, CO_RATING_COUNT_SQL)
+    assert 0 < sum(pairs_formed) < 0.7 * co_ratings
+
+
+def test_item_filtering_pairs_up_less_for_fewer_requests(spark, pairs_formed):
+    folder = data_dir("sf0.01")
+    rated, expected = user_ratings(StoredTables(spark, folder).ratings), sorted(sql_rows(folder, ITEM_CF_PREDICTIONS_SQL))
+    for asked in (expected[::20], expected[::1000]):
+        pairs = small_frame(spark, [(*row[:2], None) for row in asked], TABLE_SCHEMAS["pairs"])
+        assert_rows(item_cf_predictions(pairs, rated), asked)
+    (many, few), ((co_ratings,),) = pairs_formed, sql_rows(folder, CO_RATING_COUNT_SQL)
+    assert 0 < 5 * few < many < 0.8 * co_ratings
+
+
+def test_a_query_keeps_only_its_result(spark, skewed):
+    before = set(storage.list_names(spark, shared_folder(spark)))
+    result = collaborative.latent_factor_predictions(spark, skewed)
+    assert len(set(storage.list_names(spark, shared_folder(spark))) - before) == 1 and not result.isEmpty()
 
 
 def test_biases_are_the_exact_minimum(spark, skewed, as_if_large):

@@ -7,9 +7,11 @@ from datetime import datetime
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from starcast.errors import InvalidInput
 from starcast.operators import features
+from starcast.operators.history import prior_averages
 from starcast.plans import features as plans
 from starcast.plans.common import AS_OF
 from starcast.schema import FEATURES, PROFILE_FEATURES, USER_FEATURES
@@ -142,3 +144,20 @@ def test_averages_stand_in_for_unknown_users_and_businesses(spark, tiny):
     assert [new_business[name] for name in PROFILE_FEATURES] == pytest.approx(expected)
     known = [row[:2] + row[4:] for row in rows.values() if row.user_known and row.business_known]
     assert_rows(known, plans.scoring_set(spark, tiny).collect())
+
+
+def test_a_check_in_total_beyond_64_bits_is_an_error(spark):
+    def total(*counts):
+        records = small_frame(spark, [("b", dict(zip("abc", counts)))], TABLE_SCHEMAS["checkins"])
+        return features.checkin_totals(records).first().num_checkin
+
+    assert total(2**63 - 1, 5, -7) == 2**63 - 3
+    with pytest.raises(SparkRuntimeException, match="check-ins of b"):
+        total(2**63 - 1, 1)
+
+
+@pytest.mark.parametrize("own_stars", [1.0, 1e17])
+def test_a_ratings_own_stars_never_enter_its_prior(spark, own_stars):
+    rows = [("u", "b", 4.0, datetime(2018, 1, 1)), ("u", "b", own_stars, datetime(2018, 1, 2))]
+    priors = sorted(prior_averages(small_frame(spark, rows, TABLE_SCHEMAS["ratings"])).collect())
+    assert [row[4:] for row in priors] == [(0, None, 0, None), (1, 4.0, 1, 4.0)]
