@@ -1,4 +1,4 @@
-"""The command line: predict, evaluate or validate an input folder, or run a ready-made query."""
+"""The command line: predict, evaluate, tune, validate or load an input folder, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -13,12 +13,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.boosting.settings import PRODUCTION
+from starcast.boosting.tuning import grid_of
+from starcast.jobs.from_files import predict_and_report
+from starcast.jobs.loading import load_tables
 from starcast.jobs.prediction import PredictionJob
 from starcast.jobs.validation import validate_delivery
 from starcast.session import build_session
 from starcast.sources.files import InputFiles
 from starcast.sources.formats import JOINED_FIELD
 
+_TREE_OPTIONS = {"trees": int, "max_depth": int, "learning_rate": float, "bins": int}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -32,16 +37,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
-    written = _job(spark, args).predict(args.output, args.cold_start, args.single_file)
-    print(f"wrote {written.count()} predictions to {args.output}")
+    run = predict_and_report(_job(spark, args), args.output, args.cold_start, args.single_file)
+    print(f"wrote {run.predictions.count()} predictions to {args.output}")
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     _job(spark, args).evaluate(args.output, args.report, args.single_file).show(vertical=True)
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = PredictionJob(_files(spark, args), as_of=args.as_of, count_category_names=args.count_category_names)
+    job.tune(args.model, grid_of(**_tree_options(args)))
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    load_tables(_files(spark, args), args.tables).show(100, truncate=False)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    files = InputFiles(spark, args.folder, args.pairs, args.ratings, args.joined_field)
+    files = _files(spark, args)
     validate_delivery(files.lines(), args.output, files.line_formats)
 
 
@@ -53,10 +67,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _files(spark: SparkSession, args: argparse.Namespace) -> InputFiles:
+    return InputFiles(spark, args.folder, args.pairs, args.ratings, args.joined_field, args.strict)
+
+
+def _tree_options(args: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name in _TREE_OPTIONS if (value := getattr(args, name)) is not None}
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> PredictionJob:
-    files = InputFiles(spark, args.folder, args.pairs, args.ratings, args.joined_field, args.strict)
-    settings = replace(PRODUCTION, trees=args.trees, max_depth=args.max_depth, learning_rate=args.learning_rate)
-    return PredictionJob(files, settings, args.as_of, args.count_category_names, model_path=args.model)
+    settings = replace(PRODUCTION, **changes) if (changes := _tree_options(args)) else None
+    return PredictionJob(_files(spark, args), settings, args.as_of, args.count_category_names, model_path=args.model)
 
 
 def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -74,16 +95,19 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--ratings", metavar="PATH", help="the ratings CSV, if it is not FOLDER/train.csv")
     files.add_argument("--joined-field", default=JOINED_FIELD, metavar="NAME", help="the users' join date field")
 
-    job = argparse.ArgumentParser(add_help=False, parents=[files])
+    reading = argparse.ArgumentParser(add_help=False, parents=[files])
+    reading.add_argument("--strict", action="store_true", help="stop on a bad line instead of leaving it out")
+
+    training = argparse.ArgumentParser(add_help=False, parents=[reading])
+    training.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="end of account ages, or now")
+    training.add_argument("--count-category-names", action="store_true", help="count names instead of raw length")
+
+    job = argparse.ArgumentParser(add_help=False, parents=[training])
     job.add_argument("output", help="where to write the predictions; earlier ones are replaced")
     job.add_argument("--single-file", action="store_true", help="write one CSV file instead of a folder")
-    job.add_argument("--strict", action="store_true", help="stop on a bad line instead of leaving it out")
-    job.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="end of account ages (default: now)")
     job.add_argument("--model", metavar="PATH", help="save the model here, or use the one that is here")
-    job.add_argument("--count-category-names", action="store_true", help="count names instead of raw length")
-    job.add_argument("--trees", type=int, default=PRODUCTION.trees)
-    job.add_argument("--max-depth", type=int, default=PRODUCTION.max_depth)
-    job.add_argument("--learning-rate", type=float, default=PRODUCTION.learning_rate)
+    for name, kind in _TREE_OPTIONS.items():
+        job.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"default: {getattr(PRODUCTION, name)}")
 
     parser = argparse.ArgumentParser(prog="starcast", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -96,9 +120,20 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("report", help="where to write the text report")
     evaluate.set_defaults(run=_evaluate)
 
+    tune = commands.add_parser("tune", parents=[training], help="search tree settings and save the best model")
+    tune.add_argument("model", help="where to save the model, for `predict --model`")
+    for name, kind in _TREE_OPTIONS.items():
+        values = None if name == "bins" else "+"
+        tune.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs=values, help="instead of the default grid's")
+    tune.set_defaults(run=_tune)
+
+    load = commands.add_parser("load", parents=[reading], help="store the files as tables and show control totals")
+    load.add_argument("tables", help="the folder for the Parquet tables, for `query`")
+    load.set_defaults(run=_load)
+
     validate = commands.add_parser("validate", parents=[files], help="count good, header and bad lines")
-    validate.add_argument("output", help="a new folder for the quarantined lines and the report")
-    validate.set_defaults(run=_validate)
+    validate.add_argument("output", help="the folder for the quarantined lines and the report")
+    validate.set_defaults(run=_validate, strict=False)
 
     query = commands.add_parser("query", help="run a ready-made query on stored tables")
     query.add_argument("query", type=_find_query, help="module and function, such as quality.feature_drift")

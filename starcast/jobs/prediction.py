@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.boosting.model import BoostedModel
 from starcast.boosting.settings import PRODUCTION, TreeSettings
 from starcast.boosting.training import fit_model
+from starcast.boosting.tuning import DEFAULT_GRID, GridResult, grid_search
 from starcast.functions.accuracy import ERROR_BUCKETS, bucket_counts, rmse
 from starcast.operators.audits import with_match_counts
 from starcast.operators.datasets import FeatureTables
@@ -20,23 +23,24 @@ from starcast.operators.features import labelled
 from starcast.schema import FEATURES, LABEL, FeatureOptions
 from starcast.session import fan_out, materialize, small_frame
 from starcast.sources import storage
-from starcast.sources.files import InputFiles
 from starcast.sources.predictions import check_output_path, write_predictions
 from starcast.sources.tables import Inputs
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PredictionJob:
     """Trains on the ratings of `inputs` and predicts their pairs.
 
-    `as_of` is the time that account ages run up to; it defaults to now, read once.
+    `settings` default to PRODUCTION, and `as_of`, the time that account ages run up to, to now, read once.
     `strict` stops on an invalid row before anything is written.
     With `model_path`, the trained model is saved there, and a job that finds one uses it instead of
-    training, together with the as-of time that it was trained with.
+    training. Its settings and as-of time then apply, and need not be given again.
     """
 
     inputs: Inputs
-    settings: TreeSettings = PRODUCTION
+    settings: TreeSettings | None = None
     as_of: datetime | None = None
     count_category_names: bool = False
     strict: bool = False
@@ -48,14 +52,32 @@ class PredictionJob:
 
     @cached_property
     def model(self) -> BoostedModel:
-        if self._saved_model:
-            return self._saved_model
-        training = self.tables.labelled_set(fan_out(self.inputs.ratings), self.strict)
-        model = replace(fit_model(training, self.settings), options=self._options)
+        if self.saved_model:
+            return self.saved_model
+        model = replace(fit_model(self._training_set(), self.settings or PRODUCTION), options=self._options)
         if self.model_path:
             model.save(self.inputs.spark, self.model_path)
         return model
 
+    @cached_property
+    def saved_model(self) -> BoostedModel | None:
+        """The model that the job found at `model_path`, if any."""
+        if not (self.model_path and storage.exists(self.inputs.spark, self.model_path)):
+            return None
+        model = BoostedModel.load(self.inputs.spark, self.model_path)
+        given = self.settings, self.as_of, self.count_category_names
+        if not model.options or any(ours and ours != its for ours, its in zip(given, (model.settings, *model.options))):
+            raise ValueError(f"the model at {self.model_path} was trained with other arguments")
+        return model
+
+    def tune(self, model_path: str, grid: Sequence[TreeSettings] = DEFAULT_GRID) -> GridResult:
+        """Cross-validate the settings of `grid`, and save the best one's refit. Labelled pairs only say when to stop."""
+        result = grid_search(self._training_set(), self.tables.labelled_set(self.inputs.pairs), grid)
+        result = replace(result, model=replace(result.model, options=self._options))
+        result.model.save(self.inputs.spark, model_path)
+        log.info("saved the best setting, with score %.6f, to %s: %s", result.score, model_path, result.best)
+        return result
+
     def predict(self, output_path: str, cold_start: bool = False, single_file: bool = False) -> DataFrame:
         """Write the predictions and return the rows written.
 
@@ -83,44 +105,22 @@ class PredictionJob:
         storage.write_text(spark, report_path, format_report(self.model, figures, time.monotonic() - started))
         return small_frame(spark, [figures], summary.schema.toDDL())
 
+    def _training_set(self) -> DataFrame:
+        return self.tables.labelled_set(fan_out(self.inputs.ratings), self.strict)
+
     def _write(self, rows: DataFrame, output_path: str, single_file: bool) -> DataFrame:
         # Scoring finishes first, so a failure in it leaves the earlier output in place.
         predictions = materialize(self.model.predict(rows).drop(*FEATURES))
         write_predictions(predictions, output_path, single_file)
         return predictions
 
-    @cached_property
-    def _saved_model(self) -> BoostedModel | None:
-        if not (self.model_path and storage.exists(self.inputs.spark, self.model_path)):
-            return None
-        model = BoostedModel.load(self.inputs.spark, self.model_path)
-        asked = model.options and FeatureOptions(self.as_of or model.options.as_of, self.count_category_names)
-        if not asked or (model.options, model.settings) != (asked, self.settings):
-            raise ValueError(f"the model at {self.model_path} was trained with other arguments")
-        return model
-
     @cached_property
     def _options(self) -> FeatureOptions:
-        if self._saved_model:
-            return self._saved_model.options
+        if self.saved_model:
+            return self.saved_model.options
         return FeatureOptions(self.as_of or datetime.now(), self.count_category_names)
 
 
-def predict_from_files(
-    spark: SparkSession,
-    folder: str,
-    pairs_path: str,
-    output_path: str,
-    *,
-    settings: TreeSettings = PRODUCTION,
-    as_of: datetime | None = None,
-    strict: bool = False,
-) -> DataFrame:
-    """Train on an input folder, write the predictions for a pairs file, and return the rows written."""
-    files = InputFiles(spark, folder, pairs_path, strict=strict)
-    return PredictionJob(files, settings, as_of).predict(output_path)
-
-
 def format_report(model: BoostedModel, figures: Row, seconds: float) -> str:
     settings = model.settings
     last = len(ERROR_BUCKETS) - 1

@@ -7,17 +7,25 @@ more, and a merge writes only the rows of the users and businesses that the deli
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.boosting.model import BoostedModel
-from starcast.operators.datasets import FeatureTables
-from starcast.operators.deliveries import ProfileParts, add_photo_counts, delivered_users, stale_pairs
+from starcast.errors import IncompleteOutput
+from starcast.jobs.prediction import PredictionJob
+from starcast.operators.datasets import look_up
+from starcast.operators.deliveries import (
+    ProfileParts,
+    add_photo_counts,
+    delivered_users,
+    feature_changes,
+    touched_pairs,
+)
 from starcast.operators.features import user_features
 from starcast.operators.skew import spread_join
 from starcast.schema import PAIR
-from starcast.session import materialize, side_by_side
+from starcast.session import materialized_briefly, side_by_side
 from starcast.sources import storage
 from starcast.sources.keyed_table import KeyedTable
 
@@ -28,7 +36,7 @@ class UserStore:
     """User features, with account ages measured up to `as_of`. A store keeps to the time that it began with."""
 
     def __init__(self, spark: SparkSession, path: str, as_of: datetime) -> None:
-        self._table = KeyedTable(spark, path, ("user_id",))
+        self.table = KeyedTable(spark, path, ("user_id",))
         self._as_of = as_of
         note = f"{path}/_AS_OF"
         if not storage.exists(spark, note):
@@ -38,21 +46,22 @@ class UserStore:
 
     def load(self, users: DataFrame) -> None:
         """Write the starting table, unless that has been done."""
-        self._table.upsert(user_features(users, self._as_of), INITIAL_LOAD)
+        if not self.table.exists():
+            self.table.upsert(user_features(users, self._as_of), INITIAL_LOAD)
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> None:
         """Give each delivered user exactly one row."""
-        self._table.upsert(delivered_users(delivery, self._as_of), delivery_id)
+        self.table.upsert(delivered_users(delivery, self._as_of), delivery_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def read_with_origin(self, delivery_id: str) -> DataFrame:
         """All rows, with what that delivery did to them as `origin`: "replaced", "inserted" or "kept"."""
-        delivered = self._table.written_by(delivery_id).select("user_id")
-        earlier = self._table.read(before=delivery_id, matching=delivered).selectExpr("user_id", "'replaced' AS origin")
+        delivered = self.table.written_by(delivery_id).select("user_id")
+        earlier = self.table.read(before=delivery_id, matching=delivered).selectExpr("user_id", "'replaced' AS origin")
         origins = delivered.join(earlier.distinct(), "user_id", "left").fillna("inserted", "origin")
-        return spread_join(self.read(), origins, ["user_id"], "left").fillna("kept", "origin")
+        return spread_join(self.read(), origins, ["user_id"], "left", self.table.hot_keys()).fillna("kept", "origin")
 
 
 class BusinessStore:
@@ -61,52 +70,97 @@ class BusinessStore:
     The profiles change last, so a stop during a merge leaves readers with the old ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._profile = KeyedTable(spark, f"{path}/profile", ("business_id",))
+    def __init__(self, spark: SparkSession, path: str, count_category_names: bool = False) -> None:
+        self.table = KeyedTable(spark, f"{path}/profile", ("business_id",))
         self._parts = [KeyedTable(spark, f"{path}/{name}", ("business_id",)) for name in ProfileParts._fields]
+        self._count_category_names = count_category_names
 
     def load(self, businesses: DataFrame, checkins: DataFrame, photos: DataFrame) -> None:
         """Write the starting tables, unless that has been done."""
-        self._upsert_parts(ProfileParts.of(businesses, checkins, photos), INITIAL_LOAD)
-        self._profile.upsert(self._read_parts().profile(), INITIAL_LOAD)
+        if not self.table.exists():
+            self._upsert_parts(ProfileParts.of(businesses, checkins, photos, self._count_category_names), INITIAL_LOAD)
+            self.table.upsert(ProfileParts(*(part.read() for part in self._parts)).profile(), INITIAL_LOAD)
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> None:
         """Replace delivered businesses and check-in records, add delivered photos, and redo their profiles."""
-        delivered = ProfileParts.delivered(delivery)
-        new_photos = materialize(delivered.photos)
-        old_photos = self._read_parts(before=delivery_id, matching=new_photos).photos
-        self._upsert_parts(delivered._replace(photos=add_photo_counts(old_photos, new_photos)), delivery_id)
+        if self.table.has(delivery_id):
+            return
+        features, checkins, photos = self._parts
+        delivered = ProfileParts.delivered(delivery, self._count_category_names)
+        with materialized_briefly(delivered.photos) as new_photos:
+            all_photos = add_photo_counts(photos.read(before=delivery_id, matching=new_photos), new_photos)
+            self._upsert_parts(delivered._replace(photos=all_photos), delivery_id)
         touched = reduce(DataFrame.union, (part.written_by(delivery_id).select("business_id") for part in self._parts))
-        self._profile.upsert(self._read_parts(matching=touched).profile(), delivery_id)
+        parts = ProfileParts(*side_by_side(lambda part: part.read(matching=touched), self._parts))
+        self.table.upsert(parts.profile(side_by_side(KeyedTable.hot_keys, [features, checkins])), delivery_id)
 
     def read(self) -> DataFrame:
-        return self._profile.read()
+        return self.table.read()
 
     def _upsert_parts(self, parts: ProfileParts, change_id: str) -> None:
         rows = dict(zip(self._parts, parts))
         side_by_side(lambda table: table.upsert(rows[table], change_id), self._parts)
 
-    def _read_parts(self, before: str | None = None, matching: DataFrame | None = None) -> ProfileParts:
-        return ProfileParts(*(table.read(before, matching) for table in self._parts))
-
 
 class PredictionStore:
-    """One model's predictions, each with the `reason` for which it was last scored."""
+    """Predictions, each with the `reason` for which it was last scored.
 
-    def __init__(self, spark: SparkSession, path: str, model: BoostedModel) -> None:
-        self._table = KeyedTable(spark, path, PAIR)
-        self._model = model
+    The store also holds the model, the pairs and the features that they came from, so a delivery needs
+    nothing else to bring it up to date.
+    """
 
-    def load(self, pairs: DataFrame, tables: FeatureTables) -> None:
-        """Score all pairs, with the reason "initial", unless that has been done."""
-        self._score(pairs.selectExpr(*PAIR, "'initial' AS reason"), tables, INITIAL_LOAD)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path, self._model_path = spark, path, f"{path}/model.json"
+        self._pairs = KeyedTable(spark, f"{path}/pairs")
+        self._predictions = KeyedTable(spark, f"{path}/predictions", PAIR)
+
+    def load(self, job: PredictionJob) -> None:
+        """Take over the job's model and inputs and score all pairs as "initial", unless that has been done."""
+        if self._predictions.exists():
+            return
+        if not storage.exists(self._spark, self._model_path):
+            job.model.save(self._spark, self._model_path)
+        inputs = job.inputs
+        self._pairs.upsert(inputs.pairs.select(*PAIR), INITIAL_LOAD)
+        self._users.load(inputs.users)
+        self._businesses.load(inputs.businesses, inputs.checkins, inputs.photos)
+        self._score(self._pairs.read().selectExpr(*PAIR, "'initial' AS reason"), INITIAL_LOAD)
 
-    def refresh(self, pairs: DataFrame, old: FeatureTables, new: FeatureTables, delivery_id: str) -> None:
-        """Score the pairs that a delivery made stale. The table then equals scoring all pairs anew."""
-        self._score(spread_join(pairs.select(*PAIR), materialize(stale_pairs(pairs, old, new)), PAIR), new, delivery_id)
+    def merge(self, delivery: DataFrame, delivery_id: str) -> None:
+        """Score the pairs that a delivery makes stale. The table then equals scoring all pairs anew."""
+        if self._predictions.has(delivery_id):
+            return
+        if (begun := self._users.table.last_change()) not in (delivery_id, self._predictions.last_change()):
+            raise IncompleteOutput(f"delivery {begun} was stopped midway and has to be merged again first")
+        self._users.merge(delivery, delivery_id)
+        self._businesses.merge(delivery, delivery_id)
+        changes = (_changes(store.table, delivery_id) for store in (self._users, self._businesses))
+        with materialized_briefly(touched_pairs(self._pairs.read(), *changes, "left")) as stale:
+            self._score(stale, delivery_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._predictions.read()
+
+    @cached_property
+    def _model(self) -> BoostedModel:
+        return BoostedModel.load(self._spark, self._model_path)
+
+    @cached_property
+    def _users(self) -> UserStore:
+        return UserStore(self._spark, f"{self._path}/users", self._model.options.as_of)
+
+    @cached_property
+    def _businesses(self) -> BusinessStore:
+        return BusinessStore(self._spark, f"{self._path}/businesses", self._model.options.count_category_names)
+
+    def _score(self, pairs: DataFrame, change_id: str) -> None:
+        tables = [self._users.table, self._businesses.table]
+        users, profile = side_by_side(lambda table: table.read(matching=pairs), tables)
+        rows = look_up(pairs, users, profile, "inner", crowded=side_by_side(KeyedTable.hot_keys, tables))
+        self._predictions.upsert(self._model.predict(rows).select(*PAIR, "prediction", "reason"), change_id)
+
 
-    def _score(self, pairs: DataFrame, tables: FeatureTables, change_id: str) -> None:
-        self._table.upsert(self._model.predict(tables.attach(pairs)).select(*PAIR, "prediction", "reason"), change_id)
+def _changes(table: KeyedTable, delivery_id: str) -> DataFrame:
+    """The `feature_changes` of just the keys that a delivery wrote."""
+    written = table.written_by(delivery_id)
+    return feature_changes(table.read(before=delivery_id, matching=written), written, *table.keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,10 +26,11 @@ class LineCounts(NamedTuple):
 
 
 class Validation(NamedTuple):
-    """The lines that are not good, each with its `reason`, and the counts of every expected file."""
+    """The lines that are not good with their `reason`, the counts of every expected file, and where bad lines went."""
 
     rejected: DataFrame
     counts: list[LineCounts]
+    quarantine: str
 
 
 def validate_delivery(
@@ -36,13 +38,17 @@ def validate_delivery(
 ) -> Validation:
     """Check every `line` by the format of its `file_name`. Lines of other files are ignored.
 
-    Bad lines go unchanged to the new table `quarantine` in `output_dir`, and the counts to `report.txt`.
+    Bad lines go unchanged to the new table `quarantine` in `output_dir`, or after earlier runs there to
+    `quarantine-2` and so on. `report.txt` is written last; it holds the counts and names that table.
     """
+    spark = delivery.sparkSession
+    taken = storage.list_names(spark, output_dir)
+    table = next(name for name in chain(["quarantine"], map("quarantine-{}".format, count(2))) if name not in taken)
     classified = (form.classify(form.lines_in(delivery)).select(*delivery.columns, "verdict") for form in line_formats)
     verdicts = reduce(DataFrame.union, classified).withColumnRenamed("verdict", "reason")
     rejected = materialize(verdicts.where(F.col("reason") != GOOD))
     headers, bad = rejected.where(F.col("reason") == HEADER), rejected.where(F.col("reason") != HEADER)
-    bad.write.parquet(f"{output_dir}/quarantine")
+    bad.write.parquet(f"{output_dir}/{table}")
 
     # The good lines are counted as what is left, so that nothing is parsed twice.
     names = [form.file_name for form in line_formats]
@@ -53,6 +59,6 @@ def validate_delivery(
         total, header_lines, bad_lines = (lines.get(name, 0) for lines in per_file)
         counts.append(LineCounts(name, total - header_lines - bad_lines, header_lines, bad_lines))
     report = "".join(f"{file.file_name}: {file.good} good, {file.header} header, {file.bad} bad\n" for file in counts)
-    storage.write_text(delivery.sparkSession, f"{output_dir}/report.txt", report)
+    storage.write_text(spark, f"{output_dir}/report.txt", f"{report}bad lines: {table}\n")
     log.info("lines per file:\n%s", report)
-    return Validation(rejected, counts)
+    return Validation(rejected, counts, f"{output_dir}/{table}")

@@ -10,6 +10,7 @@ from starcast.boosting.settings import TreeSettings
 from starcast.jobs.prediction import PredictionJob
 from starcast.operators.datasets import FeatureTables
 from starcast.schema import FeatureOptions
+from starcast.sources import storage
 from starcast.sources.tables import StoredTables
 
 # Account ages are measured up to this time unless a query is given another, so that results repeat.
@@ -23,7 +24,17 @@ def open_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 
 def stored_job(
-    spark: SparkSession, data_dir: str, settings: TreeSettings, as_of: datetime = AS_OF, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    settings: TreeSettings | None = None,
+    as_of: datetime = AS_OF,
+    strict: bool = False,
+    model_path: str | None = None,
 ) -> PredictionJob:
-    """A prediction job on the stored inputs. It trains when its model is first used."""
-    return PredictionJob(StoredTables(spark, data_dir), settings, as_of, strict=strict)
+    """A prediction job on the stored inputs. It trains when its model is first used.
+
+    A model that lies at `model_path` is used instead, with its own as-of time.
+    """
+    is_saved = model_path and storage.exists(spark, model_path)
+    inputs = StoredTables(spark, data_dir)
+    return PredictionJob(inputs, settings, None if is_saved else as_of, strict=strict, model_path=model_path)

@@ -1,6 +1,12 @@
 """Line validation and the delivery merges restated in DuckDB SQL, which the tests compare them with."""
 
-from starcast.plans.features_sql import BUSINESS_PROFILE_SQL, SCORING_SET_SQL, USER_FEATURES_SQL
+from starcast.plans.features_sql import (
+    BUSINESS_PROFILE_SQL,
+    HELD_OUT_SET_SQL,
+    SCORING_SET_SQL,
+    TRAINING_SET_SQL,
+    USER_FEATURES_SQL,
+)
 
 
 def _decimal(text: str) -> str:
@@ -124,3 +130,20 @@ FROM differing
 JOIN new_rows USING (user_id, business_id)
 LEFT JOIN old_rows USING (user_id, business_id)
 """
+
+_ALL_RATINGS = f"""
+SELECT * FROM ratings UNION ALL SELECT user_id, business_id, stars, NULL FROM ({RATING_LINES_SQL}) WHERE reason IS NULL
+"""
+
+RETRAINING_BASELINES_SQL = f"""
+WITH all_ratings AS ({_ALL_RATINGS}),
+     candidate AS (WITH ratings AS (FROM all_ratings) FROM ({_after_delivery(TRAINING_SET_SQL)})),
+     unseen AS (FROM ({_after_delivery(HELD_OUT_SET_SQL)}) ANTI JOIN candidate USING (user_id, business_id)),
+     fits(model, training_rows, mean) AS (
+         SELECT 'current', count(*), avg(stars) FROM ({TRAINING_SET_SQL})
+         UNION ALL SELECT 'candidate', count(*), avg(stars) FROM candidate
+     )
+SELECT model, training_rows, count(stars) AS n, sqrt(avg(pow(stars - mean, 2))) AS baseline_rmse
+FROM fits LEFT JOIN unseen ON true
+GROUP BY ALL
+"""

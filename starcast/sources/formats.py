@@ -9,7 +9,7 @@ from __future__ import annotations
 import operator
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +86,10 @@ class JsonFormat(LineFormat):
 
     schema: Mapping[str, Field]
 
+    def with_texts(self, *names: str) -> JsonFormat:
+        """The same format with further, optional text fields."""
+        return replace(self, schema={**self.schema, **dict.fromkeys(names, Field(json.as_string, required=False))})
+
     def _decode(self, lines: DataFrame) -> tuple[DataFrame, Column]:
         record = F.col("_record")
         fields = {name: field.read(json.field(record, field.key or name)) for name, field in self.schema.items()}

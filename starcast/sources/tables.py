@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from starcast.functions.json_values import ARRAY, OBJECT, as_strings, with_json
 from starcast.session import fan_out
+from starcast.sources import storage
+
+# In a folder that input files were loaded into, this file names the subfolder with the current tables.
+CURRENT_LOAD = "_CURRENT"
 
 # The columns that the library reads. Declaring them saves a pass over the file footers.
 TABLE_SCHEMAS = {
@@ -57,13 +61,26 @@ def decode_businesses(businesses: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTables:
-    """A folder that holds `<table>.parquet` for each of TABLE_SCHEMAS. Tables are opened on first use."""
+    """A folder that holds `<table>.parquet` for each of TABLE_SCHEMAS, or that input files were loaded into.
+
+    Tables are opened on first use, all from the same load.
+    """
 
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder if name == 'input_lines' else self._current_load}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+
+    @cached_property
+    def _current_load(self) -> str:
+        pointer = f"{self.folder}/{CURRENT_LOAD}"
+        if not storage.exists(self.spark, pointer):
+            return self.folder
+        return f"{self.folder}/{storage.read_text(self.spark, pointer)}"
 
     @cached_property
     def ratings(self) -> DataFrame:

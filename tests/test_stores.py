@@ -1,20 +1,27 @@
 """Stored tables and deliveries, across stops and reruns. All delivered lines are made up."""
 
+import shutil
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
+from starcast.boosting.model import BoostedModel
+from starcast.boosting.settings import TreeSettings
 from starcast.errors import IncompleteOutput
+from starcast.jobs import prediction
 from starcast.jobs.stores import BusinessStore, UserStore
 from starcast.jobs.validation import validate_delivery
+from starcast.operators.deliveries import tables_after
 from starcast.plans.common import AS_OF
-from starcast.plans.deliveries import stale_pairs
+from starcast.plans.deliveries import refresh_business_profile, rescore_stale_pairs, stale_pairs, upsert_user_features
+from starcast.schema import FEATURES
 from starcast.session import small_frame
-from starcast.sources import storage
+from starcast.sources import keyed_table, storage
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.tables import TABLE_SCHEMAS, StoredTables
 from tests import samples
-from tests.helpers import assert_rows, write_tables
+from tests.helpers import assert_rows, executed_metric, write_tables
 from tests.samples import business_line, checkin_line, photo_line, user_line
 
 
@@ -56,6 +63,32 @@ def test_changes_replace_whole_keys_also_across_compaction(spark, tmp_path):
     assert_rows(table.read(matching=keyed(spark, ("a", 0), ("a", 0))), [("a", 1)])
 
 
+def test_a_change_of_one_key_neither_reads_nor_rewrites_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SMALL_VERSION_BYTES", 10_000)
+    table = KeyedTable(spark, f"{tmp_path}/table", ("key",), max_deltas=2)
+    table.upsert(spark.range(0, 400_000, 1, 1).selectExpr("string(id) AS key", "0 AS value"), "all")
+    for number in range(1, 6):
+        table.upsert(keyed(spark, ("7", number), (f"new-{number}", number)), f"change-{number}")
+    one_key = table.read(matching=keyed(spark, ("7", 0)))
+    assert_rows(one_key, [("7", 5)])
+    assert sum(executed_metric(one_key, "Scan parquet", "numOutputRows")) <= 41_000
+    assert len(list(tmp_path.glob("table/*.full.*"))) == 1
+
+    expirable = [Path(path).name for path in table.expirable()]
+    assert [name.rsplit(".", 1)[1] for name in expirable] == ["change-1", "change-2"]
+    shutil.copytree(tmp_path / "table", tmp_path / "rest", ignore=lambda *_: expirable)
+    rest = KeyedTable(spark, f"{tmp_path}/rest", ("key",))
+    assert_rows(rest.read().where("value > 0"), [("7", 5), *((f"new-{number}", number) for number in range(1, 6))])
+    assert (rest.read().count(), rest.read(before="change-5").count()) == (400_005, 400_004)
+
+
+def test_without_keys_changes_only_append(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), max_deltas=1)
+    for number in (0, 1, 2, 2, 3):
+        table.upsert(keyed(spark, ("a", number)), f"change-{number}")
+    assert_rows(table.read(), [("a", number) for number in range(4)])
+
+
 def test_an_uncommitted_change_is_invisible(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, f"{tmp_path}/table", ("key",))
     with stopping_before_commit(monkeypatch, "table"):
@@ -107,6 +140,36 @@ def test_only_real_changes_make_a_pair_stale(spark, tmp_path):
     assert_rows(stale_pairs(spark, folder), [("u9", "b4", "new"), ("u2", "b4", "changed")])
 
 
+def test_two_deliveries_are_scored_with_the_stored_model(spark, tmp_path, monkeypatch):
+    monday = {"user.json": [user_line("u9"), user_line("u2", average_stars=5)], "photo.json": [photo_line("b4")]}
+    tuesday = {"user.json": [user_line("u9", average_stars=1)], "business.json": [business_line("b9", stars=1)]}
+    both = {name: monday.get(name, []) + tuesday.get(name, []) for name in monday | tuesday}
+    folders, store = {}, f"{tmp_path}/store"
+    for name, lines in {"monday": monday, "tuesday": tuesday, "both": both}.items():
+        (tmp_path / name).mkdir()
+        folders[name] = write_tables(spark, tmp_path / name, **samples.TINY, input_lines=samples.delivery(lines))
+
+    rescore_stale_pairs(spark, folders["monday"], store, "monday", TreeSettings(trees=2, max_depth=2, learning_rate=0.5))
+    monkeypatch.setattr(prediction, "fit_model", lambda *_: pytest.fail("trained again"))
+    with stopping_before_commit(monkeypatch, "checkins"):
+        rescore_stale_pairs(spark, folders["tuesday"], store, "tuesday")
+    with pytest.raises(IncompleteOutput, match="tuesday"):
+        rescore_stale_pairs(spark, folders["both"], store, "wednesday")
+    rows = sorted(rescore_stale_pairs(spark, folders["tuesday"], store, "tuesday").collect())
+
+    inputs, model = StoredTables(spark, folders["both"]), BoostedModel.load(spark, f"{store}/model.json")
+    anew = model.predict(tables_after(inputs, inputs.delivery, AS_OF).scoring_set(inputs.pairs)).drop(*FEATURES)
+    assert [row[:3] for row in rows] == sorted(anew.collect())
+    assert [row.reason for row in rows] == ["new", "changed", "initial", "changed"]
+    assert sorted(rescore_stale_pairs(spark, folders["monday"], store, "monday").collect()) == rows
+
+
+@pytest.mark.parametrize("query", [upsert_user_features, refresh_business_profile, rescore_stale_pairs])
+def test_a_named_store_needs_a_delivery_id(spark, tiny, tmp_path, query):
+    with pytest.raises(ValueError, match="delivery_id"):
+        query(spark, tiny, str(tmp_path))
+
+
 def test_validation_quarantines_bad_lines_and_counts_all(spark, tmp_path):
     lines = {"train.csv": ["user_id,business_id", "u,b,4", " u,b", "u,b,x"], "photo.json": ["", ""], "other.txt": ["x"]}
     result = validate_delivery(delivery(spark, lines), str(tmp_path))
@@ -117,3 +180,7 @@ def test_validation_quarantines_bad_lines_and_counts_all(spark, tmp_path):
     absent = [(name, 0, 0, 0) for name in ("pairs.csv", "user.json", "business.json", "checkin.json")]
     assert_rows(result.counts, [("train.csv", 1, 1, 2), ("photo.json", 0, 0, 2), *absent])
     assert "train.csv: 1 good, 1 header, 2 bad" in (tmp_path / "report.txt").read_text()
+
+    again = validate_delivery(delivery(spark, {"photo.json": ["{}"]}), str(tmp_path))
+    assert_rows(spark.read.parquet(again.quarantine), [(0, "photo.json", "{}", "bad_field")])
+    assert (tmp_path / "report.txt").read_text().endswith("0 good, 0 header, 1 bad\nbad lines: quarantine-2\n")
