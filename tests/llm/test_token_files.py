@@ -1,6 +1,7 @@
 """Token files by an exact round trip, against the tokenizers library and a plain Zstandard reader."""
 
 import io
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,9 +9,10 @@ import zstandard
 from tokenizers import Tokenizer
 
 from starcast.errors import IncompleteOutput
+from starcast.llm import token_files
 from starcast.llm.corpus import WORD_TOKENIZER, tokenizer_path
 from starcast.llm.seekable import DamagedFile, FrameReader, FrameWriter
-from starcast.llm.token_files import TokenFormat, read_token_files, write_token_files
+from starcast.llm.token_files import TokenEncoder, TokenFormat, read_token_files, write_token_files
 from starcast.session import small_frame
 from tests.helpers import assert_rows, session_conf
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
@@ -45,6 +47,15 @@ def test_odd_documents_come_back_in_order_from_many_files(spark, tmp_path):
     assert np.frombuffer(plain, "<u2").astype("<u4").tobytes() == b"".join(row.packed_ids for row in stored)
 
 
+def test_words_keep_their_ids_when_memory_overflows_or_they_hold_the_separator(monkeypatch):
+    monkeypatch.setattr(token_files, "_REMEMBERED_WORDS", 30)
+    path, texts = tokenizer_path(WORD_TOKENIZER), ["~", "a ~ b c~d ~~ e~", f"{'long' * 20} \u00a0 x {'long' * 20}"]
+    rows = [*PLAIN_ROWS, *enumerate(texts), *ODD_DOCUMENTS[:8]]
+    encode = TokenEncoder(Path(path).read_text(encoding="utf-8"), TokenFormat(path, 2, by_word=True))
+    encoded = [np.frombuffer(encode((row[1] or "").encode()), encode.id_type) for row in rows]
+    assert [ids.astype("<u4").tobytes() for ids in encoded] == packed(WORD_TOKENIZER, rows, 2)
+
+
 def test_only_the_requested_frames_are_read(spark, tmp_path):
     token_format = TokenFormat(tokenizer_path(BYTE_TOKENIZER), end_id=70_000)
     write_token_files(documents(spark, PLAIN_ROWS), str(tmp_path), token_format)
