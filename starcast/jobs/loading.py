@@ -35,7 +35,8 @@ def control_totals(table: DataFrame, table_name: str) -> DataFrame:
     """Per column: the table's rows `n`, the `nulls`, and the `total` of its numbers, counts or text lengths."""
 
     def figures(name: str, data_type: str) -> Column:
-        amounts = {"string": f"length({name})", "map<string,bigint>": f"reduce(map_values({name}), 0D, (a, b) -> a + b)"}
+        sum_of_counts = f"reduce(map_values({name}), 0D, (total, count) -> total + count)"
+        amounts = {"string": f"length({name})", "map<string,bigint>": sum_of_counts}
         total = "NULL" if name in _WITHOUT_TOTAL else f"coalesce(sum(double({amounts.get(data_type, name)})), 0)"
         counts = f"count(*) AS n, count_if({name} IS NULL) AS nulls, double({total}) AS total"
         return F.expr(f"struct('{name}' AS column_name, {counts})")

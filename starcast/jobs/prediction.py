@@ -71,7 +71,7 @@ class PredictionJob:
         return model
 
     def tune(self, model_path: str, grid: Sequence[TreeSettings] = DEFAULT_GRID) -> GridResult:
-        """Cross-validate the settings of `grid`, and save the best one's refit. Labelled pairs only say when to stop."""
+        """Cross-validate the `grid` and save the best setting's refit. Labelled pairs only say when to stop."""
         result = grid_search(self._training_set(), self.tables.labelled_set(self.inputs.pairs), grid)
         result = replace(result, model=replace(result.model, options=self._options))
         result.model.save(self.inputs.spark, model_path)

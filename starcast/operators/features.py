@@ -96,7 +96,8 @@ def checkin_totals(checkins: DataFrame, strict: bool = False) -> DataFrame:
 
     # The slower decimals are needed only where a partial sum overflows.
     too_large = F.raise_error(F.format_string("the check-ins of %s do not fit in 64 bits", "business_id"))
-    return valid.select("business_id", F.coalesce(total("bigint"), total("decimal(38)"), too_large).alias("num_checkin"))
+    exact = F.coalesce(total("bigint"), total("decimal(38)"), too_large)
+    return valid.select("business_id", exact.alias("num_checkin"))
 
 
 def photo_counts(photos: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def test_setting_prolific_users_aside_changes_nothing(spark, skewed, measure, sq
 @pytest.fixture
 def pairs_formed(monkeypatch):
     """How many co-ratings each pairing step makes."""
-    counts, pair_up = [], similarity._co_ratings
-    monkeypatch.setattr(similarity, "_co_ratings", lambda *args: counts.append(pair_up(*args).count()) or pair_up(*args))
+    counts, pair = [], similarity._co_ratings
+    monkeypatch.setattr(similarity, "_co_ratings", lambda *args: counts.append(pair(*args).count()) or pair(*args))
     return counts
 
 
@@ -58,7 +58,8 @@ def test_the_cosine_bound_also_holds_back_ordinary_users(spark, pairs_formed):
 
 def test_item_filtering_pairs_up_less_for_fewer_requests(spark, pairs_formed):
     folder = data_dir("sf0.01")
-    rated, expected = user_ratings(StoredTables(spark, folder).ratings), sorted(sql_rows(folder, ITEM_CF_PREDICTIONS_SQL))
+    rated = user_ratings(StoredTables(spark, folder).ratings)
+    expected = sorted(sql_rows(folder, ITEM_CF_PREDICTIONS_SQL))
     for asked in (expected[::20], expected[::1000]):
         pairs = small_frame(spark, [(*row[:2], None) for row in asked], TABLE_SCHEMAS["pairs"])
         assert_rows(item_cf_predictions(pairs, rated), asked)

@@ -149,7 +149,8 @@ def test_two_deliveries_are_scored_with_the_stored_model(spark, tmp_path, monkey
         (tmp_path / name).mkdir()
         folders[name] = write_tables(spark, tmp_path / name, **samples.TINY, input_lines=samples.delivery(lines))
 
-    rescore_stale_pairs(spark, folders["monday"], store, "monday", TreeSettings(trees=2, max_depth=2, learning_rate=0.5))
+    quick = TreeSettings(trees=2, max_depth=2, learning_rate=0.5)
+    rescore_stale_pairs(spark, folders["monday"], store, "monday", quick)
     monkeypatch.setattr(prediction, "fit_model", lambda *_: pytest.fail("trained again"))
     with stopping_before_commit(monkeypatch, "checkins"):
         rescore_stale_pairs(spark, folders["tuesday"], store, "tuesday")
