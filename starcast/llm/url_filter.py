@@ -46,9 +46,8 @@ def judge_pages(
     judged = apply_rules(balanced_join(addressed, materialize(_tainted(aliases, rules)), "node", "left"), rules)
     blocked_alias = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("verdict", F.when(blocked_alias.isNull(), ALLOW).otherwise(BLOCK))
-    return judged.select(
-        F.col("id").alias(id_col), "host", "path", "rule", verdict.alias("verdict"), blocked_alias.alias("blocked_alias")
-    )
+    decision = "rule", verdict.alias("verdict"), blocked_alias.alias("blocked_alias")
+    return judged.select(F.col("id").alias(id_col), "host", "path", *decision)
 
 
 def _tainted(aliases: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
