@@ -33,7 +33,7 @@ class FrameWriter:
         """Append a frame and return its number."""
         frame = self._compressor.compress(content)
         self._file.write(frame)
-        self._table += _ENTRY.pack(len(frame), len(content), _checksum(content))
+        self._table += _ENTRY.pack(len(frame), len(content), _digest(content))
         return len(self._table) // _ENTRY.size - 1
 
     def finish(self) -> None:
@@ -53,7 +53,7 @@ class FrameReader:
         table_start = table_end - frames * _ENTRY.size
         entries = np.frombuffer(self._bytes(table_start, table_end), "<u4").reshape(frames, 3).astype(np.int64)
         self._stored_at, self._content_at = (np.append(0, np.cumsum(sizes)) for sizes in entries.T[:2])
-        self._checksums = entries[:, 2]
+        self._digests = entries[:, 2]
         if self._stored_at[-1] + _HEADER.size != table_start:
             raise DamagedFile("the seek table does not match the length of the file")
 
@@ -66,7 +66,7 @@ class FrameReader:
             content = self._decompressor.decompress(self._bytes(*self._stored_at[frame : frame + 2].tolist()))
         except zstandard.ZstdError as error:
             raise DamagedFile(f"frame {frame} cannot be decompressed") from error
-        if _checksum(content) != self._checksums[frame]:
+        if _digest(content) != self._digests[frame]:
             raise DamagedFile(f"frame {frame} does not match its checksum")
         return content
 
@@ -77,5 +77,5 @@ class FrameReader:
         return self._file.read(end - start)
 
 
-def _checksum(content: bytes) -> int:
+def _digest(content: bytes) -> int:
     return xxh64_intdigest(content) & 0xFFFFFFFF
