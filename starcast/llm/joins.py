@@ -27,5 +27,7 @@ def identity(id_col: str, *content: Column) -> Column:
 
 def fetch_rows(picks: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     """Add to each row of `picks` the struct `document`: one row of `docs` whose `key` equals its `identity`."""
+    # With exactly the type of `picks`, the join can keep the partitioning by which repeats were dropped.
+    key = key.cast(picks.schema["identity"].dataType)
     documents = docs.select(key.alias("identity"), F.struct("*").alias("document")).dropDuplicates(["identity"])
     return balanced_join(picks, documents, "identity")
