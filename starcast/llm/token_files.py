@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, filterfalse, groupby, islice, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -32,12 +32,11 @@ from starcast.errors import IncompleteOutput
 from starcast.llm.batches import PORTION_BYTES, portions, word_lists
 from starcast.llm.seekable import FrameReader, FrameWriter
 from starcast.llm.text import utf8_bytes
+from starcast.llm.word_memory import WordMemory
 from starcast.operators.ordering import running_totals
 from starcast.session import ship_library, task_slots
 from starcast.sources import storage
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 40
 _PLACES_AT_ONCE = 10_000
 _SEPARATOR = b" ~ "
 _WORD_PROBE = " One, two  three\tit's\n\n4 5\x0b\x0cé ́e. \r\n".encode()
@@ -131,34 +130,22 @@ class TokenEncoder:
         largest = max(token_format.end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self._end = np.array(token_format.end_id, self.id_type).tobytes()
-        self._known: dict[bytes, bytes] = {}
+        self._words = WordMemory(self._encode_each)
         self._separator = self._encode(_SEPARATOR)
         if self._by_word and self(_WORD_PROBE) != self._encode(_WORD_PROBE).tobytes() + self._end:
             raise ValueError("white space matters to this tokenizer, so it cannot encode by word")
 
     def __call__(self, text: bytes) -> bytes:
-        parts = map(self._encode_words, word_lists(text)) if self._by_word else [self._encode(text).tobytes()]
+        parts = map(self._words.encode, word_lists(text)) if self._by_word else [self._encode(text).tobytes()]
         return b"".join([*parts, self._end])
 
     def _encode(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, self.id_type)
 
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        if len(self._known) >= _REMEMBERED_WORDS:
-            # Frequent words turn up early, so it is the later half that is forgotten.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        new = list(set(filterfalse(self._known.__contains__, words)))
-        self._known.update(zip(new, self._encode_each(new)))
-        ids = b"".join(map(self._known.__getitem__, words))
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED_WORD:
-                del self._known[word]
-        return ids
-
     def _encode_each(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word. One call encodes them all, unless the separator's id also occurs within a word."""
-        if words and len(self._separator) == 1:
+        if len(self._separator) == 1:
             ids = self._encode(_SEPARATOR.join(words))
             cuts = np.flatnonzero(ids == self._separator).tolist()
             if len(cuts) == len(words) - 1:

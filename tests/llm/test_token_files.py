@@ -9,7 +9,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from starcast.errors import IncompleteOutput
-from starcast.llm import token_files
+from starcast.llm import word_memory
 from starcast.llm.corpus import WORD_TOKENIZER, tokenizer_path
 from starcast.llm.seekable import DamagedFile, FrameReader, FrameWriter
 from starcast.llm.token_files import TokenEncoder, TokenFormat, read_token_files, write_token_files
@@ -48,7 +48,7 @@ def test_odd_documents_come_back_in_order_from_many_files(spark, tmp_path):
 
 
 def test_words_keep_their_ids_when_memory_overflows_or_they_hold_the_separator(monkeypatch):
-    monkeypatch.setattr(token_files, "_REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(word_memory, "REMEMBERED_WORDS", 30)
     path, texts = tokenizer_path(WORD_TOKENIZER), ["~", "a ~ b c~d ~~ e~", f"{'long' * 20} \u00a0 x {'long' * 20}"]
     rows = [*PLAIN_ROWS, *enumerate(texts), *ODD_DOCUMENTS[:8]]
     encode = TokenEncoder(Path(path).read_text(encoding="utf-8"), TokenFormat(path, 2, by_word=True))
