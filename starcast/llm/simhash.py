@@ -22,6 +22,7 @@ from starcast.llm.batches import per_text, word_lists
 from starcast.llm.hamming import BITS, hamming_components
 from starcast.llm.joins import balanced_join, fetch_rows, identity
 from starcast.llm.text import text_or_empty
+from starcast.operators.sieve import Sieve
 from starcast.session import Workspace, materialize
 
 
@@ -75,14 +76,23 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, simhash: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Exactly one row of each group, one with its smallest id, with all its columns whatever their names."""
-    _, keepers = _group(docs, simhash, id_col, text_col)
+    """Exactly one row of each group, one with its smallest id, with all its columns whatever their names.
+
+    A row that is alone in its group stays where it lies, so mostly texts with near copies are shuffled.
+    """
+    rows, keepers = _group(docs, simhash, id_col, text_col)
+    key, stored_key = identity(id_col, text_or_empty(text_col)), F.col("identity")
+    in_company = balanced_join(rows, keepers.where(~F.col("alone")), "fingerprint", "left_semi")
+    contested = Sieve.of(in_company, stored_key).stored()
+    marked = contested.attach(docs.select(key.alias("identity"), F.struct("*").alias("document")), stored_key)
+    alone = marked.where(~Sieve.passes(stored_key)).select("document.*")
+    rivals = marked.where(Sieve.passes(stored_key)).select("document.*")
     picks = keepers.where(F.col("fingerprint") == F.col("component")).select(F.col("keeper").alias("identity"))
-    return fetch_rows(picks, docs, identity(id_col, text_or_empty(text_col))).select("document.*")
+    return alone.union(fetch_rows(materialize(contested.sift(picks, stored_key)), rivals, key).select("document.*"))
 
 
 def _group(docs: DataFrame, simhash: SimHash, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """`identity, fingerprint` of every row, and `fingerprint, component, keeper` of every distinct fingerprint.
+    """`identity, fingerprint` of every row, and `fingerprint, component, keeper, alone` of each fingerprint.
 
     Equal fingerprints are merged before any comparison, so a group of copies costs as much as one document.
     """
@@ -90,11 +100,12 @@ def _group(docs: DataFrame, simhash: SimHash, id_col: str, text_col: str) -> tup
     rows = materialize(docs.select(key.alias("identity"), simhash.fingerprints(text_col).alias("fingerprint")))
     precedence = F.struct(F.col("identity.id").isNull().alias("unnamed"), "identity")
     with Workspace() as workspace:
-        distinct = workspace.materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+        figures = F.min(precedence).alias("first"), (F.count("*") == 1).alias("alone")
+        distinct = workspace.materialize(rows.groupBy("fingerprint").agg(*figures))
         components = hamming_components(distinct.select("fingerprint"), simhash.max_distance)
         placed = workspace.materialize(distinct.join(components, "fingerprint", "left"))
-        linked = placed.where(F.col("component").isNotNull())
+        linked = placed.where(F.col("component").isNotNull()).withColumn("alone", F.lit(False))
         firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
-        alone = placed.where(F.col("component").isNull()).withColumn("component", F.col("fingerprint"))
-        keepers = balanced_join(linked.drop("first"), firsts, "component").unionByName(alone)
-        return rows, materialize(keepers.select("fingerprint", "component", F.col("first.identity").alias("keeper")))
+        unlinked = placed.where(F.col("component").isNull()).withColumn("component", F.col("fingerprint"))
+        keepers = balanced_join(linked.drop("first"), firsts, "component").unionByName(unlinked)
+        return rows, materialize(keepers.selectExpr("fingerprint", "component", "first.identity AS keeper", "alone"))

@@ -10,8 +10,9 @@ from xxhash import xxh64_intdigest
 from starcast.llm import hamming
 from starcast.llm.components import connected_components
 from starcast.llm.simhash import SimHash, drop_near_copies, find_near_copies
+from starcast.operators.sieve import SIEVE_WORDS_CONF
 from starcast.session import small_frame
-from tests.helpers import assert_rows, session_conf
+from tests.helpers import assert_rows, executed_metric, session_conf
 from tests.llm.samples import ODD_DOCUMENTS, components, documents, prose, with_extras
 
 ROWS = [
@@ -51,9 +52,18 @@ def test_every_row_gets_its_fingerprint_and_component(spark):
     assert_rows(find_near_copies(documents(spark, ROWS)), expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("sieve_words", [1 << 20, 1], ids=["roomy sieve", "overfull sieve"])
+def test_one_whole_row_of_each_group_stays(spark, sieve_words):
     expected = {first for *_, first in brute_force(ROWS, width=2, radius=3)}
-    assert_rows(drop_near_copies(documents(spark, ROWS), SimHash(2, 3)), with_extras(expected))
+    with session_conf(spark, {SIEVE_WORDS_CONF: sieve_words}):
+        assert_rows(drop_near_copies(documents(spark, ROWS), SimHash(2, 3)), with_extras(expected))
+
+
+def test_texts_without_a_near_copy_are_not_shuffled(spark):
+    rows = [(number, prose(number % 200), "en", "web") for number in range(203)]
+    kept = drop_near_copies(documents(spark, rows))
+    assert_rows(kept, with_extras(rows[:200]))
+    assert 0 < max(executed_metric(kept, "Exchange", "shuffleRecordsWritten")) <= 6
 
 
 @pytest.mark.parametrize(("segments", "radius"), [(1, 2), (9, 2), (4, 3)])
