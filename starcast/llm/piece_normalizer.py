@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -13,9 +13,9 @@ SPACE_MARK = "▁".encode()
 # Field numbers of the model file, of a piece, of the trainer's settings and of the normaliser's.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE = 1, 3
-_SPACE_AS_SUFFIX = 24
+_MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _ADD_DUMMY_SPACE, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-_USER_DEFINED_TYPE = 4
+_BPE_MODEL, _USER_DEFINED_TYPE = 2, 4
 
 # Later fields override earlier ones, so a model with this appended has no character map and adds and
 # removes no spaces.
@@ -58,10 +58,7 @@ class CharacterMap:
 class Normalizer:
     def __init__(self, model: bytes) -> None:
         fields = list(_fields(model))
-        trainer, settings = (
-            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
-            for wanted in (_TRAINER, _NORMALIZER)
-        )
+        trainer, settings = _settings(fields, _TRAINER), _settings(fields, _NORMALIZER)
         pieces = (dict(_fields(value)) for number, value in fields if number == _PIECES)
         symbols = [piece[_PIECE_TEXT] for piece in pieces if piece.get(_PIECE_TYPE) == _USER_DEFINED_TYPE]
         longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
@@ -106,6 +103,11 @@ class Normalizer:
         return data[kept].tobytes(), origins[np.append(kept, True)]
 
 
+def merges_pairs(model: bytes) -> bool:
+    """Whether the model cuts by byte-pair encoding."""
+    return _settings(_fields(model), _TRAINER).get(_MODEL_TYPE) == _BPE_MODEL
+
+
 def _rewrite(text: bytes, rewrites: Rewrites, position: int) -> tuple[bytes, np.ndarray]:
     """Apply rewrites from left to right. Every byte stems from the start of its character or of its rewrite."""
     continues = np.frombuffer(text + b"\0", np.uint8) & 0xC0 == 0x80
@@ -119,6 +121,10 @@ def _rewrite(text: bytes, rewrites: Rewrites, position: int) -> tuple[bytes, np.
     return b"".join([*parts, text[position:]]), np.concatenate([*origins, character_starts[position:]])
 
 
+def _settings(fields: Iterable[tuple[int, bytes]], wanted: int) -> dict[int, int | bytes]:
+    return dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer. Integers are decoded and all else stays bytes."""
     stream = io.BytesIO(message)

@@ -2,12 +2,14 @@
 
 Text is normalised here, with its alignment to the source. The sentencepiece library then only cuts
 the normalised text into pieces, and their boundaries are projected back to bytes of the original.
-The ids are exactly those that the library gives the original text.
+The ids are exactly those that the library gives the original text. Where no piece can cross words, it
+gets a long text in stretches, because its memory and its time per byte grow with what it is given.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starcast.llm.batches import list_array, per_text
-from starcast.llm.piece_normalizer import NO_NORMALIZATION, Normalizer
+from starcast.llm.piece_normalizer import NO_NORMALIZATION, SPACE_MARK, Normalizer, merges_pairs
 from starcast.session import ship_library
 
 OUTPUT_TYPES = {
@@ -29,6 +31,11 @@ OUTPUT_TYPES = {
     "decoded": "string",
 }
 
+STRETCH_BYTES = 1 << 16
+
+# The first space mark of a run.
+_WORD_START = re.compile(b"%s(?<!%s)" % (SPACE_MARK, 2 * SPACE_MARK))
+
 
 def encode_pieces(
     docs: DataFrame,
@@ -76,15 +83,12 @@ class PieceCodec:
             [1 if cutter.is_byte(piece) else len(cutter.id_to_piece(piece).encode()) for piece in range(len(cutter))]
         )
         self._begin, self._end = (np.array([m] * (m >= 0), np.int32) for m in (cutter.bos_id(), cutter.eos_id()))
+        self._unknown, self._cuts_by_word = cutter.unk_id(), merges_pairs(model) and _keeps_words_apart(cutter)
 
     def encode(self, text: bytes, add_markers: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and the source offsets at which each starts and the last ends."""
         normal, origins = self._normalize(text)
-        ids = np.array(self._cutter.encode(normal), np.int32)
-        widths = self._widths[ids]
-        if len(unknown := np.flatnonzero(ids == self._cutter.unk_id())):
-            pieces = self._cutter.encode(normal.decode(), out_type=str)
-            widths[unknown] = [len(pieces[place].encode()) for place in unknown]
+        ids, widths = map(np.concatenate, zip(*map(self._cut, self._stretches(normal))))
         if add_markers:
             ids = np.concatenate([self._begin, ids, self._end])
             widths = np.concatenate([np.zeros_like(self._begin), widths, np.zeros_like(self._end)])
@@ -104,6 +108,35 @@ class PieceCodec:
         }
         return pa.StructArray.from_arrays([makers[name]() for name in outputs], list(outputs))
 
+    def _cut(self, normal: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of normalised text, and how many of its bytes each covers."""
+        ids = np.array(self._cutter.encode(normal), np.int32)
+        widths = self._widths[ids]
+        if self._unknown in ids:
+            pieces, unknown = self._cutter.encode(normal.decode(), out_type=str), np.flatnonzero(ids == self._unknown)
+            widths[unknown] = [len(pieces[place].encode()) for place in unknown]
+        return ids, widths
+
+    def _stretches(self, normal: bytes) -> Iterator[bytes]:
+        """All of the text, in parts that no piece crosses."""
+        start = 0
+        while self._cuts_by_word and (word := _WORD_START.search(normal, start + STRETCH_BYTES)):
+            yield normal[start : word.start()]
+            start = word.start()
+        yield normal[start:]
+
+
+def _keeps_words_apart(cutter: SentencePieceProcessor) -> bool:
+    """Whether a word is cut in the same way whatever surrounds it.
+
+    That fails if a piece holds the start of a later word, if an unknown space mark can join the unknown
+    text before it, or if a piece is unused, which the library splits as it was last merged in the text.
+    """
+    pieces = range(len(cutter))
+    crossing = any(_WORD_START.search(cutter.id_to_piece(piece).encode(), 1) for piece in pieces)
+    unknown_mark = cutter.piece_to_id(SPACE_MARK.decode()) == cutter.unk_id()
+    return not (crossing or unknown_mark or any(map(cutter.is_unused, pieces)))
+
 
 @lru_cache(maxsize=1)
 def _codec(model: bytes) -> PieceCodec:

@@ -2,17 +2,19 @@
 
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from starcast.llm import sentence_pieces
 from starcast.llm.corpus import PIECE_MODEL, tokenizer_path
 from starcast.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from starcast.session import small_frame
 from tests.helpers import assert_rows
-from tests.llm.samples import ODD_DOCUMENTS, documents
+from tests.llm.samples import ODD_DOCUMENTS, VERY_LONG_TEXT, documents
 
 FRAGMENTS = [*"ae .\t\n\x00\x01é▁ﬁ①㍿ｶﾞ𝄞漢¨\u0301\u0323\u0302\u00a0\u3000\u200b\u1100\u1161\u11a8", "  ", "the", "<s>", "ﬁ!"]
 
@@ -28,7 +30,7 @@ def field(number, payload):
 
 @cache
 def variant(name):
-    """The stored model with other normalisation settings appended, as our codec and as the library's."""
+    """The stored model with other settings or pieces appended, as our codec and as the library's."""
     folding = field(3, SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
     spaces = {flags: field(3, bytes([24, flags[0], 32, flags[1], 40, 1])) for flags in [(1, 1), (1, 0), (0, 1)]}
     model = Path(tokenizer_path(PIECE_MODEL)).read_bytes() + {
@@ -37,6 +39,8 @@ def variant(name):
         "folded and squeezed": folding + spaces[1, 1],
         "no dummy space": spaces[0, 1],
         "own symbol": folding + spaces[1, 1] + field(1, field(1, "ﬁ!".encode()) + bytes([24, 4])),
+        "piece across words": field(1, field(1, "▁a▁the".encode())),
+        "unigram": field(2, bytes([24, 1])),
     }[name]
     return PieceCodec(model), SentencePieceProcessor(model_proto=model)
 
@@ -52,6 +56,25 @@ def test_ids_and_byte_spans_are_the_librarys(name, text):
     assert list(zip(offsets[:-1], offsets[1:])) == expected["offsets"]
 
 
+@pytest.mark.parametrize("name", ["as stored", "no dummy space", "own symbol", "piece across words", "unigram"])
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(text=st.lists(st.sampled_from([*FRAGMENTS, " a the", " " * 20]), max_size=20).map("".join))
+def test_stretches_change_neither_ids_nor_spans(name, text):
+    codec, library = variant(name)
+    with patch.object(sentence_pieces, "STRETCH_BYTES", 1):
+        ids, offsets = codec.encode(text.encode(), add_markers=False)
+    expected = library.encode_as_offset_mapping(text.encode())
+    assert (ids.tolist(), list(zip(offsets[:-1], offsets[1:]))) == (expected["ids"], expected["offsets"])
+
+
+def test_the_library_never_cuts_a_very_long_text_at_once():
+    codec, library = variant("as stored")
+    with patch.object(codec, "_cut", wraps=codec._cut) as cut:
+        ids, _ = codec.encode(VERY_LONG_TEXT.encode(), add_markers=False)
+    assert ids.tolist() == library.encode(VERY_LONG_TEXT)
+    assert max(len(call.args[0]) for call in cut.call_args_list) < sentence_pieces.STRETCH_BYTES + 20
+
+
 def test_odd_documents_are_encoded_whole_and_decode_as_in_the_library(spark):
     path, (_, library) = tokenizer_path(PIECE_MODEL), variant("as stored")
     rows = decode_pieces(encode_pieces(documents(spark, ODD_DOCUMENTS), path), path).toArrow().to_pylist()
