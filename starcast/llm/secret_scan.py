@@ -21,23 +21,25 @@ from starcast.operators.sieve import Sieve
 class SecretRule:
     """A Java pattern that never matches the empty string.
 
-    The secret is the match's `group`, which must end where the match does; put what follows it in a
-    lookahead. A match whose secret is shorter than `min_length` is dropped, but still uses up its text.
+    The span reported is the match's `group`, which must end where the match does; put what follows it in a
+    lookahead. A match is dropped, but still uses up its text, if its `measured_group` is shorter than
+    `min_length`. By default that is the group reported.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    measured_group: int | None = None
 
 
-# A value given to a telling name, a cloud access key id, and a long hexadecimal string.
+# A telling name with the value given to it, a cloud access key id, and a long hexadecimal string.
 BASE_RULES = (
     SecretRule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
         min_length=8,
+        measured_group=2,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
@@ -106,7 +108,10 @@ def _spans(rule: SecretRule, rank: int) -> Column:
             (end - length).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind")
         ),
     )
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    if rule.measured_group is None:
+        return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    measured = lengths(rule.measured_group)
+    return F.array_compact(F.zip_with(spans, measured, lambda span, length: F.when(length >= rule.min_length, span)))
 
 
 def _running_sums(values: Column) -> Column:

@@ -30,8 +30,12 @@ ROWS = [
 
 
 def brute_force(text, rules=DEFAULT_RULES):
-    spans = [(rule, *found.span(rule.group)) for rule in rules for found in re.finditer(rule.pattern, text or "", re.A)]
-    spans = [(rule.kind, start, end) for rule, start, end in spans if end - start >= rule.min_length]
+    spans = [
+        (rule.kind, *found.span(rule.group))
+        for rule in rules
+        for found in re.finditer(rule.pattern, text or "", re.A)
+        if len(found[rule.group if rule.measured_group is None else rule.measured_group]) >= rule.min_length
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -53,6 +57,13 @@ def test_every_secret_is_found_at_its_code_points(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_an_assignment_spans_name_and_value_but_only_the_value_is_measured(spark):
+    texts = ['𝄞 Token = "12345678"', "password=1234567 secret:abcdefgh", f"apikey={HEX}"]
+    found = scan_secrets(documents(spark, [(number, text, None, None) for number, text in enumerate(texts)]))
+    expected = [[("assign", 2, 19)], [("assign", 17, 32)], [("assign", 0, 39), ("hex", 7, 39)]]
+    assert_rows(as_tuples(found), enumerate(expected))
+
+
 def test_a_full_index_serves_new_rules_and_decides_what_is_verified(spark):
     texts = ["PIN-1234 and 987654", "pin 1234", "clé-77", "nothing"]
     docs = documents(spark, [(number, text, None, None) for number, text in enumerate(texts)])
