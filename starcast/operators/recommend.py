@@ -1,32 +1,41 @@
 """Each user's best not yet rated businesses in the cities where they rate.
 
-Scoring every user against every business of a city is quadratic in the city's size. Instead each
-business gets two figures: its `appeal` to a middling user, and its `lead`, the most by which any
-user can score it above one benchmark business. A user first scores just enough of the most appealing
-businesses to fill their list, and then only those whose lead could displace their last pick (the
-threshold algorithm of Fagin et al., 2003). The picks are the same as if all had been scored.
+Pairs of a user and a business far outnumber both, so they exist only inside tasks: a task gets a piece
+of a city's businesses and some of its visitors, and returns each visitor's best.
+
+Scoring all of a large city would still be quadratic. So its businesses are listed by their `lead`, the
+most by which any user can score them above one benchmark business. A user scores the first piece of
+the list, and then only the pieces whose lead could displace their last pick (the threshold algorithm
+of Fagin et al., 2003). The picks are the same as if all had been scored.
 """
 
 from __future__ import annotations
 
 from statistics import median
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.boosting.bounds import greatest_lead
+from starcast.boosting.crossing import CrossScorer
 from starcast.boosting.model import BoostedModel
-from starcast.operators.datasets import FeatureTables, look_up
+from starcast.operators.datasets import FeatureTables, hot_ids
 from starcast.operators.ordering import running_totals, top_per_group
-from starcast.operators.skew import HotKeys, hot_keys_of_each, spread_join
+from starcast.operators.skew import HotKeys, spread_both_sides, spread_join
 from starcast.schema import PAIR, PROFILE_FEATURES, USER_FEATURES
-from starcast.session import fan_out, materialize, side_by_side, task_slots
+from starcast.session import materialize, side_by_side, task_slots
 
-# Whether a business with this lead and id could come before the user's last pick.
-_COULD_DISPLACE = "lead > needed_lead OR (lead = needed_lead AND business_id < last_id)"
+# Whether a business with this lead and id could get into the user's list.
+_COULD_DISPLACE = "needed_lead IS NULL OR lead > needed_lead OR (lead = needed_lead AND business_id < last_id)"
 
-# A long span of a city's list is shared out among tasks in pieces of this many entries.
+# A task scores this many entries of a city's list at a time, for about this many visitors.
 _PIECE = 1000
+_VISITORS = 2000
+
+_PLACE = ["city", "piece"]
 
 
 def top_recommendations(
@@ -36,65 +45,86 @@ def top_recommendations(
 
     `businesses` gives each `business_id` its `city`.
     """
-    sources = [tables.users, tables.profile, ratings.select(*PAIR), businesses.select("business_id", "city").dropna()]
-    users, profile, rated, locations = side_by_side(lambda rows: materialize(rows.distinct()), sources)
-    figures, benchmark = _appeal_and_lead(model, profile)
-    crowded_users, crowded_businesses = tables.crowded
-    by_appeal, by_lead = _city_lists(spread_join(locations, figures, ["business_id"], hot=crowded_businesses))
-    visits = spread_join(rated, locations, ["business_id"]).groupBy("user_id", "city")
-    # However many of a city's favourites the user has rated, this many hold k that they have not.
-    visits = materialize(visits.agg((F.count("*") + k).alias("depth")))
-    hot_users, hot_cities = hot_keys_of_each([visits.select("user_id"), visits.select("city")])
-
-    def scored(candidates: DataFrame) -> DataFrame:
-        unrated = materialize(candidates.select(*PAIR).join(rated, list(PAIR), "left_anti"))
-        rows = look_up(fan_out(unrated), users, profile, "inner", crowded=tables.crowded)
-        return model.predict(rows).select(*PAIR, "prediction")
+    sources = [tables.users, tables.profile, businesses.select("business_id", "city").dropna()]
+    users, profile, locations = side_by_side(lambda rows: materialize(rows.distinct()), sources)
+    hot, (crowded_users, crowded_businesses) = hot_ids(ratings), tables.crowded
+    benchmark = _benchmark(model, profile)
+    profile = profile.withColumn("lead", greatest_lead(model, benchmark))
+    lists = _city_lists(materialize(spread_join(profile, locations, ["business_id"], hot=crowded_businesses)))
+
+    # A business without a profile is on no list, but rating it still makes its city one of the user's.
+    places = locations.join(lists.select("business_id", *_PLACE, "slot"), ["business_id", "city"], "left")
+    rated = spread_both_sides(ratings.select(*PAIR), places, ["business_id"], known=(hot, crowded_businesses))
+    visits = rated.groupBy("user_id", "city").agg(F.expr("collect_set(if(piece = 0, slot, NULL)) AS seen"))
+    visits = materialize(spread_both_sides(visits, users, ["user_id"], known=(hot, crowded_users)))
 
     def best(scores: DataFrame) -> DataFrame:
+        # One shuffle serves both steps, unless it would bring all rows of a crowded user together.
+        scores = scores if crowded_users else scores.repartition("user_id")
         highest = scores.groupBy(*PAIR).agg(F.max("prediction").alias("prediction"))
-        return top_per_group(highest, ["user_id"], [F.desc("prediction"), "business_id"], k, "pick")
-
-    first_picks = materialize(best(scored(_entries(visits, by_appeal, "1L", "depth"))))
-    bars = _bars(model, users, first_picks.where(F.col("pick") == k), benchmark, crowded_users)
-    # A city's list is cut at the powers of two. The head of each stretch bounds all of it.
-    heads = by_lead.where("bit_count(position) = 1").withColumnRenamed("position", "head")
-    full_lists = spread_join(visits, bars, ["user_id"], hot=hot_users)
-    stretches = spread_join(full_lists, heads, ["city"], hot=hot_cities).where(_COULD_DISPLACE)
-    stretches = stretches.selectExpr(*bars.columns, "city", "head", "least(2 * head - 1, listed) AS tail")
-    challengers = _entries(stretches, by_lead, "head", "tail").where(_COULD_DISPLACE)
-    picks = best(first_picks.drop("pick").unionByName(scored(challengers)))
-    return picks.select("user_id", "pick", "business_id", "prediction")
-
-
-def _appeal_and_lead(model: BoostedModel, profile: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Both figures per business, and the benchmark's features. The most appealing business bounds most tightly."""
+        picks = top_per_group(highest, ["user_id"], [F.desc("prediction"), "business_id"], k, "pick")
+        return picks.select("user_id", "pick", "business_id", "prediction")
+
+    picks = best(_best_of_pieces(model, visits.withColumn("piece", F.lit(0).cast("long")), lists, k))
+    # The head of a piece bounds all of it.
+    heads = lists.where("piece > 0 AND slot = 0").select(*_PLACE, "lead", "business_id")
+    if heads.isEmpty():
+        return picks
+
+    picks = materialize(picks)
+    bars = _bars(model, users, picks.where(F.col("pick") == k), benchmark, crowded_users)
+    barred = materialize(spread_join(visits.drop("seen"), bars, ["user_id"], "left"))
+    further = spread_join(barred, heads, ["city"]).where(_COULD_DISPLACE).select("user_id", *_PLACE, *USER_FEATURES)
+    seen = rated.where("piece > 0").groupBy("user_id", *_PLACE).agg(F.collect_set("slot").alias("seen"))
+    further = materialize(further.join(seen, ["user_id", *_PLACE], "left"))
+    return best(picks.drop("pick").unionByName(_best_of_pieces(model, further, lists, k)))
+
+
+def _benchmark(model: BoostedModel, profile: DataFrame) -> dict[str, float]:
+    """The features of the business that appeals most to a middling user, because it bounds most tightly."""
     edges = dict(zip(model.features, model.edges))
     middling_user = {name: F.lit(median(edges[name].tolist() or [0.0])) for name in USER_FEATURES}
     rows = model.predict(profile.withColumns(middling_user), "appeal")
     favourite = rows.orderBy(F.desc("appeal"), "business_id").first()
-    benchmark = {name: favourite[name] if favourite else 0 for name in PROFILE_FEATURES}
-    rows = rows.withColumn("lead", greatest_lead(model, benchmark))
-    return rows.groupBy("business_id").agg(F.max("appeal").alias("appeal"), F.max("lead").alias("lead")), benchmark
-
-
-def _city_lists(located: DataFrame) -> list[DataFrame]:
-    """For each figure, every city's businesses with their `position` by it and the number `listed` there."""
-    place, names = ["business_id", "city"], ["appeal", "lead"]
-    figures = located.unpivot(place, names, "figure", "value").withColumn("n", F.lit(1))
-    order = [F.desc("value"), "business_id"]
-    lists = materialize(running_totals(figures, ["figure", "city"], order, ["n"]))
-    columns = (*place, "n_so_far AS position", "n_total AS listed")
-    return [lists.where(F.col("figure") == name).selectExpr(*columns, f"value AS {name}") for name in names]
-
-
-def _entries(spans: DataFrame, city_lists: DataFrame, first: str, last: str) -> DataFrame:
-    """Each span with the entries of its city's list from position `first` to `last`."""
-    pieces = spans.withColumn("start", F.expr(f"explode(sequence({first}, {last}, {_PIECE}))"))
-    position = F.expr(f"explode(sequence(start, least(start + {_PIECE} - 1, {last})))")
-    positions = pieces.repartition(task_slots(spans.sparkSession)).withColumn("position", position)
-    # Both sides come straight from a shuffle, so AQE splits the top places of a large city.
-    return positions.join(city_lists, ["city", "position"])
+    return {name: favourite[name] if favourite else 0 for name in PROFILE_FEATURES}
+
+
+def _city_lists(located: DataFrame) -> DataFrame:
+    """Every city's profile rows by falling lead, each with its `piece` of the list and its `slot` in that piece."""
+    order = [F.desc("lead"), "business_id", *PROFILE_FEATURES]
+    lists = running_totals(located.withColumn("n", F.lit(1)), ["city"], order, ["n"], inclusive=False)
+    place = f"n_so_far DIV {_PIECE} AS piece", f"int(n_so_far % {_PIECE}) AS slot"
+    return materialize(lists.selectExpr(*located.columns, *place))
+
+
+def _best_of_pieces(model: BoostedModel, visits: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """For each stored visit of a user to a piece, the `k` best businesses there outside the slots `seen`."""
+    scorer, slots = CrossScorer(model, USER_FEATURES), _PIECE
+
+    def pick(visitors: pa.Table, entries: pa.Table) -> pa.Table:
+        entries = entries.sort_by("business_id")
+        scores, seen = scorer.scores(visitors, entries), visitors["seen"].combine_chunks()
+        is_seen = np.zeros((len(visitors), slots), bool)
+        is_seen[pc.list_parent_indices(seen).to_numpy(), pc.list_flatten(seen).to_numpy()] = True
+        scores[is_seen[:, entries["slot"].to_numpy()]] = -np.inf
+        ids = entries["business_id"].combine_chunks().dictionary_encode()
+        if len(ids.dictionary) < len(ids):
+            scores = np.maximum.reduceat(scores, np.unique(ids.indices.to_numpy(), return_index=True)[1], axis=1)
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        top = np.take_along_axis(scores, order, axis=1)
+        picked = top > -np.inf
+        columns = visitors["user_id"].take(picked.nonzero()[0]), ids.dictionary.take(order[picked]), top[picked]
+        return pa.table(list(columns), names=["user_id", "business_id", "prediction"])
+
+    parties = materialize(visits.groupBy(_PLACE).agg(F.expr(f"int(ceil(count(*) / {_VISITORS})) AS parties")))
+    party = F.pmod(F.hash("user_id", *USER_FEATURES), F.col("parties")).alias("party")
+    visitors = spread_join(visits, parties, _PLACE).select(*_PLACE, party, "user_id", "seen", *USER_FEATURES)
+    every_party = F.expr("explode(sequence(0, parties - 1)) AS party")
+    entries = lists.join(parties, _PLACE).select(*_PLACE, every_party, "business_id", "slot", *PROFILE_FEATURES)
+    # The work is the product of the two sides, so these tasks must not be merged by input size.
+    cell, tasks = [*_PLACE, "party"], task_slots(visits.sparkSession)
+    visitors, entries = (side.repartition(tasks, *cell).groupBy(cell) for side in (visitors, entries))
+    return visitors.cogroup(entries).applyInArrow(pick, "user_id string, business_id string, prediction double")
 
 
 def _bars(

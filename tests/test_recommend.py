@@ -5,13 +5,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from starcast import session
 from starcast.boosting.bounds import greatest_lead
 from starcast.boosting.settings import TreeSettings
 from starcast.operators.recommend import top_recommendations
 from starcast.plans.common import open_tables, stored_job
 from starcast.schema import PROFILE_FEATURES
 from starcast.session import small_frame
-from tests.helpers import data_dir, sql_rows
+from tests.helpers import data_dir, sql_rows, write_tables
 
 EVERY_CANDIDATE_SQL = """
 SELECT ratings.user_id, other.business_id
@@ -61,6 +62,35 @@ def test_with_fewer_candidates_than_picks_or_none(spark, trained, tiny, empty):
     assert_same_as_scoring_everything(spark, trained.model, empty, k=10)
 
 
+@pytest.fixture(scope="module")
+def one_city(spark, tmp_path_factory):
+    """Sixty users and eighty businesses. The first user has rated all but three of them."""
+    users = [(f"u{n}", 1 + n / 15, n, n % 7, n % 3, n % 5, n % 4, "2015-01-01") for n in range(60)]
+    businesses = [(f"b{n}", "Town", 3 + n % 2 / 2, 5 + n % 9, 1, None, None) for n in range(80)]
+    ratings = [(f"u{n}", f"b{n}", 4.0, None) for n in range(60)] + [("u0", f"b{n}", 3.0, None) for n in range(77)]
+    folder = tmp_path_factory.mktemp("one_city")
+    return write_tables(spark, folder, user_profiles=users, businesses=businesses, ratings=ratings)
+
+
+def test_candidate_pairs_are_never_stored(spark, trained, one_city, monkeypatch):
+    model, sizes, store = trained.model, [], session._through_parquet
+
+    def counted(rows, folder):
+        stored = store(rows, folder)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(session, "_through_parquet", counted)
+    assert_same_as_scoring_everything(spark, model, one_city, k=10)
+    assert max(sizes) <= 80
+
+
+def test_a_city_of_many_pieces_and_parties(spark, trained, one_city, monkeypatch):
+    monkeypatch.setattr("starcast.operators.recommend._PIECE", 12)
+    monkeypatch.setattr("starcast.operators.recommend._VISITORS", 2)
+    assert_same_as_scoring_everything(spark, trained.model, one_city, k=10)
+
+
 def test_no_user_scores_a_business_above_its_lead(spark, trained):
     _, tables = open_tables(spark, data_dir("sf0.001"))
     users, profiles = tables.users.dropDuplicates(["user_id"]).collect(), tables.profile.collect()
