@@ -101,6 +101,25 @@ def test_many_tasks_merged_through_shuffles_give_exactly_the_same_model(spark, m
     assert predict(spark, many_tasks, x).tolist() == predict(spark, few_tasks, x).tolist()
 
 
+def test_what_a_fit_collects_does_not_grow_with_its_tasks(spark, monkeypatch):
+    x, y = sample(3000)
+    rows, settings = frame(spark, x + np.random.default_rng(1).normal(size=x.shape), y), replace(SMALL, max_depth=5)
+    collected, to_arrow = [], type(rows).toArrow
+
+    def measured(result):
+        table = to_arrow(result)
+        collected[-1] += table.nbytes
+        return table
+
+    with training.training_table(rows, [settings], NAMES) as table:
+        monkeypatch.setattr(type(rows), "toArrow", measured)
+        for task_rows in (750, 250):
+            monkeypatch.setattr(passes, "MAX_TASK_ROWS", task_rows)
+            collected.append(0)
+            table.fit([Trial(settings)])
+    assert collected[1] < 1.5 * collected[0] < 100_000
+
+
 def test_each_tree_draws_its_share_of_rows_and_features(spark):
     model = fit_model(frame(spark, *sample(2000)), replace(SMALL, row_share=0.6, feature_share=0.5), NAMES)
     drawn = [tree.rows.sum() for tree in model.trees]
