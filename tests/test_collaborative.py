@@ -13,7 +13,7 @@ from starcast.plans.collaborative_sql import BUSINESS_SIMILARITY_SQL, COSINE_NEI
 from starcast.session import shared_folder, small_frame
 from starcast.sources import storage
 from starcast.sources.tables import TABLE_SCHEMAS, StoredTables
-from tests.helpers import assert_matches_sql, assert_rows, data_dir, sql_rows
+from tests.helpers import assert_matches_sql, assert_rows, data_dir, executed_metric, sql_rows
 
 USABLE_RATINGS_SQL = "SELECT user_id, business_id, stars FROM ratings WHERE isfinite(stars)"
 DISTINCT_PAIRS_SQL = "SELECT DISTINCT user_id, business_id FROM pairs"
@@ -49,6 +49,26 @@ def test_a_user_who_rates_everything_proposes_no_pairs(spark, pairs_formed, meas
     assert sum(pairs_formed) <= 2 * len(rows)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (collaborative.business_similarity, BUSINESS_SIMILARITY_SQL),
+        (collaborative.approx_similar_businesses, COSINE_NEIGHBOURS_SQL),
+    ],
+    ids=["pearson", "cosine"],
+)
+def test_spreading_popular_businesses_changes_nothing(spark, skewed, monkeypatch, query, sql):
+    monkeypatch.setattr(similarity, "POPULAR_RATERS", 15)
+    assert_matches_sql(query(spark, skewed), skewed, sql)
+
+
+def test_pairs_with_too_few_raters_are_never_shuffled(spark):
+    rows = [("regular", f"b{business}", 1.0) for business in range(200)]
+    rows += [(f"u{business}-{n}", f"b{business}", 3.0 + n) for business in range(200) for n in range(2)]
+    result = pearson_similarity(user_ratings(small_frame(spark, rows, TABLE_SCHEMAS["pairs"])))
+    assert sum(executed_metric(result, "Exchange", "shuffleRecordsWritten")) < 2 * len(rows)
+
+
 def test_the_cosine_bound_also_holds_back_ordinary_users(spark, pairs_formed):
     folder = data_dir("sf0.01")
     collaborative.approx_similar_businesses(spark, folder)
