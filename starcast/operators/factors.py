@@ -1,7 +1,7 @@
 """User and business tastes as a low-rank model with biases, learned from the ratings alone.
 
 MLlib's ALS has no bias terms, needs integer ids and keeps all ratings of one business in one task.
-Here each id's normal equations are plain sums, which Spark adds up before it shuffles them.
+Here each id's normal equations are plain sums, so those of a hot id can be added up in parts.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from starcast.errors import NotEnoughData
 from starcast.operators.biases import centred_ratings
+from starcast.operators.codes import IdCodes
 from starcast.operators.datasets import hot_ids, look_up
-from starcast.operators.skew import pinned_for_joins
+from starcast.operators.skew import gathered, hot_keys_of_each, pinned_for_joins
 from starcast.schema import PAIR
-from starcast.session import Workspace, materialize
+from starcast.session import Workspace, few_tasks, materialize
 
 
 @dataclass(frozen=True)
@@ -45,22 +46,28 @@ def fit_factors(
     """Alternating least squares: refit all users given the businesses, then the reverse, `sweeps` times."""
     if rank < 1 or sweeps < 1 or min(bias_penalty, taste_penalty) <= 0:
         raise ValueError("rank, sweeps and both penalties must be positive")
-    mean, edges = centred_ratings(ratings)
+    codes = IdCodes.of(ratings)
+    mean, edges = centred_ratings(codes.encode(ratings))
     if mean is None:
         raise NotEnoughData("there are no ratings with stars")
     penalties = np.array([bias_penalty] + [taste_penalty] * rank)
     first_tastes = ", ".join(f"hash(business_id, {taste}) / pow(2, 32)" for taste in range(rank))
-    businesses = edges.select("business_id").distinct().withColumn("vector", F.expr(f"array(0D, {first_tastes})"))
+    businesses = codes.encode(codes.ids["business_id"].withColumn("vector", F.expr(f"array(0D, {first_tastes})")))
+    hot, tasks = dict(zip(PAIR, hot_keys_of_each([edges.select(key) for key in PAIR]))), few_tasks(edges)
+
+    def refit(rows: DataFrame, key: str) -> DataFrame:
+        return _refit(gathered(rows, key, hot[key], tasks), key, penalties)
+
     with (
         pinned_for_joins(edges, "user_id") as join_users,
         pinned_for_joins(edges, "business_id") as join_businesses,
         Workspace() as workspace,
     ):
-        for sweep in range(1, sweeps + 1):
-            store = materialize if sweep == sweeps else workspace.materialize
-            users = store(_refit(join_businesses(businesses), "user_id", penalties))
-            businesses = store(_refit(join_users(users), "business_id", penalties))
-    return Factors(mean, users, businesses)
+        for _ in range(sweeps):
+            users = workspace.materialize(refit(join_businesses(businesses), "user_id"))
+            businesses = workspace.materialize(refit(join_users(users), "business_id"))
+        named = (materialize(codes.decode(vectors, key, {})) for vectors, key in zip((users, businesses), PAIR))
+        return Factors(mean, *named)
 
 
 def _refit(edges: DataFrame, key: str, penalties: np.ndarray) -> DataFrame:

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.session import task_slots
+from starcast.session import few_tasks, task_slots
 
 # The number of salts of each hot key, by the key's hash.
 HotKeys = Mapping[int, int]
@@ -102,7 +102,7 @@ def pinned_for_joins(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     In an iterative job, only the lookups are then shuffled at each step.
     """
     hot, place = hot_keys(rows, [key]), [key, "_salt"]
-    pinned = _salted(rows, [key], hot).repartition(task_slots(rows.sparkSession), *place).sortWithinPartitions(place)
+    pinned = _salted(rows, [key], hot).repartition(few_tasks(rows), *place).sortWithinPartitions(place)
     pinned.persist()
     try:
         yield lambda lookup: pinned.join(_copied(lookup, [key], hot).hint("merge"), place).drop("_salt")
@@ -110,6 +110,13 @@ def pinned_for_joins(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
         pinned.unpersist()
 
 
+def gathered(rows: DataFrame, key: str, hot: HotKeys, tasks: int) -> DataFrame:
+    """Bring each key's rows together, for an aggregate that is wider than they are. Hot keys stay spread."""
+    if not hot:
+        return rows.repartition(tasks, key)
+    return _salted(rows, [key], hot).repartition(tasks, key, "_salt").drop("_salt")
+
+
 def _salt_count(keys: Sequence[str], hot: HotKeys) -> Column:
     key = F.xxhash64(*keys)
     salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())).cast("array<int>"))
