@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.codes import IdCodes
 from starcast.operators.datasets import hot_ids, look_up
 from starcast.operators.features import labelled
 from starcast.operators.skew import pinned_for_joins
@@ -49,7 +50,8 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
-    mean, edges = centred_ratings(ratings)
+    codes = IdCodes.of(ratings)
+    mean, edges = centred_ratings(codes.encode(ratings))
     weight = f"(sum(n) + {float(penalty)}D)"
     with pinned_for_joins(edges, "user_id") as join_users, pinned_for_joins(edges, "business_id") as join_businesses:
 
@@ -63,8 +65,9 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
         start = join_users(user_biases(edges, "excess")).groupBy("business_id")
         start = start.agg(F.expr(f"{weight} AS diagonal"), F.expr("sum(excess - n * user_bias) AS residual"))
         businesses = _conjugate_gradients(start, coupling, tolerance * penalty)
-        users = materialize(user_biases(join_businesses(businesses), "excess - n * business_bias"))
-    return Biases(mean, users, businesses)
+        users = user_biases(join_businesses(businesses), "excess - n * business_bias")
+        named = (materialize(codes.decode(biases, key, {})) for biases, key in zip((users, businesses), PAIR))
+        return Biases(mean, *named)
 
 
 def _conjugate_gradients(
