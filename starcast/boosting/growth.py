@@ -53,8 +53,8 @@ class Booster:
         due = settings.starts_per_pass or int(not self._saplings)
         unstarted = settings.trees - len(self.trees) - len(self._saplings)
         self._saplings += [self._plant() for _ in range(min(due, unstarted))]
-        finished = self.trees[self._absorbed :]
-        return Request(finished, self._saplings, self._fitted_folds, settings.row_share, settings.max_depth)
+        finished, recorded = self.trees[self._absorbed :], len(self.fold_mse) - self._absorbed
+        return Request(finished, self._saplings, self._fitted_folds, settings.row_share, settings.max_depth, recorded)
 
     def advance(self, outcomes: Sequence[np.ndarray | Tree]) -> None:
         """Take what the `grower` made of the last request: record errors, and keep the trees as they have grown."""

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from starcast.boosting.binning import Layout
 from starcast.boosting.growth import Grower
-from starcast.boosting.tally import Block, BlockTallier, Request
-from starcast.boosting.trees import RowSets, Tree, to_bins
+from starcast.boosting.tally import TALLY_ROWS, Block, BlockTallier, Request
+from starcast.boosting.trees import STRETCH_ROWS, RowSets, Tree, to_bins
 from starcast.session import cut_lineage
 
-# Few enough for a block's sums, counting markers included, to be exact in a double.
+# Rows are stored in short blocks, which a task joins into long ones.
 BLOCK_ROWS = 28_000
 MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 8_000_000
@@ -67,7 +67,7 @@ class BinnedRows:
 
         def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals: dict[int, list[np.ndarray]] = {model: [] for model in requests}
-            for block in _to_blocks(batches):
+            for block in _joined(_to_blocks(batches), TALLY_ROWS):
                 tallier = BlockTallier(block, widths)
                 for model, request in requests.items():
                     _add_to(totals[model], tallier.tally(model, request))
@@ -107,7 +107,7 @@ class BinnedRows:
         widths = self._widths
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _to_blocks(batches):
+            for block in _joined(_to_blocks(batches), STRETCH_ROWS):
                 rows = RowSets(block.bins, widths)
                 for model, finished in trees.items():
                     block.residuals[model] -= sum(tree.predict(rows) for tree in finished)
@@ -147,6 +147,24 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (Block(*pickle.loads(cell.as_py())) for batch in batches for cell in batch["block"])
 
 
+def _joined(blocks: Iterable[Block], rows: int) -> Iterator[Block]:
+    """Join the blocks of each fold into blocks of up to `rows` rows."""
+    waiting: dict[int, list[Block]] = {}
+    held: dict[int, int] = {}
+
+    def release(fold: int) -> Block:
+        _, *parts = zip(*waiting.pop(fold))
+        del held[fold]
+        return Block(fold, *(np.concatenate(part, axis=-1) for part in parts))
+
+    for block in blocks:
+        if block.fold in held and held[block.fold] + len(block.row_hash) > rows:
+            yield release(block.fold)
+        waiting.setdefault(block.fold, []).append(block)
+        held[block.fold] = held.get(block.fold, 0) + len(block.row_hash)
+    yield from map(release, list(waiting))
+
+
 def _add_to(totals: list[np.ndarray], tallies: Iterable[np.ndarray]) -> None:
     for index, tally in enumerate(tallies):
         if index < len(totals):

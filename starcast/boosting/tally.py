@@ -12,10 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starcast.boosting.trees import RowSets, Tree
+from starcast.boosting.trees import STRETCH_ROWS, Routes, RowSets, Tree
 
-# Two wide features share a sweep while the table of their combinations has at most this many cells per row.
-CELLS_PER_ROW = 0.6
+# Each row adds a marker that dwarfs any sum of residuals, so one sweep gives sums and counts.
+# Up to these numbers of rows, such sums are exact in a double and in a 64-bit integer.
+DOUBLE_ROWS, _DOUBLE_MARKER = 28_000, np.float64(2**38)
+TALLY_ROWS, _INTEGER_MARKER = 4 * STRETCH_ROWS, np.int64(2**44)
+
+# Features share a sweep while the table of their combinations has at most this many cells per row.
+CELLS_PER_ROW = 0.3
+MAX_COMBINATIONS = 2**15
 
 # Picking out the rows of the other leaves pays if a tree's fullest leaf holds this share of all.
 FULL_LEAF_SHARE = 0.35
@@ -39,31 +45,25 @@ class Sapling(NamedTuple):
 
 
 class Request(NamedTuple):
-    """What one model needs from the next pass."""
+    """What one model needs from the next pass. The errors of the first `recorded` finished trees are known."""
 
     finished: list[Tree]
     saplings: list[Sapling]
     fitted_folds: np.ndarray
     row_share: float
     max_depth: int
-
-
-class _Sweep(NamedTuple):
-    """Features that are tallied together, their numbers of bins, and each row's combination of those bins."""
-
-    features: list[int]
-    shape: list[int]
-    code: np.ndarray
+    recorded: int = 0
 
 
 class BlockTallier:
-    """Answers requests for one block."""
+    """Answers requests for one block of up to TALLY_ROWS rows. The longer it is, the fewer sweeps a row takes."""
 
     def __init__(self, block: Block, widths: np.ndarray) -> None:
         self._block = block
         self._rows = RowSets(block.bins, widths)
-        self._widths = widths
-        self._sweeps: dict[int, list[_Sweep]] = {}
+        self._bins = block.bins.astype(np.uint16)
+        self._widths = widths.tolist()
+        self._marker = _DOUBLE_MARKER if self._rows.count <= DOUBLE_ROWS else _INTEGER_MARKER
 
     def tally(self, model: int, request: Request) -> Iterator[np.ndarray]:
         """Yield one array per tree of the request. Arrays of different blocks add up.
@@ -74,107 +74,126 @@ class BlockTallier:
         block = self._block
         residual = block.residuals[model].astype(float)
         this_fold = np.arange(len(request.fitted_folds)) == block.fold
-        for tree in request.finished:
+        for place, tree in enumerate(request.finished):
             residual -= tree.predict(self._rows)
-            yield this_fold * np.square(residual).sum()
+            yield this_fold * (np.square(residual).sum() if place >= request.recorded else 0.0)
         if not request.fitted_folds[block.fold]:
             return
 
         full_grown: list[tuple[np.ndarray, int]] = []
-        drawn, whole, whole_features = np.ones(len(residual)), None, None
+        marked = residual.astype(self._marker.dtype) + self._marker
+        drawn, whole, whole_features = True, None, None
         for tree, features, row_draw in request.saplings:
-            leaf, leaves = tree.leaves(self._rows), len(tree.values)
+            routes, leaves = tree.routes(), len(tree.values)
+            route = routes.taken_by(self._rows)
             if request.row_share < 1:
-                drawn = (block.row_hash * row_draw <= int(request.row_share * (2**32 - 1))).astype(float)
+                drawn = block.row_hash * row_draw <= int(request.row_share * (2**32 - 1))
             if tree.depth == request.max_depth:
-                yield _leaf_totals(leaf, leaves, residual, drawn, full_grown)
+                leaf = routes.spread(np.arange(leaves, dtype=np.uint16)).take(route)
+                yield self._leaf_totals(_lines(leaf, drawn), leaves, marked, full_grown)
                 full_grown.append((leaf, leaves))
                 whole_features = None
             else:
+                line = _lines(route, drawn)
                 if features == whole_features and tree.rows.max() >= FULL_LEAF_SHARE * tree.rows.sum():
                     fullest = tree.rows.argmax()
-                    histogram = self._histogram(features, leaf, leaves, residual, drawn, (leaf != fullest).nonzero()[0])
+                    (others,) = np.nonzero(route != int(routes.of_leaf[fullest]))
+                    histogram = self._histogram(features, routes, line, marked, others)
                     histogram[:, fullest] = whole - histogram.sum(axis=1)
                 else:
-                    histogram = self._histogram(features, leaf, leaves, residual, drawn)
+                    histogram = self._histogram(features, routes, line, marked)
                 if request.row_share == 1:
                     # The next tree sees the same rows, so the sum of its leaves' histograms follows from these.
                     whole, whole_features = histogram.sum(axis=1), features
                     whole[0] -= (tree.values @ histogram[1]).astype(np.int64)
                 yield histogram
-            residual -= tree.values.take(leaf)
+            if tree.values.any():
+                marked -= routes.spread(tree.values.astype(marked.dtype)).take(route)
 
     def _histogram(
         self,
         features: tuple[int, ...],
-        leaf: np.ndarray,
-        leaves: int,
-        residual: np.ndarray,
-        drawn: np.ndarray,
-        only: np.ndarray | None = None,
+        routes: Routes,
+        line: np.ndarray,
+        marked: np.ndarray,
+        only: np.ndarray | slice = slice(None),
     ) -> np.ndarray:
         """Residual sums and counts of all or `only` some rows, each as leaves x the features' bins side by side."""
-        if only is not None:
-            if not len(only):
-                return np.zeros((2, leaves, self._widths[list(features)].sum()), np.int64)
-            leaf, residual, drawn = leaf.take(only), residual.take(only), drawn.take(only)
-        # Each row also adds a marker that dwarfs any sum of residuals, so one sweep gives sums and counts.
-        marker = 2.0 ** (int(np.abs(residual).sum()).bit_length() + 1)
-        weights, stride = (residual + marker) * drawn, int(self._widths.max())
-        if leaves * stride**2 <= CELLS_PER_ROW * len(leaf):
-            stride *= stride
-        first_cell = leaf.astype(np.min_scalar_type(leaves * stride)) * stride
-        by_feature, wanted = {}, set(features)
-        for bundle, shape, code in self._sweeps_of(stride):
-            if not wanted.isdisjoint(bundle):
-                cell = first_cell + (code if only is None else code.take(only))
-                joint = np.bincount(cell, weights, leaves * stride).reshape(leaves, stride)
-                by_feature.update(zip(bundle, _margins(joint, shape)))
-        cells = np.concatenate([by_feature[feature] for feature in features], axis=1)
-        rows = np.rint(cells / marker)
-        return np.array([cells - rows * marker, rows], np.int64)
-
-    def _sweeps_of(self, stride: int) -> list[_Sweep]:
-        if stride not in self._sweeps:
-            bundles = _bundles(self._widths.tolist(), stride)
-            self._sweeps[stride] = [_sweep(self._block.bins, self._widths, bundle, stride) for bundle in bundles]
-        return self._sweeps[stride]
-
-
-def _bundles(widths: list[int], stride: int) -> list[list[int]]:
-    """Few groups of features, each with at most `stride` combinations of bins."""
-    bundles: list[list[int]] = []
-    for feature in sorted(range(len(widths)), key=widths.__getitem__, reverse=True):
+        widths, lines = {feature: self._widths[feature] for feature in features}, routes.size + 1
+        line, marked = line[only], marked[only]
+        if not len(line):
+            return np.zeros((2, len(routes.of_leaf), sum(widths.values())), np.int64)
+        bundles, stride = _bundles(widths, min(CELLS_PER_ROW * len(line) / lines, MAX_COMBINATIONS))
+        first_cell, by_feature = np.multiply(line, stride, dtype=_cell_type(lines * stride)), {}
         for bundle in bundles:
-            if math.prod(widths[member] for member in bundle) * widths[feature] <= stride:
-                bundle.append(feature)
+            code = self._bins[bundle[0]]
+            for feature in bundle[1:]:
+                code = code * widths[feature]
+                code += self._bins[feature]
+            joint = _sums(first_cell + code[only], marked, lines * stride).reshape(lines, stride)
+            by_feature.update(zip(bundle, _margins(joint[1:], [widths[feature] for feature in bundle])))
+        return self._unmarked(np.concatenate([by_feature[feature] for feature in features], axis=1)[routes.of_leaf])
+
+    def _leaf_totals(
+        self, line: np.ndarray, leaves: int, marked: np.ndarray, earlier: list[tuple[np.ndarray, int]]
+    ) -> np.ndarray:
+        """Per leaf: residual sum, rows, then the rows shared with each leaf of the earlier trees."""
+        lines, stride = leaves + 1, max((size for _, size in earlier), default=1)
+        columns = [self._unmarked(_sums(line, marked, lines)).T]
+        first_cell = np.multiply(line, stride, dtype=_cell_type(lines * stride))
+        for other, size in earlier:
+            shared = np.bincount(first_cell + other, minlength=lines * stride)
+            columns.append(shared.reshape(lines, stride)[:, :size])
+        return np.ascontiguousarray(np.hstack(columns)[1:])
+
+    def _unmarked(self, cells: np.ndarray) -> np.ndarray:
+        """Sums of marked residuals, taken apart into the sums of the residuals and the numbers of rows."""
+        cells, bits = cells.astype(np.int64, copy=False), int(self._marker).bit_length() - 1
+        rows = (cells + (1 << bits - 1)) >> bits
+        return np.array([cells - (rows << bits), rows])
+
+
+def _lines(place: np.ndarray, drawn: np.ndarray | bool) -> np.ndarray:
+    """Each row's line in a table by route or by leaf, where an added line 0 takes the rows that were not drawn."""
+    return np.add(place, 1, dtype=np.uint16) * drawn
+
+
+def _cell_type(cells: int) -> type:
+    return np.uint16 if cells < 2**16 else np.uint32
+
+
+def _sums(cell: np.ndarray, weights: np.ndarray, cells: int) -> np.ndarray:
+    """Weights summed by cell. `bincount` starts faster, but can only add doubles."""
+    if weights.dtype == float:
+        return np.bincount(cell, weights, cells)
+    sums = np.zeros(cells, weights.dtype)
+    for first in range(0, len(cell), STRETCH_ROWS):
+        stretch = slice(first, first + STRETCH_ROWS)
+        np.add.at(sums, cell[stretch].astype(np.intp), weights[stretch])
+    return sums
+
+
+def _bundles(widths: dict[int, int], limit: float) -> tuple[list[list[int]], int]:
+    """Few groups of features with at most `limit` combinations of bins, widest last, and the most that one has."""
+    bundles: list[list[int]] = []
+    sizes: list[int] = []
+    for feature in sorted(widths, key=widths.get, reverse=True):
+        for place, size in enumerate(sizes):
+            if size * widths[feature] <= max(limit, sizes[0]):
+                bundles[place].insert(0, feature)
+                sizes[place] *= widths[feature]
                 break
         else:
             bundles.append([feature])
-    return bundles
-
-
-def _sweep(bins: np.ndarray, widths: np.ndarray, bundle: list[int], stride: int) -> _Sweep:
-    shape, code = widths[bundle].tolist(), bins[bundle[0]].astype(np.min_scalar_type(stride))
-    for feature, width in zip(bundle[1:], shape[1:]):
-        code = code * width + bins[feature]
-    return _Sweep(bundle, shape, code)
+            sizes.append(widths[feature])
+    return bundles, max(sizes)
 
 
 def _margins(joint: np.ndarray, shape: list[int]) -> Iterator[np.ndarray]:
-    """From leaves x combinations of bins, each feature's leaves x bins."""
+    """From routes x combinations of bins, each feature's routes x bins."""
     joint = joint[:, : math.prod(shape)]
     for width in shape[:-1]:
         joint = joint.reshape(len(joint), width, -1)
-        yield joint @ np.ones(joint.shape[2])
-        joint = np.ones(width) @ joint
+        yield np.einsum("rbc->rb", joint)
+        joint = np.einsum("rbc->rc", joint)
     yield joint
-
-
-def _leaf_totals(
-    leaf: np.ndarray, leaves: int, residual: np.ndarray, drawn: np.ndarray, earlier: list[tuple[np.ndarray, int]]
-) -> np.ndarray:
-    """Per leaf: residual sum, rows, then the rows shared with each leaf of the earlier trees."""
-    shared = [np.bincount(leaf * size + other, drawn, leaves * size).reshape(leaves, size) for other, size in earlier]
-    totals = [np.bincount(leaf, weights, leaves)[:, None] for weights in (residual * drawn, drawn)]
-    return np.hstack(totals + shared, dtype=np.int64, casting="unsafe")

@@ -11,6 +11,9 @@ from numpy.typing import ArrayLike
 
 LAST_BIN = 255
 
+# So many rows go down a tree together that the bit sets of its nodes stay in the processor's cache.
+STRETCH_ROWS = 32_768
+
 # A split takes the rows of `leaf` whose bin of `feature` is above `cut`.
 SPLIT = np.dtype([("leaf", np.int16), ("feature", np.int16), ("cut", np.uint8), ("gain", np.float64)])
 
@@ -21,13 +24,64 @@ def to_bins(columns: Sequence[ArrayLike], edges: Sequence[np.ndarray]) -> np.nda
 
 
 class RowSets:
-    """For every feature and cut, the rows above it as a bit set, so a split moves eight rows per byte."""
+    """For every feature and cut, the rows above it as a bit set, so a split moves 64 rows per word."""
 
     def __init__(self, bins: np.ndarray, widths: Sequence[int]) -> None:
-        self.count = bins.shape[1]
-        self.above = np.zeros((len(bins), max(widths), -(-self.count // 8)), np.uint8)
-        for sets, column, width in zip(self.above, bins, widths):
-            sets[:width] = np.packbits(column > np.arange(width, dtype=np.uint8)[:, None], axis=1)
+        self.count, self.cuts = bins.shape[1], int(max(widths))
+        self.stretches: list[np.ndarray] = []
+        for first in range(0, max(self.count, 1), STRETCH_ROWS):
+            stretch = bins[:, first : first + STRETCH_ROWS]
+            above = np.zeros((len(bins), self.cuts, 8 * -(-stretch.shape[1] // 64)), np.uint8)
+            for sets, column, width in zip(above, stretch, widths):
+                bits = np.packbits(column > np.arange(width - 1, dtype=np.uint8)[:, None], axis=1)
+                sets[: width - 1, : bits.shape[1]] = bits
+            self.stretches.append(above.reshape(len(bins) * self.cuts, -1).view(np.uint64))
+
+
+class Routes(NamedTuple):
+    """The ways through a tree. Bit d of a route is set if the split at depth d takes the row.
+
+    After d splits, the route r leads to node 2**d + r, which tests `feature` and `cut`. Where the tree
+    has no split, the cut is -1, the last one, which no row is above. `of_leaf` holds each leaf's route.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    of_leaf: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return len(self.feature)
+
+    def taken_by(self, rows: RowSets) -> np.ndarray:
+        """The route of each row."""
+        tests, depth, parts = self.feature * rows.cuts + self.cut, self.size.bit_length() - 1, []
+        for above in rows.stretches:
+            members, turns = (np.empty((lines, above.shape[1]), np.uint64) for lines in (self.size, depth))
+            members[0] = ~np.uint64(0)
+            for level, turn in enumerate(turns):
+                nodes = slice(1 << level, 2 << level)
+                parents, taken = members[: nodes.start], above.take(tests[nodes], 0, members[nodes], "wrap")
+                taken &= parents
+                np.bitwise_or.reduce(taken, out=turn)
+                if level < depth - 1:
+                    parents ^= taken
+            route = np.zeros(64 * above.shape[1], np.min_scalar_type(self.size - 1))
+            for turn in np.unpackbits(turns.view(np.uint8), axis=1)[::-1]:
+                route += route
+                route += turn
+            parts.append(route)
+        return np.concatenate(parts)[: rows.count]
+
+    def spread(self, by_leaf: np.ndarray) -> np.ndarray:
+        """Figures by leaf as figures by route."""
+        by_route = np.zeros(self.size, by_leaf.dtype)
+        by_route[self.of_leaf] = by_leaf
+        return by_route
+
+    def look_up(self, by_leaf: np.ndarray, rows: RowSets) -> np.ndarray:
+        """For each row, the figure of its leaf."""
+        return self.spread(by_leaf).take(self.taken_by(rows))
 
 
 class Tree(NamedTuple):
@@ -50,21 +104,17 @@ class Tree(NamedTuple):
         """The splits of each depth, with the leaves that they open."""
         return ((self.splits[start:end], slice(start + 1, end + 1)) for start, end in pairwise((0, *self.level_ends)))
 
+    def routes(self) -> Routes:
+        size = 1 << self.depth
+        feature, cut, of_leaf = np.zeros(size, int), np.full(size, -1), np.zeros(len(self.values), int)
+        for level, (splits, opened) in enumerate(self.levels()):
+            nodes = of_leaf[opened] = of_leaf[splits["leaf"]] + (1 << level)
+            feature[nodes], cut[nodes] = splits["feature"], splits["cut"]
+        return Routes(feature, cut, of_leaf)
+
     def leaves(self, rows: RowSets) -> np.ndarray:
         """The leaf that each row falls into."""
-        members = np.empty((len(self.values), rows.above.shape[2]), np.uint8)
-        members[0] = 0xFF
-        for splits, opened in self.levels():
-            parents = members[splits["leaf"]]
-            parents ^= np.bitwise_and(parents, rows.above[splits["feature"], splits["cut"]], out=members[opened])
-            members[splits["leaf"]] = parents
-        # Being in the upper half of the leaves is the top bit of a row's leaf number, and so on down.
-        leaf = np.zeros(rows.count, np.uint16)
-        for bit in reversed(range(len(self.splits).bit_length())):
-            members, upper = members[: 1 << bit], members[1 << bit :]
-            members[: len(upper)] |= upper
-            leaf += leaf + np.unpackbits(np.bitwise_or.reduce(upper), count=rows.count)
-        return leaf.astype(np.intp)
+        return self.routes().look_up(np.arange(len(self.values)), rows)
 
     def predict(self, rows: RowSets) -> np.ndarray:
-        return self.values[self.leaves(rows)]
+        return self.routes().look_up(self.values, rows)

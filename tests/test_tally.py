@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from starcast.boosting import passes, tally
 from starcast.boosting.tally import Block, BlockTallier, Request, Sapling
 from starcast.boosting.trees import SPLIT, RowSets, Tree
 
@@ -42,3 +43,21 @@ def test_shallow_trees_share_sweeps_and_skip_their_fullest_leaf(monkeypatch):
     monkeypatch.setattr(np, "bincount", lambda cells, *args: swept.append(len(cells)) or bincount(cells, *args))
     list(BlockTallier(block, WIDTHS).tally(0, request))
     assert sum(swept) < 7 * ROWS
+
+
+@pytest.mark.parametrize("row_share", [1.0, 0.6])
+@pytest.mark.parametrize("offset", [0, 2**21 + 1, -(2**21) - 1])
+def test_a_long_block_gives_the_exact_sum_of_its_parts(row_share, offset):
+    block, request = block_and_request(row_share)
+    block, parts = block._replace(residuals=block.residuals + offset), tally.TALLY_ROWS // ROWS
+    full_grown = [each._replace(tree=each.tree._replace(level_ends=(1, 1, 1))) for each in request.saplings[:3]]
+    request = request._replace(saplings=full_grown + request.saplings)
+    (joined,) = passes._joined([block] * parts, tally.TALLY_ROWS)
+    for whole, part in zip(*(BlockTallier(each, WIDTHS).tally(0, request) for each in (joined, block)), strict=True):
+        assert whole.tolist() == (parts * part).tolist()
+
+
+def test_blocks_are_joined_by_fold_up_to_a_limit():
+    block, _ = block_and_request(1.0)
+    joined = passes._joined([block._replace(fold=fold) for fold in (0, 1, 0, 0, 1)], 2 * ROWS)
+    assert sorted((each.fold, len(each.row_hash)) for each in joined) == [(0, ROWS), (0, 2 * ROWS), (1, 2 * ROWS)]
