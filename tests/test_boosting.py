@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from starcast.boosting import passes, training
 from starcast.boosting.model import BoostedModel
@@ -120,6 +121,21 @@ def test_what_a_fit_collects_does_not_grow_with_its_tasks(spark, monkeypatch):
     assert collected[1] < 1.5 * collected[0] < 100_000
 
 
+def test_many_rows_on_few_cores_send_only_trees_to_be_collected(spark, monkeypatch):
+    rows = spark.range(40_000).select(*(F.randn(seed).alias(name) for seed, name in enumerate(("stars", *NAMES))))
+    settings, collected, to_arrow = replace(SMALL, max_depth=5), [], type(rows).toArrow
+
+    def measured(result):
+        collected.append(to_arrow(result))
+        return collected[-1]
+
+    with training.training_table(rows, [settings], NAMES) as table:
+        monkeypatch.setattr(type(rows), "toArrow", measured)
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+        table.fit([Trial(settings)])
+    assert sum(table.nbytes for table in collected) < 100_000
+
+
 def test_each_tree_draws_its_share_of_rows_and_features(spark):
     model = fit_model(frame(spark, *sample(2000)), replace(SMALL, row_share=0.6, feature_share=0.5), NAMES)
     drawn = [tree.rows.sum() for tree in model.trees]
