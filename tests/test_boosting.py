@@ -136,6 +136,13 @@ def test_many_rows_on_few_cores_send_only_trees_to_be_collected(spark, monkeypat
     assert sum(table.nbytes for table in collected) < 100_000
 
 
+@pytest.mark.parametrize(
+    "rows, models, tasks", [(100, 1, 2), (2_000_000, 1, 12), (120_000_000, 1, 24), (25_000_000, 5, 24)]
+)
+def test_tasks_come_in_whole_waves(rows, models, tasks):
+    assert passes._task_count(np.array([rows, 0]), models, cores=12) == tasks
+
+
 def test_each_tree_draws_its_share_of_rows_and_features(spark):
     model = fit_model(frame(spark, *sample(2000)), replace(SMALL, row_share=0.6, feature_share=0.5), NAMES)
     drawn = [tree.rows.sum() for tree in model.trees]
