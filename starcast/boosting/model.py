@@ -38,12 +38,12 @@ class BoostedModel:
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the prediction, neither rounded nor clamped, to rows that have the features by name."""
-        edges, base, trees = self.edges, self.base, self.trees
+        edges, base, trees = self.edges, self.base, [(tree.routes(), tree.values) for tree in self.trees]
 
         @F.arrow_udf("double")
         def predicted_stars(*features: pa.Array) -> pa.Array:
             batch = RowSets(to_bins(features, edges), [len(cuts) + 1 for cuts in edges])
-            return pa.array(base + sum(tree.predict(batch) for tree in trees))
+            return pa.array(base + sum(routes.look_up(values, batch) for routes, values in trees))
 
         return rows.withColumn(column, predicted_stars(*self.features))
 
