@@ -22,8 +22,8 @@ from starcast.boosting.tally import TALLY_ROWS, Block, BlockTallier, Request
 from starcast.boosting.trees import STRETCH_ROWS, RowSets, Tree, to_bins
 from starcast.session import cut_lineage
 
-# Rows are stored in short blocks, which a task joins into long ones.
-BLOCK_ROWS = 28_000
+# Rows are packed in blocks that are short enough to be dealt evenly. A task joins them into long ones.
+BLOCK_ROWS = 1_000
 MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 8_000_000
 # No task, and no final merge, receives the tallies of more than this many sources.
@@ -50,7 +50,7 @@ class BinnedRows:
         edges, unit, folds = layout.edges, layout.unit, np.count_nonzero(layout.fold_rows)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _gather(batches, 2 * folds * BLOCK_ROWS):
+            for table in _gather(batches, folds * STRETCH_ROWS):
                 fold, row_hash, label, *columns = (column.to_numpy() for column in table.columns)
                 bins = to_bins(columns, edges)
                 residuals = np.rint((label - np.array(bases)[:, None]) / unit).astype(np.float32)
@@ -60,7 +60,7 @@ class BinnedRows:
                         hashes = row_hash[own].astype(np.uint32)
                         yield _to_batch(Block(number, bins.take(own, axis=1), hashes, residuals.take(own, axis=1)))
 
-        self._blocks = cut_lineage(_deal(rows, self._tasks, cores).mapInArrow(pack, _BLOCK_SCHEMA))
+        self._blocks = cut_lineage(_deal(rows.mapInArrow(pack, _BLOCK_SCHEMA), self._tasks, cores))
 
     def grow(self, requests: Mapping[int, Request], growers: Sequence[Grower]) -> dict[int, list[np.ndarray | Tree]]:
         """Tally the requests of several models over all rows in one pass, and give their growers' outcomes."""
@@ -127,10 +127,10 @@ def _task_count(fold_rows: np.ndarray, models: int, cores: int) -> int:
     return max(2, tasks, min(cores, math.ceil(fold_rows.max() / MIN_TASK_ROWS)))
 
 
-def _deal(rows: DataFrame, tasks: int, cores: int) -> DataFrame:
-    """The rows in at most `tasks` tasks of even size."""
+def _deal(blocks: DataFrame, tasks: int, cores: int) -> DataFrame:
+    """The blocks in at most `tasks` tasks of even size."""
     # With several tasks per core, the table's file splits are even enough without a shuffle.
-    return rows.coalesce(tasks) if tasks > 2 * cores else rows.repartition(tasks)
+    return blocks.coalesce(tasks) if tasks > 2 * cores else blocks.repartition(tasks)
 
 
 def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

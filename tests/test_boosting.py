@@ -143,6 +143,16 @@ def test_tasks_come_in_whole_waves(rows, models, tasks):
     assert passes._task_count(np.array([rows, 0]), models, cores=12) == tasks
 
 
+def test_rows_are_packed_before_they_are_shuffled(spark, monkeypatch):
+    rows = frame(spark, *sample(3000))
+    shuffled, repartition = [], type(rows).repartition
+    with training.training_table(rows, [SMALL], NAMES) as table:
+        monkeypatch.setattr(type(rows), "repartition", lambda *args: shuffled.append(args[0]) or repartition(*args))
+        (fit,) = table.fit([Trial(SMALL)])
+        assert 0 < sum(each.count() for each in shuffled) < 300
+    assert fit.model.trees[0].rows.sum() == 3000
+
+
 def test_each_tree_draws_its_share_of_rows_and_features(spark):
     model = fit_model(frame(spark, *sample(2000)), replace(SMALL, row_share=0.6, feature_share=0.5), NAMES)
     drawn = [tree.rows.sum() for tree in model.trees]
