@@ -70,10 +70,9 @@ class Booster:
             else:
                 self.trees.append(tree)
 
-    def absorb(self) -> list[Tree]:
-        """Hand over the evaluated trees that the stored residuals do not reflect yet."""
-        trees, self._absorbed = self.trees[self._absorbed : len(self.fold_mse)], len(self.fold_mse)
-        return trees
+    def absorb(self) -> None:
+        """Note that the stored residuals now reflect all evaluated trees."""
+        self._absorbed = len(self.fold_mse)
 
     def _record(self, squared_errors: np.ndarray) -> None:
         self.fold_mse.append(squared_errors * self._layout.unit**2 / np.maximum(self._layout.fold_rows, 1))

@@ -2,7 +2,8 @@
 
 Rows are dealt to tasks regardless of their keys, so no key can overload one. Only histograms leave
 a task, and their size depends on the tree settings alone. Further tasks sum them and choose the splits,
-so the driver receives only trees. No executor keeps state between passes.
+so the driver receives only trees. Between checkpoints, executors cache the rows with newer residuals,
+which Spark works out again if one is lost.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from starcast.boosting.binning import Layout
 from starcast.boosting.growth import Grower
 from starcast.boosting.tally import TALLY_ROWS, Block, BlockTallier, Request
-from starcast.boosting.trees import STRETCH_ROWS, RowSets, Tree, to_bins
+from starcast.boosting.trees import STRETCH_ROWS, Tree, to_bins
 from starcast.session import cut_lineage
 
 # Rows are packed in blocks that are short enough to be dealt evenly. A task joins them into long ones.
@@ -31,9 +33,16 @@ FAN_IN = 16
 # The tallies of so few tasks and rows are fetched faster than another stage would start.
 FEW_TASKS = 3
 FEW_ROWS = 30_000
+# With fewer rows than this, a task evaluates finished trees again faster than Spark sets up a cache.
+MIN_CACHED_TASK_ROWS = 100_000
 
 _BLOCK_SCHEMA = "block binary"
 _TALLY_SCHEMA = "lane bigint, tallies binary"
+# A pass that renews the residuals sends its blocks along with the tallies, in this lane.
+_BLOCK_LANE = -1
+
+# Where a pass leaves its residuals.
+Keep = Literal["cache", "checkpoint"]
 
 # Tallies by model and by place in that model's request.
 _Tallies = dict[tuple[int, int], np.ndarray]
@@ -47,6 +56,8 @@ class BinnedRows:
         self._tasks = _task_count(layout.fold_rows, len(bases), cores)
         self._widths, self._cores = layout.widths, cores
         self._is_small = self._tasks <= FEW_TASKS and layout.fold_rows.sum() <= FEW_ROWS
+        self.is_worth_caching = layout.fold_rows.sum() >= self._tasks * MIN_CACHED_TASK_ROWS
+        self._caches: list[DataFrame] = []
         edges, unit, folds = layout.edges, layout.unit, np.count_nonzero(layout.fold_rows)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +73,14 @@ class BinnedRows:
 
         self._blocks = cut_lineage(_deal(rows.mapInArrow(pack, _BLOCK_SCHEMA), self._tasks, cores))
 
-    def grow(self, requests: Mapping[int, Request], growers: Sequence[Grower]) -> dict[int, list[np.ndarray | Tree]]:
-        """Tally the requests of several models over all rows in one pass, and give their growers' outcomes."""
+    def grow(
+        self, requests: Mapping[int, Request], growers: Sequence[Grower], keep: Keep | None = None
+    ) -> dict[int, list[np.ndarray | Tree]]:
+        """Tally the requests of several models over all rows in one pass, and give their growers' outcomes.
+
+        With `keep`, the residuals that the finished trees leave replace the stored ones, so that later
+        passes need not evaluate those trees.
+        """
         widths, is_small = self._widths, self._is_small
         lanes = 1 if is_small else min(self._tasks, self._cores)
 
@@ -73,6 +90,9 @@ class BinnedRows:
                 tallier = BlockTallier(block, widths)
                 for model, request in requests.items():
                     _add_to(totals[model], tallier.tally(model, request))
+                if keep:
+                    renewed = _to_batch(block._replace(residuals=tallier.residuals))
+                    yield pa.record_batch({"lane": [_BLOCK_LANE], "tallies": renewed["block"]})
             for lane, tallies in enumerate(_by_lane(totals, requests, lanes)):
                 yield pa.record_batch({"lane": [lane], "tallies": [_encode(tallies)]})
 
@@ -88,6 +108,8 @@ class BinnedRows:
                 yield pa.record_batch({"outcomes": [pickle.dumps((model, part))]})
 
         partial, sources = self._blocks.mapInArrow(tally_partition, _TALLY_SCHEMA), self._tasks
+        if keep:
+            partial = self._keep_blocks(partial, keep)
         while sources > FAN_IN:
             source = F.col("source") if "source" in partial.columns else F.spark_partition_id()
             groups = partial.withColumn("source", F.floor(source / FAN_IN)).groupBy("lane", "source")
@@ -98,24 +120,28 @@ class BinnedRows:
         else:
             by_lane = partial.repartitionById(lanes, F.col("lane").cast("int"))
             grown = by_lane.mapInArrow(grow_lane, "outcomes binary").toArrow()
+        if keep:
+            self.release(spared=int(keep == "cache"))
 
         outcomes: dict[int, dict] = {model: {} for model in requests}
         for model, part in map(pickle.loads, grown["outcomes"].to_pylist()):
             outcomes[model] |= {place: Tree(*each) if isinstance(each, tuple) else each for place, each in part.items()}
         return {model: [own[place] for place in range(len(own))] for model, own in outcomes.items()}
 
-    def subtract(self, trees: Mapping[int, Sequence[Tree]]) -> None:
-        """Take finished trees out of the stored residuals, so that later passes need not evaluate them."""
-        widths = self._widths
+    def release(self, spared: int = 0) -> None:
+        """Drop the cached copies of the rows, except for the `spared` newest."""
+        while len(self._caches) > spared:
+            self._caches.pop(0).unpersist()
 
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _joined(_to_blocks(batches), STRETCH_ROWS):
-                rows = RowSets(block.bins, widths)
-                for model, finished in trees.items():
-                    block.residuals[model] -= sum(tree.predict(rows) for tree in finished)
-                yield _to_batch(block)
-
-        self._blocks = cut_lineage(self._blocks.mapInArrow(update, _BLOCK_SCHEMA))
+    def _keep_blocks(self, tallied: DataFrame, keep: Keep) -> DataFrame:
+        """Let later passes read the blocks in the output of this one, and give the tallies in it."""
+        if keep == "cache":
+            self._caches.append(tallied.persist())
+        else:
+            tallied = cut_lineage(tallied)
+        is_block = F.col("lane") == _BLOCK_LANE
+        self._blocks = tallied.where(is_block).select(F.col("tallies").alias("block"))
+        return tallied.where(~is_block)
 
 
 def _task_count(fold_rows: np.ndarray, models: int, cores: int) -> int:

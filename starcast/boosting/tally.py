@@ -56,9 +56,13 @@ class Request(NamedTuple):
 
 
 class BlockTallier:
-    """Answers requests for one block of up to TALLY_ROWS rows. The longer it is, the fewer sweeps a row takes."""
+    """Answers requests for one block of up to TALLY_ROWS rows. The longer it is, the fewer sweeps a row takes.
+
+    `residuals` are those of the block, less the finished trees of the requests answered so far.
+    """
 
     def __init__(self, block: Block, widths: np.ndarray) -> None:
+        self.residuals = block.residuals.copy()
         self._block = block
         self._rows = RowSets(block.bins, widths)
         self._bins = block.bins.astype(np.uint16)
@@ -77,6 +81,7 @@ class BlockTallier:
         for place, tree in enumerate(request.finished):
             residual -= tree.predict(self._rows)
             yield this_fold * (np.square(residual).sum() if place >= request.recorded else 0.0)
+        self.residuals[model] = residual
         if not request.fitted_folds[block.fold]:
             return
 

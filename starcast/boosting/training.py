@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from starcast.boosting.binning import Layout, describe
 from starcast.boosting.growth import Booster
 from starcast.boosting.model import BoostedModel
-from starcast.boosting.passes import BinnedRows
+from starcast.boosting.passes import BinnedRows, Keep
 from starcast.boosting.settings import TreeSettings
 from starcast.errors import NotEnoughData
 from starcast.schema import FEATURES, LABEL
 from starcast.session import materialized_briefly, side_by_side, task_slots
 
 PASSES_PER_CHECKPOINT = 13
+PASSES_PER_CACHE = 2
 MODELS_PER_TEAM = 6
 MAX_TEAMS = 4
 COPIES_PER_PIECE = 100_000
@@ -86,7 +87,11 @@ class TrainingTable:
         cores = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / min(teams, 2))
 
         def boost_team(team: list[Booster]) -> None:
-            _boost(BinnedRows(self.rows, layout, [booster.mean_label for booster in team], cores), team)
+            binned = BinnedRows(self.rows, layout, [booster.mean_label for booster in team], cores)
+            try:
+                _boost(binned, team)
+            finally:
+                binned.release()
 
         side_by_side(boost_team, [boosters[first::teams] for first in range(teams)])
         return [_finish(booster, trial.settings, layout, self.features) for booster, trial in zip(boosters, trials)]
@@ -139,11 +144,22 @@ def _boost(binned: BinnedRows, boosters: Sequence[Booster]) -> None:
         active = {model: booster for model, booster in enumerate(boosters) if not booster.done}
         if not active:
             return
-        if passes and passes % PASSES_PER_CHECKPOINT == 0:
-            binned.subtract({model: booster.absorb() for model, booster in active.items()})
-        outcomes = binned.grow({model: booster.request() for model, booster in active.items()}, growers)
+        requests = {model: booster.request() for model, booster in active.items()}
+        is_under_way = any(request.finished and request.saplings for request in requests.values())
+        keep = _where_to_keep(passes, binned.is_worth_caching) if is_under_way else None
+        outcomes = binned.grow(requests, growers, keep)
         for model, booster in active.items():
             booster.advance(outcomes[model])
+            if keep:
+                booster.absorb()
+
+
+def _where_to_keep(passes: int, may_cache: bool) -> Keep | None:
+    """Where the residuals go after so many passes, if they are due."""
+    since_checkpoint = passes % PASSES_PER_CHECKPOINT
+    if not since_checkpoint:
+        return "checkpoint"
+    return "cache" if may_cache and since_checkpoint % PASSES_PER_CACHE == 0 else None
 
 
 def _with_copy_numbers(rows: DataFrame) -> DataFrame:

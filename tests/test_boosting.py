@@ -153,6 +153,36 @@ def test_rows_are_packed_before_they_are_shuffled(spark, monkeypatch):
     assert fit.model.trees[0].rows.sum() == 3000
 
 
+@pytest.mark.parametrize("loses_cache", [False, True])
+def test_a_large_fit_evaluates_a_finished_tree_at_most_twice(spark, monkeypatch, loses_cache):
+    settings = replace(SMALL, trees=7, max_depth=1, row_share=0.8, trees_per_pass=1)
+    trials = [Trial(settings), Trial(replace(settings, trees=2), without=("a",))]
+    rows, validation = frame(spark, *sample(600)), frame(spark, *sample(200, seed=1))
+    evaluated, cached, grow, persist = [], [], passes.BinnedRows.grow, type(rows).persist
+
+    def watched(binned, requests, *args):
+        evaluated.extend(map(id, requests[0].finished))
+        held = [each for each in cached if each.is_cached]
+        assert len(held) <= 1
+        if held and loses_cache:
+            held[0].unpersist(blocking=True)
+        return grow(binned, requests, *args)
+
+    with training.training_table(rows, [settings], NAMES, validation=validation) as table:
+        small = table.fit(trials)
+        monkeypatch.setattr(passes, "MIN_CACHED_TASK_ROWS", 1, raising=False)
+        monkeypatch.setattr(training, "PASSES_PER_CHECKPOINT", 5)
+        monkeypatch.setattr(passes.BinnedRows, "grow", watched)
+        monkeypatch.setattr(type(rows), "persist", lambda each: cached.append(each) or persist(each))
+        large = table.fit(trials)
+    assert max(map(evaluated.count, evaluated)) == 2
+    assert cached and not any(each.storageLevel.useMemory for each in cached)
+    for ours, theirs in zip(large, small):
+        for tree, expected in zip(ours.model.trees, theirs.model.trees, strict=True):
+            assert (tree.splits.tolist(), tree.values.tolist()) == (expected.splits.tolist(), expected.values.tolist())
+        assert ours.validation_mse == pytest.approx(theirs.validation_mse, rel=1e-12)
+
+
 def test_each_tree_draws_its_share_of_rows_and_features(spark):
     model = fit_model(frame(spark, *sample(2000)), replace(SMALL, row_share=0.6, feature_share=0.5), NAMES)
     drawn = [tree.rows.sum() for tree in model.trees]
