@@ -62,8 +62,9 @@ class BinnedRows:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _gather(batches, folds * STRETCH_ROWS):
-                fold, row_hash, label, *columns = (column.to_numpy() for column in table.columns)
-                bins = to_bins(columns, edges)
+                fold, row_hash, label = (column.to_numpy() for column in table.columns[:3])
+                cells = table["cells"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+                bins = to_bins(cells.reshape(len(table), len(edges)).T, edges)
                 residuals = np.rint((label - np.array(bases)[:, None]) / unit).astype(np.float32)
                 for number in np.unique(fold):
                     (members,) = np.nonzero(fold == number)
@@ -71,7 +72,8 @@ class BinnedRows:
                         hashes = row_hash[own].astype(np.uint32)
                         yield _to_batch(Block(number, bins.take(own, axis=1), hashes, residuals.take(own, axis=1)))
 
-        self._blocks = cut_lineage(_deal(rows.mapInArrow(pack, _BLOCK_SCHEMA), self._tasks, cores))
+        arrays = rows.select(*rows.columns[:3], F.array(*rows.columns[3:]).alias("cells"))
+        self._blocks = cut_lineage(_deal(arrays.mapInArrow(pack, _BLOCK_SCHEMA), self._tasks, cores))
 
     def grow(
         self, requests: Mapping[int, Request], growers: Sequence[Grower], keep: Keep | None = None

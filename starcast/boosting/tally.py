@@ -7,12 +7,13 @@ the same to the last bit however the rows are partitioned and in whatever order
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from starcast.boosting.trees import STRETCH_ROWS, Routes, RowSets, Tree
+from starcast.boosting.overlay import Overlay, overlay_of_last
+from starcast.boosting.trees import STRETCH_ROWS, RowSets, Tree
 
 # Each row adds a marker that dwarfs any sum of residuals, so one sweep gives sums and counts.
 # Up to these numbers of rows, such sums are exact in a double and in a 64-bit integer.
@@ -26,6 +27,10 @@ MAX_COMBINATIONS = 2**15
 # Picking out the rows of the other leaves pays if a tree's fullest leaf holds this share of all.
 FULL_LEAF_SHARE = 0.35
 
+# Tallying trees as one pays if there are so many of them, and their patches have so many rows on average.
+MIN_OVERLAID_TREES = 4
+MIN_PATCH_ROWS = 256
+
 
 class Block(NamedTuple):
     """A bounded run of binned rows of one fold, with one line of residuals per model being fitted."""
@@ -45,7 +50,10 @@ class Sapling(NamedTuple):
 
 
 class Request(NamedTuple):
-    """What one model needs from the next pass. The errors of the first `recorded` finished trees are known."""
+    """What one model needs from the next pass. The errors of the first `recorded` finished trees are known.
+
+    Saplings come oldest, and so deepest, first.
+    """
 
     finished: list[Tree]
     saplings: list[Sapling]
@@ -87,8 +95,10 @@ class BlockTallier:
 
         full_grown: list[tuple[np.ndarray, int]] = []
         marked = residual.astype(self._marker.dtype) + self._marker
+        overlay = self._overlay(request)
+        alone = len(request.saplings) - (len(overlay.leaves) if overlay else 0)
         drawn, whole, whole_features = True, None, None
-        for tree, features, row_draw in request.saplings:
+        for tree, features, row_draw in request.saplings[:alone]:
             routes, leaves = tree.routes(), len(tree.values)
             route = routes.taken_by(self._rows)
             if request.row_share < 1:
@@ -103,10 +113,10 @@ class BlockTallier:
                 if features == whole_features and tree.rows.max() >= FULL_LEAF_SHARE * tree.rows.sum():
                     fullest = tree.rows.argmax()
                     (others,) = np.nonzero(route != int(routes.of_leaf[fullest]))
-                    histogram = self._histogram(features, routes, line, marked, others)
+                    histogram = self._histogram(features, routes.of_leaf, line, marked, others)
                     histogram[:, fullest] = whole - histogram.sum(axis=1)
                 else:
-                    histogram = self._histogram(features, routes, line, marked)
+                    histogram = self._histogram(features, routes.of_leaf, line, marked)
                 if request.row_share == 1:
                     # The next tree sees the same rows, so the sum of its leaves' histograms follows from these.
                     whole, whole_features = histogram.sum(axis=1), features
@@ -114,20 +124,45 @@ class BlockTallier:
                 yield histogram
             if tree.values.any():
                 marked -= routes.spread(tree.values.astype(marked.dtype)).take(route)
+        if overlay:
+            yield from self._overlaid_histograms(request.saplings[alone:], overlay, marked)
+
+    def _overlay(self, request: Request) -> Overlay | None:
+        """The youngest saplings laid over each other, if they see the same rows and that saves sweeps."""
+        if request.row_share < 1:
+            return None
+        growing = [each.tree for each in request.saplings if each.tree.depth < request.max_depth]
+        max_patches = self._rows.count // MIN_PATCH_ROWS
+        return overlay_of_last(growing, self._block.bins, self._widths, MIN_OVERLAID_TREES, max_patches)
+
+    def _overlaid_histograms(
+        self, saplings: Sequence[Sapling], overlay: Overlay, marked: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The histograms of several saplings from one by patch. Its sums are whole and below 2**53, so exact."""
+        all_features = tuple(sorted({feature for each in saplings for feature in each.features}))
+        widths, patches = [self._widths[feature] for feature in all_features], np.arange(overlay.leaves.shape[1])
+        sums, rows = self._histogram(all_features, patches, _lines(overlay.patch, True), marked).astype(float)
+        # The saplings before a tree lower all residuals of a patch by the same amount.
+        predicted = np.zeros(len(patches))
+        for (tree, features, _), leaf in zip(saplings, overlay.leaves):
+            holds = (leaf == np.arange(len(tree.values))[:, None]).astype(float)
+            histogram = np.array([holds @ sums - (holds * predicted) @ rows, holds @ rows], np.int64)
+            yield histogram.compress(np.repeat([feature in features for feature in all_features], widths), axis=2)
+            predicted += tree.values[leaf]
 
     def _histogram(
         self,
         features: tuple[int, ...],
-        routes: Routes,
+        places: np.ndarray,
         line: np.ndarray,
         marked: np.ndarray,
         only: np.ndarray | slice = slice(None),
     ) -> np.ndarray:
-        """Residual sums and counts of all or `only` some rows, each as leaves x the features' bins side by side."""
-        widths, lines = {feature: self._widths[feature] for feature in features}, routes.size + 1
+        """Residual sums and counts of all or `only` some rows, each as `places` x the features' bins side by side."""
+        widths, lines = {feature: self._widths[feature] for feature in features}, int(places.max()) + 2
         line, marked = line[only], marked[only]
         if not len(line):
-            return np.zeros((2, len(routes.of_leaf), sum(widths.values())), np.int64)
+            return np.zeros((2, len(places), sum(widths.values())), np.int64)
         bundles, stride = _bundles(widths, min(CELLS_PER_ROW * len(line) / lines, MAX_COMBINATIONS))
         first_cell, by_feature = np.multiply(line, stride, dtype=_cell_type(lines * stride)), {}
         for bundle in bundles:
@@ -137,7 +172,7 @@ class BlockTallier:
                 code += self._bins[feature]
             joint = _sums(first_cell + code[only], marked, lines * stride).reshape(lines, stride)
             by_feature.update(zip(bundle, _margins(joint[1:], [widths[feature] for feature in bundle])))
-        return self._unmarked(np.concatenate([by_feature[feature] for feature in features], axis=1)[routes.of_leaf])
+        return self._unmarked(np.concatenate([by_feature[feature] for feature in features], axis=1)[places])
 
     def _leaf_totals(
         self, line: np.ndarray, leaves: int, marked: np.ndarray, earlier: list[tuple[np.ndarray, int]]
@@ -159,7 +194,7 @@ class BlockTallier:
 
 
 def _lines(place: np.ndarray, drawn: np.ndarray | bool) -> np.ndarray:
-    """Each row's line in a table by route or by leaf, where an added line 0 takes the rows that were not drawn."""
+    """Each row's line in a table by route, leaf or patch, where an added line 0 takes the rows not drawn."""
     return np.add(place, 1, dtype=np.uint16) * drawn
 
 
